@@ -25,15 +25,16 @@ from snapline.functions.parse import amount, iso_date
 ORDER = ("batch_id", "line_no")
 
 
-def coerce_landing(landing: DataFrame) -> DataFrame:
+def coerce_landing(landing: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Convert landing cells to types: as_of_date to a date, amounts to decimals.
 
-    Unparseable cells become null.  Lineage columns are kept; no row is
-    removed (exact copies included).
+    Unparseable cells become null.  Lineage columns (and ``extra`` ones) are
+    kept; no row is removed (exact copies included).
     """
     return landing.select(
         "batch_id",
         "line_no",
+        *extra,
         "feed_id",
         iso_date("as_of_date").alias("as_of_date"),
         *[amount(c).alias(c) for c in VALUE_COLUMNS],
