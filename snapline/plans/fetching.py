@@ -12,7 +12,7 @@ from snapline.functions.text import nonblank_lines
 from snapline.operators import ingest, periods
 from snapline.plans.common import history
 from snapline.plans.landing import refresh
-from snapline.sources import fetchlog, outputs, payloads, tables
+from snapline.sources import fetchlog, live, outputs, payloads, tables
 
 DEFAULT_RERUN_CUTOFF = _dt.datetime(2015, 1, 1, tzinfo=_dt.timezone.utc)
 
@@ -257,3 +257,23 @@ def feed_status(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.coalesce("n_unfilled", F.lit(0)).cast("bigint").alias("n_unfilled"),
         "last_attempt_at",
     )
+
+
+def due_periods(spark: SparkSession, tables_dir: str, today: _dt.date | None = None) -> DataFrame:
+    """Per feed, the calendar dates after its latest run's date through ``today``, with URLs.
+
+    A feed without runs is due from its first date.
+    """
+    today = today or _dt.datetime.now(_dt.timezone.utc).date()
+    reg = tables.feeds(spark, tables_dir)
+    last = tables.fetch_runs(spark, tables_dir).groupBy("feed_id").agg(F.max("run_date").alias("_last"))
+    cal = periods.weekly_calendar(reg, today, with_url=True).join(last, "feed_id", "left")
+    due = cal.filter(F.col("_last").isNull() | (F.col("as_of_date") > F.col("_last")))
+    return due.select("feed_id", F.col("as_of_date").alias("requested_date"), "url")
+
+
+def fetch_live_periods(spark: SparkSession, tables_dir: str, today: _dt.date | None = None,
+                       transport_factory=live.urllib_transport, partitions: int = 4) -> DataFrame:
+    """Request the due periods from the live endpoint with retries and store the raw responses."""
+    return live.fetch_and_store(spark, due_periods(spark, tables_dir, today), outputs.new_path(spark, "live_fetch"),
+                                transport_factory=transport_factory, partitions=partitions)

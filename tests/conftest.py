@@ -10,6 +10,10 @@ import tempfile
 
 import pytest
 
+# Python workers import test helpers (stub transports) by module name.
+_ROOT = os.path.abspath(os.path.join(os.path.dirname(__file__), ".."))
+os.environ["PYTHONPATH"] = os.pathsep.join(p for p in (_ROOT, os.environ.get("PYTHONPATH")) if p)
+
 from snapline.session import build_session
 
 
