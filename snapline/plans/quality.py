@@ -33,7 +33,7 @@ def validate_long(spark: SparkSession, tables_dir: str, strict: bool = False) ->
     """The long rule suite per feed on the long export, written as a findings table."""
     findings = q.order_long_findings(q.long_findings(tables.holdings_long(spark, tables_dir)))
     path = outputs.write_parquet(findings, outputs.new_path(spark, "long_findings"))
-    out = spark.read.parquet(path)
+    out = q.order_long_findings(spark.read.parquet(path))
     if strict:
         q.raise_on_failure(out, "long")
     return out

@@ -210,3 +210,190 @@ m AS (SELECT feed_id, max(as_of_date) AS mark FROM history GROUP BY feed_id)
 SELECT m.feed_id, m.mark,
   CAST(m.mark + INTERVAL (((f.as_of_weekday - (isodow(m.mark) - 1) + 6) % 7 + 7) % 7 + 1) DAY AS DATE) AS next_date
 FROM m JOIN feeds f USING (feed_id)"""
+
+_SURVIVOR_CTE = TYPED_LANDING_CTE + f""",
+dated AS (SELECT * FROM typed WHERE as_of_date IS NOT NULL),
+surv AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY feed_id, as_of_date ORDER BY batch_id, line_no) AS rn
+                 FROM dated) WHERE rn = 1
+)"""
+
+_CHANGED = " + ".join(f"CASE WHEN d.{c} IS NOT DISTINCT FROM s.{c} THEN 0 ELSE 1 END" for c in _VALUES)
+
+REVISION_AUDIT_SQL = f"""WITH {_SURVIVOR_CTE}
+SELECT d.batch_id, d.line_no, d.feed_id, d.as_of_date, s.batch_id AS survivor_batch_id,
+       CAST({_CHANGED} AS INTEGER) AS n_changed, d.total - s.total AS total_diff
+FROM dated d JOIN surv s USING (feed_id, as_of_date)
+WHERE (d.batch_id, d.line_no) <> (s.batch_id, s.line_no) AND {_CHANGED} > 0"""
+
+LATE_ARRIVALS_SQL = f"""WITH {_SURVIVOR_CTE},
+landed AS (SELECT DISTINCT batch_id, line_no, CAST(landed_at AT TIME ZONE 'UTC' AS DATE) AS landed_day FROM landing_rows),
+late AS (SELECT d.* FROM dated d JOIN landed l USING (batch_id, line_no) WHERE date_diff('day', d.as_of_date, l.landed_day) > 30)
+SELECT d.feed_id,
+  CASE WHEN (d.batch_id, d.line_no) = (s.batch_id, s.line_no) THEN 'late_new'
+       WHEN {_CHANGED} = 0 THEN 'late_copy' ELSE 'late_revision' END AS class,
+  count(*) AS n_rows
+FROM late d JOIN surv s USING (feed_id, as_of_date) GROUP BY ALL"""
+
+CHECK_DATE_ORDER_SQL = f"""WITH {TYPED_LANDING_CTE},
+r AS (SELECT feed_id, as_of_date,
+        last_value(as_of_date IGNORE NULLS) OVER (PARTITION BY feed_id ORDER BY batch_id, line_no
+          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev
+      FROM typed)
+SELECT feed_id, count(*) FILTER (WHERE as_of_date IS NULL) AS n_missing,
+       count(*) FILTER (WHERE as_of_date < prev) AS n_backwards,
+       count(*) FILTER (WHERE as_of_date IS NULL) = 0 AND count(*) FILTER (WHERE as_of_date < prev) = 0 AS passed
+FROM r GROUP BY feed_id"""
+
+APPROX_STORED_DATES_SQL = f"""WITH {TYPED_LANDING_CTE}
+SELECT feed_id, count(DISTINCT as_of_date) AS n_dates_approx, count(*) AS n_rows
+FROM typed GROUP BY feed_id HAVING count(as_of_date) > 0"""
+
+_CAL = """SELECT feed_id, CAST(d AS DATE) AS as_of_date
+FROM feeds, generate_series(CAST(first_date AS TIMESTAMP), TIMESTAMP '2026-12-31', INTERVAL 1 DAY) g(d)
+WHERE as_of_weekday BETWEEN 0 AND 6 AND isodow(d) - 1 = as_of_weekday"""
+
+BACKFILL_REQUESTS_SQL = f"""WITH {HISTORY_CTE}
+SELECT c.feed_id, c.as_of_date, replace(f.url_template, '{{date}}', strftime(c.as_of_date, '%Y-%m-%d')) AS url
+FROM ({_CAL}) c JOIN feeds f USING (feed_id)
+WHERE NOT EXISTS (SELECT 1 FROM history h WHERE h.feed_id = c.feed_id AND h.as_of_date = c.as_of_date)"""
+
+GAP_REPORT_SQL = f"""WITH {HISTORY_CTE},
+span AS (SELECT h.feed_id, min(h.as_of_date) AS lo, max(h.as_of_date) AS hi, any_value(f.as_of_weekday) AS wd
+         FROM history h JOIN feeds f USING (feed_id) WHERE f.as_of_weekday BETWEEN 0 AND 6 GROUP BY h.feed_id),
+cal AS (SELECT s.feed_id, CAST(d AS DATE) AS as_of_date FROM span s,
+        generate_series(CAST(s.lo AS TIMESTAMP), CAST(s.hi AS TIMESTAMP), INTERVAL 1 DAY) g(d)
+        WHERE isodow(d) - 1 = s.wd),
+miss AS (SELECT c.* FROM cal c WHERE NOT EXISTS
+         (SELECT 1 FROM history h WHERE h.feed_id = c.feed_id AND h.as_of_date = c.as_of_date)),
+grp AS (SELECT *, date_diff('day', DATE '1970-01-01', as_of_date) / 7
+                  - row_number() OVER (PARTITION BY feed_id ORDER BY as_of_date) AS g FROM miss)
+SELECT feed_id, min(as_of_date) AS gap_start, max(as_of_date) AS gap_end, CAST(count(*) AS INTEGER) AS n_missing
+FROM grp GROUP BY feed_id, g"""
+
+MARKER_IN_RANGE_SQL = f"""WITH {HISTORY_CTE},
+span AS (SELECT feed_id, min(as_of_date) AS lo, max(as_of_date) AS hi FROM history GROUP BY feed_id),
+m AS (SELECT marker_id, feed_id, label,
+        CASE WHEN regexp_full_match(trim(marker_date), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}(T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?')
+             THEN CAST(try_strptime(substr(trim(marker_date), 1, 10), '%Y-%m-%d') AS DATE) END AS marker_date
+      FROM markers)
+SELECT m.marker_id, s.feed_id, m.marker_date, m.label,
+       coalesce(m.marker_date BETWEEN s.lo AND s.hi, false) AS shown
+FROM m JOIN span s ON m.feed_id = s.feed_id OR m.feed_id IS NULL"""
+
+RANGE_PRESETS_SQL = f"""WITH {HISTORY_CTE},
+c AS (SELECT feed_id, as_of_date, total,
+        total - lag(total) OVER (PARTITION BY feed_id ORDER BY as_of_date) AS change,
+        max(as_of_date) OVER (PARTITION BY feed_id) AS latest FROM loaded),
+p AS (SELECT * FROM (VALUES ('6m', 6), ('1y', 12), ('2y', 24), ('all', NULL)) t(preset, months))
+SELECT p.preset, c.feed_id, c.as_of_date, c.total, c.change FROM c, p
+WHERE p.months IS NULL OR c.as_of_date >= CAST(c.latest - to_months(p.months) AS DATE)"""
+
+WIDE_TO_LONG_SQL = """SELECT DISTINCT batch_id, line_no, feed_id, as_of_date, category, amount FROM (""" + " UNION ALL ".join(
+    f"SELECT batch_id, line_no, feed_id, as_of_date, '{c}' AS category, {c} AS amount FROM landing_rows" for c in _VALUES
+) + ")"
+
+DATE_PARSE_FORMAT_SQL = """WITH t AS (
+  SELECT as_of_date AS text FROM landing_rows UNION SELECT as_of_date FROM holdings_long
+  UNION SELECT marker_date FROM markers),
+p AS (SELECT text,
+  CASE WHEN regexp_full_match(trim(text), '[0-9]{4}-[0-9]{2}-[0-9]{2}(T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?')
+       THEN CAST(try_strptime(substr(trim(text), 1, 10), '%Y-%m-%d') AS DATE) END AS parsed
+  FROM t WHERE text IS NOT NULL)
+SELECT text, parsed, strftime(parsed, '%Y-%m-%d') AS iso FROM p"""
+
+PROFILE_WIDE_SQL = f"""WITH {HISTORY_CTE}
+SELECT feed_id, count(*) AS n_rows,
+  ['as_of_date', 'bills', 'coupons', 'floaters', 'linkers', 'agency_debt', 'mbs', 'cmbs', 'total'] AS columns
+FROM history GROUP BY feed_id"""
+
+_NEG_COMP = " OR ".join(f"{c} < 0" for c in _COMPONENTS)
+_ANY_NULL = " OR ".join(f"{c} IS NULL" for c in _VALUES)
+
+OFFENDING_ROWS_WIDE_SQL = f"""WITH {HISTORY_CTE},
+f AS (SELECT feed_id, as_of_date, total,
+        abs(CAST({_SUM} - total AS DECIMAL(31,2))) > CAST(1000 + 0.005 * abs(total) AS DECIMAL(30,5)) AS off,
+        ({_ANY_NULL}) AS nn, coalesce({_NEG_COMP}, false) AS nc
+      FROM history),
+r AS (SELECT feed_id, as_of_date, list_filter([CASE WHEN nn THEN 'non_numeric' END,
+        CASE WHEN total < 0 THEN 'negative_total' END, CASE WHEN nc THEN 'negative_component' END,
+        CASE WHEN off THEN 'reconciliation' END], lambda x: x IS NOT NULL) AS rules FROM f)
+SELECT feed_id, as_of_date, rules,
+  CASE WHEN list_contains(rules, 'non_numeric') OR list_contains(rules, 'negative_total') THEN 'fail' ELSE 'warn' END
+    AS severity
+FROM r WHERE len(rules) > 0"""
+
+OFFENDING_ROWS_LONG_SQL = f"""WITH {LONG_TYPED_CTE.replace('FROM holdings_long', ', holdings_long.as_of_date AS raw_date, holdings_long.amount AS raw_amount FROM holdings_long')}
+SELECT feed_id, raw_date AS as_of_date, category, raw_amount AS amount, rules FROM (
+  SELECT *, list_filter([CASE WHEN as_of_date IS NULL THEN 'missing_date' END,
+     CASE WHEN amount IS NULL THEN 'non_numeric' END,
+     CASE WHEN is_total AND amount < 0 THEN 'negative_total' END,
+     CASE WHEN NOT is_total AND cat IS NOT NULL AND amount < 0 THEN 'negative_category' END], lambda x: x IS NOT NULL) AS rules
+  FROM lt) WHERE len(rules) > 0"""
+
+VALIDATE_WIDE_SQL = f"""WITH {HISTORY_CTE},
+f AS (SELECT *, CAST({_SUM} - total AS DECIMAL(31,2)) AS diff,
+        abs(CAST({_SUM} - total AS DECIMAL(31,2))) > CAST(1000 + 0.005 * abs(total) AS DECIMAL(30,5)) AS off
+      FROM history),
+feeds_all AS (SELECT DISTINCT feed_id FROM typed),
+rows AS (
+  SELECT feed_id, 'missing_date' AS rule, 'fail' AS severity, NULL AS subject, count(*) AS n_rows,
+         CAST(NULL AS DECIMAL(38,2)) AS worst FROM typed WHERE as_of_date IS NULL GROUP BY feed_id
+  UNION ALL """ + " UNION ALL ".join(
+    f"SELECT feed_id, 'non_numeric', 'fail', '{c}', count(*) FILTER (WHERE {c} IS NULL), NULL FROM f GROUP BY feed_id"
+    for c in _VALUES
+) + """
+  UNION ALL SELECT feed_id, 'negative_total', 'fail', NULL, count(*) FILTER (WHERE total < 0),
+     min(total) FILTER (WHERE total < 0) FROM f GROUP BY feed_id
+  UNION ALL """ + " UNION ALL ".join(
+    f"SELECT feed_id, 'negative_component', 'warn', '{c}', count(*) FILTER (WHERE {c} < 0), min({c}) FILTER (WHERE {c} < 0) "
+    f"FROM f GROUP BY feed_id" for c in _COMPONENTS
+) + """
+  UNION ALL SELECT feed_id, 'reconciliation', 'warn', NULL, count(*) FILTER (WHERE off),
+     max(abs(diff)) FILTER (WHERE off) FROM f GROUP BY feed_id
+  UNION ALL SELECT a.feed_id, 'profile', 'info', NULL, count(h.feed_id), NULL
+     FROM feeds_all a LEFT JOIN history h USING (feed_id) GROUP BY a.feed_id
+)
+SELECT feed_id, rule, severity, subject, n_rows, CAST(worst AS DECIMAL(38,2)) AS worst FROM rows
+WHERE n_rows > 0 OR rule = 'profile'"""
+
+VALIDATE_LONG_SQL = f"""WITH {LONG_TYPED_CTE},
+rows AS (
+  SELECT feed_id, 'missing_date' AS rule, 'fail' AS severity, NULL AS subject,
+         count(*) FILTER (WHERE as_of_date IS NULL) AS n_rows, CAST(NULL AS DECIMAL(38,2)) AS worst FROM lt GROUP BY feed_id
+  UNION ALL SELECT feed_id, 'non_numeric', 'fail', NULL, count(*) FILTER (WHERE amount IS NULL), NULL FROM lt GROUP BY feed_id
+  UNION ALL SELECT feed_id, 'negative_total', 'fail', NULL, count(*) FILTER (WHERE is_total AND amount < 0),
+     min(amount) FILTER (WHERE is_total AND amount < 0) FROM lt GROUP BY feed_id
+  UNION ALL SELECT feed_id, 'negative_category', 'warn', cat, count(*), min(amount) FROM lt
+     WHERE cat IS NOT NULL AND NOT is_total AND amount < 0 GROUP BY feed_id, cat
+  UNION ALL SELECT feed_id, 'profile_rows', 'info', NULL, count(*), NULL FROM lt GROUP BY feed_id
+  UNION ALL SELECT feed_id, 'profile_categories', 'info', NULL, count(DISTINCT cat), NULL FROM lt GROUP BY feed_id
+)
+SELECT feed_id, rule, severity, subject, n_rows, CAST(worst AS DECIMAL(38,2)) AS worst FROM rows
+WHERE n_rows > 0 OR rule LIKE 'profile%'"""
+
+_LEVELS_BASE = f"""{HISTORY_CTE},
+t AS (SELECT * FROM (SELECT *, max(as_of_date) OVER (PARTITION BY feed_id) AS latest FROM loaded)
+      WHERE as_of_date >= CAST(latest - INTERVAL 60 MONTH AS DATE))"""
+
+_LABELS = {"bills": "Bills", "coupons": "Coupons", "floaters": "Floaters", "linkers": "Linkers",
+           "agency_debt": "Agency Debt", "mbs": "Mbs", "cmbs": "Cmbs"}
+
+REPORT_COMPOSITION_LEVELS_SQL = f"""WITH {_LEVELS_BASE}
+""" + " UNION ALL ".join(
+    f"SELECT feed_id, as_of_date, '{c}' AS category, '{_LABELS[c]}' AS label, CAST({c} AS DOUBLE) AS amount, "
+    f"CAST({' + '.join(_COMPONENTS[:i])} - {c} AS DOUBLE) AS lower, CAST({' + '.join(_COMPONENTS[:i])} AS DOUBLE) AS upper FROM t"
+    for i, c in enumerate(_COMPONENTS, start=1)
+)
+
+def _share(c: str) -> str:
+    return f"(CASE WHEN total = 0 THEN 0.0 ELSE CAST({c} AS DOUBLE) / CAST(total AS DOUBLE) END + 0.0)"
+
+
+REPORT_COMPOSITION_SHARES_SQL = f"""WITH {_LEVELS_BASE}
+""" + " UNION ALL ".join(
+    f"SELECT feed_id, as_of_date, '{c}' AS category, '{_LABELS[c]}' AS label, {_share(c)} AS share, "
+    f"({' + '.join(_share(x) for x in _COMPONENTS[:i])}) - {_share(c)} + 0.0 AS lower, "
+    f"({' + '.join(_share(x) for x in _COMPONENTS[:i])}) + 0.0 AS upper FROM t"
+    for i, c in enumerate(_COMPONENTS, start=1)
+)
