@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapline.config import KEY, VALUE_COLUMNS
-from snapline.functions.text import nonblank_lines
 from snapline.operators import ingest, periods
 from snapline.plans.common import history
 from snapline.plans.landing import refresh
@@ -17,48 +16,60 @@ from snapline.sources import fetchlog, live, outputs, payloads, tables
 DEFAULT_RERUN_CUTOFF = _dt.datetime(2015, 1, 1, tzinfo=_dt.timezone.utc)
 
 
-def classified_attempts(spark: SparkSession, tables_dir: str, count_copies: bool = False) -> DataFrame:
-    """The fetch log read with its fixed schema, one row per attempt, classified."""
-    attempts = fetchlog.distinct_attempts(tables.fetch_attempts(spark, tables_dir), count_copies)
-    return fetchlog.classify(attempts)
+def attempt_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every logged attempt classified row by row, without its body.
+
+    Classification happens before any shuffle and the body is dropped right
+    after, so outcome jobs never move payloads.  Repeated log lines are kept:
+    the outcome aggregates (min and max) are unaffected by them.
+    """
+    return fetchlog.classify(tables.fetch_attempts(spark, tables_dir)).drop("body", "lines")
+
+
+def ok_bodies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Successful attempts (one per attempt_id) with their non-blank lines, no raw body."""
+    ok = fetchlog.classify(tables.fetch_attempts(spark, tables_dir)).filter(F.col("ok")).drop("body")
+    return fetchlog.distinct_attempts(ok)
 
 
 def staged_attempts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Classified attempts written once, so outcomes, parsing and quarantine
-    read stored rows instead of re-parsing the log."""
-    return outputs.stage(classified_attempts(spark, tables_dir), spark, "fetch_attempts_classified")
+    """The classified fetch log written once: every attempt without its raw body,
+    with parsed lines kept for successful attempts only.  Outcomes, skipped
+    periods, parsing and quarantine then read stored rows instead of
+    re-reading and re-parsing the log."""
+    c = fetchlog.classify(tables.fetch_attempts(spark, tables_dir))
+    c = c.withColumn("lines", F.when(F.col("ok"), F.col("lines"))).drop("body")
+    return outputs.stage(c, spark, "fetch_attempts_classified")
 
 
 def fetch_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per requested period: ok or failed, attempts used, backoff waited, last failure reason."""
-    staged = outputs.stage(
-        classified_attempts(spark, tables_dir).drop("body", "lines"), spark, "fetch_attempts_classified"
-    )
+    staged = outputs.stage(attempt_status(spark, tables_dir), spark, "fetch_attempt_status")
     return fetchlog.outcomes(staged)
 
 
 def skipped_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Periods whose attempts all failed, written as the skipped-periods table."""
-    df = fetchlog.skipped_periods(classified_attempts(spark, tables_dir).drop("body", "lines"))
+    df = fetchlog.skipped_periods(attempt_status(spark, tables_dir))
     path = outputs.write_parquet(df, outputs.new_path(spark, "skipped_periods"))
     return spark.read.parquet(path)
 
 
 def fetch_retry_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per feed: retries needed, failures, repeated log lines and backoff waited."""
-    return fetchlog.retry_profile(classified_attempts(spark, tables_dir, count_copies=True).drop("body", "lines"))
+    status = fetchlog.classify(tables.fetch_attempts(spark, tables_dir)).drop("body", "lines")
+    return fetchlog.retry_profile(fetchlog.distinct_attempts(status, count_copies=True))
 
 
 def payload_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every successful body as cells under its own header: one row per line and column."""
-    ok = classified_attempts(spark, tables_dir).filter(F.col("ok"))
-    return payloads.cells(payloads.with_header(ok))
+    return payloads.cells(payloads.with_header(ok_bodies(spark, tables_dir)))
 
 
 def header_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct response headers per feed with normalised names and column roles."""
-    ok = classified_attempts(spark, tables_dir).filter(F.col("ok"))
-    heads = ok.select("feed_id", "attempt_id", F.get(nonblank_lines("body"), 0).alias("header_line"))
+    ok = fetchlog.classify(tables.fetch_attempts(spark, tables_dir)).filter(F.col("ok"))
+    heads = ok.select("feed_id", "attempt_id", F.get("lines", 0).alias("header_line"))
     g = heads.groupBy("feed_id", "header_line").agg(F.count_distinct("attempt_id").alias("n_bodies"))
     h = payloads.with_header(g.withColumn("lines", F.array("header_line")))
     names = F.col("names")
@@ -76,8 +87,7 @@ def header_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stamp_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per parsed data line: the date a backfill stamps and the date an update keeps."""
-    ok = classified_attempts(spark, tables_dir).filter(F.col("ok"))
-    lines = payloads.data_lines(payloads.with_header(ok))
+    lines = payloads.data_lines(payloads.with_header(ok_bodies(spark, tables_dir)))
     has = F.array_contains("names", "as_of_date")
     idx = F.array_position("names", "as_of_date")
     from snapline.functions.parse import iso_date
@@ -96,14 +106,13 @@ def stamp_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def check_required_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Successful responses whose header lacks the required total column."""
-    ok = classified_attempts(spark, tables_dir).filter(F.col("ok"))
-    h = payloads.with_header(ok)
+    h = payloads.with_header(ok_bodies(spark, tables_dir))
     return h.filter(~F.array_contains("names", "total")).select("attempt_id", "feed_id", "requested_date", "header_line")
 
 
 def header_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bodies whose columns do not fit the wide schema, written to quarantine."""
-    rej = ingest.rejected_bodies(classified_attempts(spark, tables_dir))
+    rej = ingest.rejected_bodies(ok_bodies(spark, tables_dir))
     path = outputs.write_parquet(rej, outputs.new_path(spark, "rejected_bodies"))
     return spark.read.parquet(path).select("attempt_id", "feed_id", "requested_date", "unknown", "repeated")
 
@@ -135,7 +144,7 @@ def run_backfill(spark: SparkSession, tables_dir: str, store_path: str | None =
     backfill_attempts = staged.join(runs.filter(F.col("kind") == "backfill").select("run_id"), "run_id", "left_semi")
     rejected = outputs.write_parquet(ingest.rejected_bodies(backfill_attempts), outputs.new_path(spark, "rejected_bodies"))
     skipped = outputs.write_parquet(
-        fetchlog.skipped_periods(backfill_attempts.drop("body", "lines")), outputs.new_path(spark, "skipped_periods")
+        fetchlog.skipped_periods(backfill_attempts.drop("lines")), outputs.new_path(spark, "skipped_periods")
     )
     rows = ingest.history_from_fetches(backfill_attempts, "backfill")
     store = append_new(spark, rows, store_path or outputs.new_path(spark, "fetch_history"))
@@ -191,7 +200,7 @@ def run_update(spark: SparkSession, tables_dir: str, store_path: str) -> dict[st
     refused = updates.select("feed_id").distinct().join(stored_feeds, "feed_id", "left_anti")
     refused_path = outputs.write_parquet(refused, outputs.new_path(spark, "update_refused_feeds"))
     skipped = outputs.write_parquet(
-        fetchlog.skipped_periods(updates.drop("body", "lines")), outputs.new_path(spark, "update_skipped_periods")
+        fetchlog.skipped_periods(updates.drop("lines")), outputs.new_path(spark, "update_skipped_periods")
     )
     accepted = updates.join(stored_feeds, "feed_id", "left_semi")
     rows = ingest.history_from_fetches(accepted, "update")
@@ -224,8 +233,7 @@ def union_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def unfilled_skips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Update periods that failed and that no run of any kind ever fetched."""
-    c = classified_attempts(spark, tables_dir).drop("body", "lines")
-    per = fetchlog.period_failures(c).join(tables.fetch_runs(spark, tables_dir).select("run_id", "kind"), "run_id", "left")
+    per = fetchlog.period_failures(attempt_status(spark, tables_dir)).join(tables.fetch_runs(spark, tables_dir).select("run_id", "kind"), "run_id", "left")
     failed_update = (F.col("any_ok") == 0) & (F.col("kind") == "update")
     g = per.groupBy("feed_id", "requested_date").agg(
         F.count_if(failed_update).alias("n_skips"),

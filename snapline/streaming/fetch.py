@@ -102,7 +102,8 @@ class FetchBackfill:
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        att = fetchlog.classify(fetchlog.distinct_attempts(batch)).join(self.runs, "run_id", "left_semi")
+        ok = fetchlog.classify(batch).filter(F.col("ok")).drop("body")
+        att = fetchlog.distinct_attempts(ok).join(self.runs, "run_id", "left_semi")
         write_epoch(ingest.rejected_bodies(att), self.rejected, epoch_id)
         written = write_epoch(candidates(att), self.cands, epoch_id)
         keys = spark.read.parquet(written).select(*KEY).distinct()
