@@ -139,7 +139,10 @@ def export_wide_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 def export_wide_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the typed history as Parquet partitioned by year to a new folder; returns it read back."""
     h = history(spark, tables_dir).select(*WIDE_CSV_COLUMNS).withColumn("year", F.year("as_of_date"))
-    path = outputs.write_parquet(h.repartition("year"), outputs.new_path(spark, "wide_parquet"), partition_by=("year",))
+    # Range partitioning gives each task a narrow span of years, so the write
+    # makes about one file per task and year folder instead of tasks x years.
+    ordered = h.repartitionByRange("year", "feed_id")
+    path = outputs.write_parquet(ordered, outputs.new_path(spark, "wide_parquet"), partition_by=("year",))
     back = spark.read.parquet(path)
     return back.select(*WIDE_CSV_COLUMNS, F.col("year").cast("int").alias("year"))
 
