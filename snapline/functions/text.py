@@ -26,7 +26,11 @@ def nonblank_lines(body: Column | str) -> Column:
 def csv_cells(line: Column | str) -> Column:
     """Cells of one CSV line: commas outside double quotes split; a quoted cell
     loses its quotes and ``""`` inside it becomes ``"``.  Cells are not trimmed."""
-    raw = F.split(_col(line), _COMMA_OUTSIDE_QUOTES, -1)
+    text = _col(line)
+    quoted = F.split(text, _COMMA_OUTSIDE_QUOTES, -1)
+    # Most lines hold no quote at all: a plain split is several times cheaper
+    # than the look-ahead and gives the same cells.
+    raw = F.when(F.instr(text, '"') > 0, quoted).otherwise(F.split(text, ",", -1))
     return F.transform(
         raw,
         lambda cell: F.when(

@@ -73,7 +73,7 @@ def rejected_bodies(classified: DataFrame) -> DataFrame:
     """Successful attempts whose header does not fit the wide schema, with the
     unknown and repeated names: the quarantine of mismatched bodies."""
     headed = payloads.with_header(classified.filter(F.col("ok")))
+    rejected = headed.filter(payloads.is_rejected(F.col("names")))
     unknown, repeated = payloads.drift(F.col("names"))
-    df = headed.select("attempt_id", "feed_id", "requested_date", "run_id", "header_line",
-                       unknown.alias("unknown"), repeated.alias("repeated"))
-    return df.filter((F.size("unknown") > 0) | (F.size("repeated") > 0))
+    return rejected.select("attempt_id", "feed_id", "requested_date", "run_id", "header_line",
+                           unknown.alias("unknown"), repeated.alias("repeated"))

@@ -20,9 +20,16 @@ def _wide_findings(spark, tables_dir) -> DataFrame:
 
 def validate_wide(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
     """The wide rule suite per feed, written as a findings table, with the
-    offending rows written beside it.  ``strict`` raises on the first failure."""
-    findings_path = outputs.write_parquet(_wide_findings(spark, tables_dir), outputs.new_path(spark, "wide_findings"))
-    outputs.write_parquet(q.offending_rows_wide(history(spark, tables_dir)), outputs.new_path(spark, "wide_offending"))
+    offending rows written beside it.  ``strict`` raises on the first failure.
+
+    The history is built once and stored; findings and offending rows both
+    read the stored copy.
+    """
+    landing = tables.landing_rows(spark, tables_dir)
+    h = outputs.stage(hist.landing_history(landing), spark, "wide_history")
+    undated = hist.undated_rows(landing).select("feed_id", "batch_id", "line_no")
+    findings_path = outputs.write_parquet(q.wide_findings(h, undated), outputs.new_path(spark, "wide_findings"))
+    outputs.write_parquet(q.offending_rows_wide(h), outputs.new_path(spark, "wide_offending"))
     findings = spark.read.parquet(findings_path)
     if strict:
         q.raise_on_failure(findings, "wide")

@@ -47,8 +47,10 @@ def drift(names: Column) -> tuple[Column, Column]:
 
 def is_rejected(names: Column) -> Column:
     """True when a header has a name outside the wide schema or a repeated name."""
-    unknown, _ = drift(names)
-    return (F.size(unknown) > 0) | (F.size(F.array_distinct(names)) != F.size(names))
+    allowed = _allowed()
+    return F.exists(names, lambda n: ~F.array_contains(allowed, n)) | (
+        F.size(F.array_distinct(names)) != F.size(names)
+    )
 
 
 def data_lines(headed: DataFrame) -> DataFrame:
