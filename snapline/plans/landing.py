@@ -105,12 +105,12 @@ def approx_stored_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def check_date_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per feed: missing dates and dates going backwards in ingest order."""
-    rows = hist.distinct_rows(
-        tables.landing_rows(spark, tables_dir).select(
-            "batch_id", "line_no", "feed_id", iso_date("as_of_date").alias("as_of_date")
-        )
+    rows = tables.landing_rows(spark, tables_dir).select(
+        "batch_id", "line_no", "feed_id", iso_date("as_of_date").alias("as_of_date")
     )
-    return audit.date_order(rows)
+    # Partitioning by (feed, file) serves both the copy removal and the
+    # per-file window, so the rows are shuffled once.
+    return audit.date_order(hist.distinct_rows(rows.repartition("feed_id", "batch_id")))
 
 
 def revision_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
