@@ -44,9 +44,10 @@ def marks(history: DataFrame) -> DataFrame:
 
 def next_period(history: DataFrame, feeds: DataFrame) -> DataFrame:
     """First as-of date strictly after each feed's latest stored date, on its weekday."""
-    reg = feeds.filter(_valid_weekday()).select("feed_id", "as_of_weekday")
+    reg = feeds.select("feed_id", "as_of_weekday")
     df = marks(history).join(reg, "feed_id", "inner")
-    return df.select("feed_id", "mark", next_after("mark", "as_of_weekday").alias("next_date"))
+    nxt = F.when(_valid_weekday(), next_after("mark", "as_of_weekday"))
+    return df.select("feed_id", "mark", nxt.alias("next_date"))
 
 
 def pending_periods(feed_marks: DataFrame, update_runs: DataFrame, feeds: DataFrame) -> DataFrame:
