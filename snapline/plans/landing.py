@@ -161,6 +161,20 @@ def refresh(spark: SparkSession, wide: DataFrame) -> dict[str, str]:
     return {"wide_parquet": wide_path, "long_csv": long_csv, "long_parquet": long_parquet}
 
 
+LONG_CSV_COLUMNS = ["feed_id", "as_of_date", "category", "amount"]
+
+
+def export_long_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the long table (eight rows per stored row) as CSV with a header
+    to a new folder; returns it read back with every column as text.
+
+    Amounts are plain decimals with two fraction digits; a null amount is an
+    empty field and reads back as null.
+    """
+    paths = refresh(spark, history(spark, tables_dir))
+    return outputs.read_csv_text(spark, paths["long_csv"], LONG_CSV_COLUMNS)
+
+
 def refresh_outputs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild wide Parquet, long CSV and long Parquet from the history; returns the long rows."""
     paths = refresh(spark, history(spark, tables_dir))

@@ -397,3 +397,9 @@ REPORT_COMPOSITION_SHARES_SQL = f"""WITH {_LEVELS_BASE}
     f"({' + '.join(_share(x) for x in _COMPONENTS[:i])}) + 0.0 AS upper FROM t"
     for i, c in enumerate(_COMPONENTS, start=1)
 )
+
+EXPORT_LONG_CSV_SQL = f"""WITH {HISTORY_CTE}
+SELECT CAST(feed_id AS VARCHAR) AS feed_id, strftime(as_of_date, '%Y-%m-%d') AS as_of_date, category,
+       CAST(amount AS VARCHAR) AS amount FROM (""" + " UNION ALL ".join(
+    f"SELECT feed_id, as_of_date, '{c}' AS category, {c} AS amount FROM history" for c in _VALUES
+) + ")"

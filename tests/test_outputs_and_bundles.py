@@ -107,3 +107,9 @@ def test_dedupe_keep_first_text_cells(spark, medium):
     assert kept.count() == h.count()
     j = kept.join(h.select("feed_id", "as_of_date", "batch_id", "line_no"), ["feed_id", "as_of_date", "batch_id", "line_no"])
     assert j.count() == h.count()
+
+
+def test_export_long_csv_text(spark, medium):
+    from tests.helpers import assert_matches_sql
+
+    assert_matches_sql(landing.export_long_csv(spark, medium), medium, ref.EXPORT_LONG_CSV_SQL)
