@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapline.config import KEY, VALUE_COLUMNS
-from snapline.operators import ingest, periods
+from snapline.functions.parse import iso_date
+from snapline.operators import ingest, periods, union
 from snapline.plans.common import history
 from snapline.plans.landing import refresh
 from snapline.sources import fetchlog, live, outputs, payloads, tables
@@ -90,8 +91,6 @@ def stamp_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = payloads.data_lines(payloads.with_header(ok_bodies(spark, tables_dir)))
     has = F.array_contains("names", "as_of_date")
     idx = F.array_position("names", "as_of_date")
-    from snapline.functions.parse import iso_date
-
     body_date = F.when(idx > 0, iso_date(F.get("cells", (idx - 1).cast("int"))))
     df = lines.select("attempt_id", "line_no", "feed_id", "requested_date", has.alias("has_date_column"),
                       body_date.alias("body_date"))
@@ -117,8 +116,9 @@ def header_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path).select("attempt_id", "feed_id", "requested_date", "unknown", "repeated")
 
 
-def _backfill(spark, staged, runs, started=None):
-    """Backfill history from staged attempts, optionally only runs in a start-time range."""
+def _backfill(staged: DataFrame, runs: DataFrame, started=None) -> DataFrame:
+    """Backfill history from staged attempts, optionally only runs whose start
+    time lies in ``started`` = (from, before), either end open when None."""
     r = runs.filter(F.col("kind") == "backfill")
     if started is not None:
         lo, hi = started
@@ -178,8 +178,8 @@ def backfill_rerun(spark: SparkSession, tables_dir: str, cutoff: _dt.datetime =
     staged = staged_attempts(spark, tables_dir)
     runs = tables.fetch_runs(spark, tables_dir)
     store_path = outputs.new_path(spark, "fetch_history")
-    append_new(spark, _backfill(spark, staged, runs, (None, cutoff)), store_path)
-    later = _backfill(spark, staged, runs, (cutoff, None))
+    append_new(spark, _backfill(staged, runs, (None, cutoff)), store_path)
+    later = _backfill(staged, runs, (cutoff, None))
     append_new(spark, later, store_path)
     append_new(spark, later, store_path)
     return spark.read.parquet(store_path)
@@ -219,16 +219,16 @@ def pending_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each update run, the periods due after the backfilled mark through the run's date."""
     staged = staged_attempts(spark, tables_dir)
     runs = tables.fetch_runs(spark, tables_dir)
-    marks = periods.marks(_backfill(spark, staged, runs))
+    marks = periods.marks(_backfill(staged, runs))
     return periods.pending_periods(marks, runs.filter(F.col("kind") == "update"), tables.feeds(spark, tables_dir))
 
 
 def union_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Histories from the landing path and the fetch path stacked by column name."""
     cols = [*KEY, *VALUE_COLUMNS]
-    landing = history(spark, tables_dir).select(F.lit("landing").alias("source"), *cols)
-    fetch = backfill_history(spark, tables_dir).select(F.lit("fetch").alias("source"), *cols)
-    return landing.unionByName(fetch)
+    return union.union_snapshots(
+        {"landing": history(spark, tables_dir).select(*cols), "fetch": backfill_history(spark, tables_dir).select(*cols)}
+    )
 
 
 def unfilled_skips(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def output_root(spark: SparkSession) -> str:
@@ -67,6 +68,11 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
     return path
 
 
+def append_csv(df: DataFrame, path: str) -> str:
+    """Append rows to a CSV table folder; each new part file carries its own header."""
+    return write_csv(df, path, mode="append")
+
+
 def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """Read a CSV folder written by :func:`write_csv` with every column as text."""
     schema = ", ".join(f"`{c}` STRING" for c in columns)
@@ -89,3 +95,43 @@ def stage(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
     path = new_path(spark, name)
     write_parquet(df, path)
     return spark.read.parquet(path)
+
+
+def read_wide_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read a wide CSV table (header row, ``as_of_date``, any amount columns)
+    and convert it: the date parsed, every other column an amount.
+
+    Cells are read as text and converted explicitly, so a bad cell becomes
+    null instead of changing a column's inferred type.  Part files whose
+    headers disagree fail the read instead of being matched by position.
+    """
+    from snapline.functions.parse import amount, iso_date
+
+    raw = (
+        spark.read.option("header", True)
+        .option("escape", '"')
+        .option("inferSchema", False)
+        .option("enforceSchema", False)
+        .csv(path)
+    )
+    keys = [c for c in ("feed_id",) if c in raw.columns]
+    values = [c for c in raw.columns if c not in ("as_of_date", *keys)]
+    return raw.select(
+        *[F.col(k).cast("bigint").alias(k) for k in keys],
+        iso_date("as_of_date").alias("as_of_date"),
+        *[amount(c).alias(c) for c in values],
+    )
+
+
+def read_long_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read a long CSV table (as_of_date, category, amount) with typed date and amount."""
+    from snapline.functions.parse import amount, iso_date
+
+    raw = spark.read.option("header", True).option("escape", '"').option("enforceSchema", False).csv(path)
+    keys = [c for c in ("feed_id",) if c in raw.columns]
+    return raw.select(
+        *[F.col(k).cast("bigint").alias(k) for k in keys],
+        iso_date("as_of_date").alias("as_of_date"),
+        "category",
+        amount("amount").alias("amount"),
+    )

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from snapline.config import VALUE_COLUMNS
 from snapline.functions.text import python_title
 from snapline.plans import fetching, landing, quality, reports
 from snapline.plans import reference_sql as ref
-from tests.helpers import assert_same_rows, duck, rows_of
+from tests.helpers import assert_matches_sql, assert_same_rows, duck, rows_of
 
 
 def test_export_wide_csv_text(spark, medium):
@@ -110,6 +112,22 @@ def test_dedupe_keep_first_text_cells(spark, medium):
 
 
 def test_export_long_csv_text(spark, medium):
-    from tests.helpers import assert_matches_sql
-
     assert_matches_sql(landing.export_long_csv(spark, medium), medium, ref.EXPORT_LONG_CSV_SQL)
+
+
+def test_csv_round_trip_and_append(spark, medium):
+    from snapline.operators import union
+    from snapline.sources import outputs
+
+    h = spark.read.parquet(landing.build_history(spark, medium)[0]).select("feed_id", "as_of_date", *VALUE_COLUMNS)
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/wide_csv"
+    first, second = h.filter(F.col("as_of_date") < "2015-01-01"), h.filter(F.col("as_of_date") >= "2015-01-01")
+    outputs.write_csv(first, folder)
+    outputs.append_csv(second, folder)
+    back = outputs.read_wide_csv(spark, folder)
+    assert_same_rows(rows_of(back.select(*h.columns)), rows_of(h))
+    with pytest.raises(union.SchemaMismatch):
+        union.union_snapshots({"a": h, "b": h.drop("cmbs")})
+    union.require_columns(h, ["as_of_date", "total"])
+    with pytest.raises(union.SchemaMismatch):
+        union.require_columns(h.drop("total"), ["as_of_date", "total"])
