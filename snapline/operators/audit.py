@@ -26,32 +26,88 @@ def _survivors(dated: DataFrame) -> DataFrame:
     )
 
 
+# A key with more rows than this is split across SALT_BUCKETS join tasks.
+HOT_KEY_ROWS = 1_000_000
+SALT_BUCKETS = 32
+
+
+def with_survivor(dated: DataFrame, rows: DataFrame | None = None, hot_rows: int = HOT_KEY_ROWS,
+                  buckets: int = SALT_BUCKETS) -> DataFrame:
+    """``rows`` (default: ``dated``) joined with their key's survivor columns.
+
+    Keys with more than ``hot_rows`` rows are salted: their rows spread over
+    ``buckets`` join partitions by a hash of (batch_id, line_no), which is
+    deterministic so a retried task sees the same split, and only those keys'
+    survivors are copied once per bucket.  The hot-key list is broadcast; it
+    holds at most (rows / hot_rows) keys.
+    """
+    rows = dated if rows is None else rows
+    hot = (
+        dated.groupBy(*KEY).count().filter(F.col("count") > hot_rows).select(*KEY, F.lit(True).alias("_hot"))
+    )
+    salt = F.when(F.col("_hot"), F.pmod(F.xxhash64("batch_id", "line_no"), F.lit(buckets))).otherwise(F.lit(0))
+    salted = rows.join(F.broadcast(hot), list(KEY), "left").withColumn("_salt", salt.cast("int")).drop("_hot")
+    copies = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
+    surv = _survivors(dated).join(F.broadcast(hot), list(KEY), "left")
+    surv = surv.withColumn("_salt", F.explode(copies)).drop("_hot")
+    return salted.join(surv, [*KEY, "_salt"], "inner").drop("_salt")
+
+
 def _n_changed() -> Column:
     return sum((~F.col(c).eqNullSafe(F.col(f"s_{c}"))).cast("int") for c in VALUE_COLUMNS)
 
 
-def date_order(typed: DataFrame) -> DataFrame:
+# Children per level when folding an ordered sequence (see :func:`date_order`).
+FOLD_BLOCK = 4096
+
+
+def _fold(segs: DataFrame, coarse: list[str], pos: str) -> DataFrame:
+    """Merge ordered segments into one segment per ``coarse`` key.
+
+    A segment carries its first and last dated value, the descents inside it
+    (``n_back``) and its undated rows (``n_missing``).  A segment whose first
+    value is below the last dated value of an earlier segment adds a descent.
+    The window runs over the children of one coarse key only.
+    """
+    w = Window.partitionBy(*coarse).orderBy(pos).rowsBetween(Window.unboundedPreceding, -1)
+    segs = segs.withColumn("_prev", F.last("last", ignorenulls=True).over(w))
+    return segs.groupBy(*coarse).agg(
+        F.min(F.when(F.col("first").isNotNull(), F.struct(pos, "first"))).getField("first").alias("first"),
+        F.max(F.when(F.col("last").isNotNull(), F.struct(pos, "last"))).getField("last").alias("last"),
+        (F.sum("n_back") + F.count_if(F.col("first") < F.col("_prev"))).alias("n_back"),
+        F.sum("n_missing").alias("n_missing"),
+    )
+
+
+def date_order(typed: DataFrame, block: int = FOLD_BLOCK) -> DataFrame:
     """Per feed: rows without a date and dated rows earlier than the previous
     dated row in (batch_id, line_no) order; ``passed`` when both are zero.
 
-    Two levels keep every window small: within a landed file the previous
-    dated line comes from a window over that file; across files, one summary
-    row per file (first and last dated line) is ordered per feed.
+    Counting descents is a fold over the ingest order, done in levels: lines
+    into blocks of ``block`` lines, blocks into files, files into blocks of
+    ``block`` files, and those into the feed.  Every window covers at most
+    ``block`` children (the last one, ``files / block``), so neither one
+    enormous file nor a feed holding most of the files lands in one task.
+    Input: distinct rows with batch_id, line_no, feed_id and a parsed as_of_date.
     """
-    in_file = Window.partitionBy("feed_id", "batch_id").orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
-    lines = typed.withColumn("_prev", F.last("as_of_date", ignorenulls=True).over(in_file))
-    dated = F.col("as_of_date").isNotNull()
-    files = lines.groupBy("feed_id", "batch_id").agg(
-        F.count_if(~dated).alias("n_missing"),
-        F.count_if(F.col("as_of_date") < F.col("_prev")).alias("n_back"),
-        F.min(F.when(dated, F.struct("line_no", "as_of_date"))).getField("as_of_date").alias("_first"),
-        F.max(F.when(dated, F.struct("line_no", "as_of_date"))).getField("as_of_date").alias("_last"),
+    d = F.col("as_of_date")
+    rows = typed.select(
+        "feed_id",
+        "batch_id",
+        "line_no",
+        F.floor(F.col("line_no") / block).alias("_lblock"),
+        F.floor(F.col("batch_id") / block).alias("_bblock"),
+        d.alias("first"),
+        d.alias("last"),
+        F.lit(0).cast("bigint").alias("n_back"),
+        F.when(d.isNull(), 1).otherwise(0).cast("bigint").alias("n_missing"),
     )
-    across = Window.partitionBy("feed_id").orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
-    files = files.withColumn("_prev_last", F.last("_last", ignorenulls=True).over(across))
-    out = files.groupBy("feed_id").agg(
-        F.sum("n_missing").cast("bigint").alias("n_missing"),
-        (F.sum("n_back") + F.count_if(F.col("_first") < F.col("_prev_last"))).cast("bigint").alias("n_backwards"),
+    lines = _fold(rows, ["feed_id", "_bblock", "batch_id", "_lblock"], "line_no")
+    files = _fold(lines, ["feed_id", "_bblock", "batch_id"], "_lblock")
+    blocks = _fold(files, ["feed_id", "_bblock"], "batch_id")
+    feeds = _fold(blocks, ["feed_id"], "_bblock")
+    out = feeds.select(
+        "feed_id", F.col("n_missing").cast("bigint").alias("n_missing"), F.col("n_back").cast("bigint").alias("n_backwards")
     )
     return out.withColumn("passed", (F.col("n_missing") == 0) & (F.col("n_backwards") == 0))
 
@@ -68,10 +124,10 @@ def duplicate_dates(typed: DataFrame) -> DataFrame:
     return agg.filter(F.col("n_rows") > 1)
 
 
-def revision_audit(typed: DataFrame) -> DataFrame:
+def revision_audit(typed: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Dated rows that re-send a stored date with different values (ignored by first-copy-wins)."""
     dated = typed.filter(F.col("as_of_date").isNotNull())
-    joined = dated.join(_survivors(dated), list(KEY), "inner")
+    joined = with_survivor(dated, hot_rows=hot_rows)
     not_survivor = (F.col("batch_id") != F.col("s_batch_id")) | (F.col("line_no") != F.col("s_line_no"))
     out = joined.filter(not_survivor).withColumn("n_changed", _n_changed())
     return out.filter(F.col("n_changed") > 0).select(
@@ -84,7 +140,7 @@ def revision_audit(typed: DataFrame) -> DataFrame:
     )
 
 
-def late_arrivals(typed_with_landed: DataFrame, lag_days: int = 30) -> DataFrame:
+def late_arrivals(typed_with_landed: DataFrame, lag_days: int = 30, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Per feed and class, the late rows: landed more than ``lag_days`` after their date.
 
     Classes: ``late_new`` (the row is its date's survivor), ``late_copy``
@@ -92,7 +148,7 @@ def late_arrivals(typed_with_landed: DataFrame, lag_days: int = 30) -> DataFrame
     """
     dated = typed_with_landed.filter(F.col("as_of_date").isNotNull())
     late = dated.filter(F.datediff(utc_date("landed_at"), F.col("as_of_date")) > lag_days)
-    joined = late.join(_survivors(dated), list(KEY), "inner")
+    joined = with_survivor(dated.drop("landed_at"), late, hot_rows=hot_rows)
     is_survivor = (F.col("batch_id") == F.col("s_batch_id")) & (F.col("line_no") == F.col("s_line_no"))
     cls = (
         F.when(is_survivor, F.lit("late_new"))

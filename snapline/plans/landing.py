@@ -108,9 +108,7 @@ def check_date_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = tables.landing_rows(spark, tables_dir).select(
         "batch_id", "line_no", "feed_id", iso_date("as_of_date").alias("as_of_date")
     )
-    # Partitioning by (feed, file) serves both the copy removal and the
-    # per-file window, so the rows are shuffled once.
-    return audit.date_order(hist.distinct_rows(rows.repartition("feed_id", "batch_id")))
+    return audit.date_order(hist.distinct_rows(rows))
 
 
 def revision_audit(spark: SparkSession, tables_dir: str) -> DataFrame:

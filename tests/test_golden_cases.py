@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from snapline.config import VALUE_COLUMNS
-from snapline.functions.calendar import next_after, weekly_dates, first_on_or_after
+from snapline.functions.calendar import first_on_or_after, next_after, weekly_dates
+from snapline.functions.parse import iso_date
 from snapline.functions.text import category_label, csv_cells, is_total, python_title
 from snapline.operators import changes, composition, history, periods, quality, ranges
 
@@ -23,7 +24,7 @@ def wide(spark, rows, feed=1):
     for d, mbs, cpn, oth, tot in rows:
         data.append((feed, d, None, cpn, oth, None, None, mbs, None, tot))
     raw = spark.createDataFrame(data, "feed_id bigint, as_of_date string, " + ", ".join(f"{c} string" for c in COLS))
-    from snapline.functions.parse import amount, iso_date
+    from snapline.functions.parse import amount
 
     return raw.select("feed_id", iso_date("as_of_date").alias("as_of_date"), *[amount(c).alias(c) for c in COLS])
 
@@ -203,3 +204,26 @@ def test_labels_and_cells(spark):
     assert python_title("agency_debt") == "Agency Debt"
     line = spark.createDataFrame([('a,"1,234","say ""hi""",',)], "l string")
     assert line.select(csv_cells("l").alias("c")).collect()[0].c == ["a", "1,234", 'say "hi"', ""]
+
+
+def test_salted_survivor_join_matches_plain(spark, medium):
+    from snapline.operators import audit
+    from snapline.plans.common import typed_landing
+    from tests.helpers import assert_same_rows, rows_of
+
+    typed = typed_landing(spark, medium)
+    plain = audit.revision_audit(typed)
+    salted = audit.revision_audit(typed, hot_rows=1)
+    assert_same_rows(rows_of(salted), rows_of(plain))
+    assert plain.count() > 0
+
+
+def test_date_order_fold_levels_agree(spark, medium):
+    from snapline.operators import audit
+    from snapline.plans import landing as landing_jobs
+    from tests.helpers import assert_same_rows, rows_of
+
+    rows = spark.read.parquet(f"{medium}/landing_rows.parquet")
+    typed = history.distinct_rows(rows.select("batch_id", "line_no", "feed_id", iso_date("as_of_date").alias("as_of_date")))
+    tiny_blocks = audit.date_order(typed, block=2)
+    assert_same_rows(rows_of(tiny_blocks), rows_of(landing_jobs.check_date_order(spark, medium)))
