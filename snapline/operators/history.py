@@ -25,11 +25,13 @@ from snapline.functions.parse import amount, iso_date
 ORDER = ("batch_id", "line_no")
 
 
-def coerce_landing(landing: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+def coerce_landing(landing: DataFrame, extra: tuple[str, ...] = (), values=VALUE_COLUMNS) -> DataFrame:
     """Convert landing cells to types: as_of_date to a date, amounts to decimals.
 
     Unparseable cells become null.  Lineage columns (and ``extra`` ones) are
-    kept; no row is removed (exact copies included).
+    kept; no row is removed (exact copies included).  Only the ``values``
+    columns are converted, so a job that needs the total alone reads five
+    landing columns.
     """
     return landing.select(
         "batch_id",
@@ -37,7 +39,7 @@ def coerce_landing(landing: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame
         *extra,
         "feed_id",
         iso_date("as_of_date").alias("as_of_date"),
-        *[amount(c).alias(c) for c in VALUE_COLUMNS],
+        *[amount(c).alias(c) for c in values],
     )
 
 
@@ -60,15 +62,17 @@ def keep_first(df: DataFrame, keys: tuple[str, ...] | list[str], order: tuple[st
     return df.groupBy(*keys).agg(survivor).select(*keys, *[F.col(f"_s.{c}").alias(c) for c in (*order, *rest)])
 
 
-def landing_history(landing: DataFrame) -> DataFrame:
+def landing_history(landing: DataFrame, values=VALUE_COLUMNS) -> DataFrame:
     """The typed wide history H: one row per (feed_id, as_of_date).
 
     Rows without a parseable date are left out (see :func:`undated_rows`).
-    Columns: feed_id, as_of_date, the eight value columns, batch_id, line_no.
+    Columns: feed_id, as_of_date, the ``values`` columns (default all eight),
+    batch_id, line_no.  The survivor depends only on (batch_id, line_no), so
+    building H over fewer value columns gives the same rows, narrower.
     """
-    typed = coerce_landing(landing).filter(F.col("as_of_date").isNotNull())
+    typed = coerce_landing(landing, values=values).filter(F.col("as_of_date").isNotNull())
     h = keep_first(typed, KEY)
-    return h.select(*KEY, *VALUE_COLUMNS, *ORDER)
+    return h.select(*KEY, *values, *ORDER)
 
 
 def undated_rows(landing: DataFrame) -> DataFrame:
@@ -82,7 +86,8 @@ def load_wide(history: DataFrame) -> DataFrame:
     Negative values stay; no further deduplication.  A blank total therefore
     shows as a drop to zero in the change reports, as in the source data.
     """
-    return history.select(*KEY, *[F.coalesce(F.col(c), F.lit(0).cast(history.schema[c].dataType)).alias(c) for c in VALUE_COLUMNS])
+    values = [c for c in VALUE_COLUMNS if c in history.columns]
+    return history.select(*KEY, *[F.coalesce(F.col(c), F.lit(0).cast(history.schema[c].dataType)).alias(c) for c in values])
 
 
 def dedupe_keep_first(landing: DataFrame, keys: tuple[str, ...] | list[str] = KEY) -> DataFrame:

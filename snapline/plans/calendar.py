@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from snapline.config import DEFAULT_CALENDAR_END
 from snapline.operators import periods
-from snapline.plans.common import history
+from snapline.plans.common import DATES_ONLY, history
 from snapline.sources import tables
 
 
@@ -24,9 +24,9 @@ def request_urls(spark: SparkSession, tables_dir: str, end: _dt.date = DEFAULT_C
 
 def backfill_requests(spark: SparkSession, tables_dir: str, end: _dt.date = DEFAULT_CALENDAR_END) -> DataFrame:
     """Calendar dates the stored history lacks, with their request URLs."""
-    return periods.backfill_requests(tables.feeds(spark, tables_dir), history(spark, tables_dir), end)
+    return periods.backfill_requests(tables.feeds(spark, tables_dir), history(spark, tables_dir, DATES_ONLY), end)
 
 
 def gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs of missing calendar weeks inside each feed's stored span."""
-    return periods.gap_report(history(spark, tables_dir), tables.feeds(spark, tables_dir))
+    return periods.gap_report(history(spark, tables_dir, DATES_ONLY), tables.feeds(spark, tables_dir))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from snapline.config import KEY, VALUE_COLUMNS
 from snapline.functions.parse import iso_date
 from snapline.operators import ingest, periods, union
-from snapline.plans.common import history
+from snapline.plans.common import DATES_ONLY, history
 from snapline.plans.landing import refresh
 from snapline.sources import fetchlog, live, outputs, payloads, tables
 
@@ -246,7 +246,7 @@ def unfilled_skips(spark: SparkSession, tables_dir: str) -> DataFrame:
 def feed_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One status line per registered feed: stored span, holes, unfilled skips, last fetch."""
     reg = tables.feeds(spark, tables_dir)
-    h = history(spark, tables_dir)
+    h = history(spark, tables_dir, DATES_ONLY)
     span = h.groupBy("feed_id").agg(
         F.count(F.lit(1)).alias("n_dates"), F.min("as_of_date").alias("first_stored"), F.max("as_of_date").alias("last_stored")
     )

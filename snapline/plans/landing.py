@@ -9,7 +9,7 @@ from snapline.config import KEY, VALUE_COLUMNS
 from snapline.functions.parse import iso_date, iso_date_or_datetime
 from snapline.operators import audit, composition, periods
 from snapline.operators import history as hist
-from snapline.plans.common import history, typed_landing
+from snapline.plans.common import DATES_ONLY, history, typed_landing
 from snapline.sources import outputs, tables
 
 WIDE_CSV_COLUMNS = ["feed_id", "as_of_date", *VALUE_COLUMNS]
@@ -62,7 +62,7 @@ def wide_to_long(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stored_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per feed: how many dates are stored, the first and the last (date column only)."""
-    h = history(spark, tables_dir).select(*KEY)
+    h = history(spark, tables_dir, DATES_ONLY).select(*KEY)
     return h.groupBy("feed_id").agg(
         F.count(F.lit(1)).alias("n_dates"), F.min("as_of_date").alias("first_date"), F.max("as_of_date").alias("last_date")
     )
@@ -70,14 +70,14 @@ def stored_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def high_water_mark(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest stored date per feed; null for a registered feed with nothing stored."""
-    m = periods.marks(history(spark, tables_dir))
+    m = periods.marks(history(spark, tables_dir, DATES_ONLY))
     reg = tables.feeds(spark, tables_dir).select("feed_id")
     return reg.join(m, "feed_id", "full_outer").select("feed_id", "mark")
 
 
 def next_period(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First as-of date strictly after each feed's latest stored date."""
-    return periods.next_period(history(spark, tables_dir), tables.feeds(spark, tables_dir))
+    return periods.next_period(history(spark, tables_dir, DATES_ONLY), tables.feeds(spark, tables_dir))
 
 
 def date_parse_format(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from snapline.config import COMPONENTS, VALUE_COLUMNS
 from snapline.operators import history as hist
 from snapline.operators import quality as q
-from snapline.plans.common import history
+from snapline.plans.common import DATES_ONLY, TOTAL_ONLY, history
 from snapline.sources import outputs, tables
 
 
@@ -59,12 +59,12 @@ def check_numeric_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def negative_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored rows whose reported total is negative."""
-    return history(spark, tables_dir).filter(F.col("total") < 0).select("feed_id", "as_of_date", "total")
+    return history(spark, tables_dir, TOTAL_ONLY).filter(F.col("total") < 0).select("feed_id", "as_of_date", "total")
 
 
 def negative_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per feed and component with negatives: how many and the least value."""
-    h = history(spark, tables_dir)
+    h = history(spark, tables_dir, COMPONENTS)
     aggs = []
     for c in COMPONENTS:
         aggs += [F.count_if(F.col(c) < 0).alias(f"n_{c}"), F.min(F.when(F.col(c) < 0, F.col(c))).alias(f"m_{c}")]
@@ -82,7 +82,7 @@ def negative_components(spark: SparkSession, tables_dir: str) -> DataFrame:
 def profile_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per feed: stored row count and the stored column list."""
     cols = F.array(*[F.lit(c) for c in q.WIDE_COLUMNS])
-    return history(spark, tables_dir).groupBy("feed_id").agg(F.count(F.lit(1)).alias("n_rows")).withColumn("columns", cols)
+    return history(spark, tables_dir, DATES_ONLY).groupBy("feed_id").agg(F.count(F.lit(1)).alias("n_rows")).withColumn("columns", cols)
 
 
 def component_sum(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,24 +10,24 @@ from pyspark.sql import functions as F
 from snapline.config import COMPONENTS, DEFAULT_ANCHOR, ROLLING_ROWS, TRAILING_YEARS, VALUE_COLUMNS
 from snapline.functions.text import category_label, is_total
 from snapline.operators import changes, composition, ranges
-from snapline.plans.common import history, loaded
+from snapline.plans.common import DATES_ONLY, TOTAL_ONLY, history, loaded
 from snapline.sources import outputs, tables
 
 
 def report_weekly_change(spark: SparkSession, tables_dir: str, n: int = ROLLING_ROWS) -> DataFrame:
     """Each feed's weekly change in total and its ``n``-row rolling mean (doubles)."""
-    return changes.weekly_change_report(loaded(spark, tables_dir), n)
+    return changes.weekly_change_report(loaded(spark, tables_dir, TOTAL_ONLY), n)
 
 
 def period_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each feed's change in total from the previous stored row (exact decimals)."""
-    df = changes.period_change(loaded(spark, tables_dir))
+    df = changes.period_change(loaded(spark, tables_dir, TOTAL_ONLY))
     return df.select("feed_id", "as_of_date", "total", "change")
 
 
 def rolling_change(spark: SparkSession, tables_dir: str, n: int = ROLLING_ROWS) -> DataFrame:
     """Each feed's mean weekly change over the last ``n`` rows, skipping missing changes."""
-    df = changes.rolling_change(changes.period_change(loaded(spark, tables_dir)), n)
+    df = changes.rolling_change(changes.period_change(loaded(spark, tables_dir, TOTAL_ONLY)), n)
     return df.select("feed_id", "as_of_date", "change", "rolling_change")
 
 
@@ -38,30 +38,30 @@ def trailing_years(spark: SparkSession, tables_dir: str, years: int = TRAILING_Y
 
 def range_presets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weekly change narrowed to the 6m, 1y, 2y and all zoom presets."""
-    df = changes.period_change(loaded(spark, tables_dir))
+    df = changes.period_change(loaded(spark, tables_dir, TOTAL_ONLY))
     return ranges.range_presets(df).select("preset", "feed_id", "as_of_date", "total", "change")
 
 
 def since_anchor(spark: SparkSession, tables_dir: str, default: _dt.date = DEFAULT_ANCHOR) -> DataFrame:
     """Each feed's rows on or after its anchor, or all rows when none is that late."""
-    df = changes.since_anchor(loaded(spark, tables_dir), tables.feeds(spark, tables_dir), default)
+    df = changes.since_anchor(loaded(spark, tables_dir, TOTAL_ONLY), tables.feeds(spark, tables_dir), default)
     return df.select("feed_id", "as_of_date", "total")
 
 
 def resolve_anchor(spark: SparkSession, tables_dir: str, default: _dt.date = DEFAULT_ANCHOR) -> DataFrame:
     """Each feed's anchor, effective anchor and heading date."""
-    return changes.resolve_anchor(history(spark, tables_dir), tables.feeds(spark, tables_dir), default)
+    return changes.resolve_anchor(history(spark, tables_dir, DATES_ONLY), tables.feeds(spark, tables_dir), default)
 
 
 def change_since_anchor(spark: SparkSession, tables_dir: str, default: _dt.date = DEFAULT_ANCHOR) -> DataFrame:
     """Each feed's total rebased at its effective anchor."""
-    df = changes.change_since_anchor(loaded(spark, tables_dir), tables.feeds(spark, tables_dir), default)
+    df = changes.change_since_anchor(loaded(spark, tables_dir, TOTAL_ONLY), tables.feeds(spark, tables_dir), default)
     return df.select("feed_id", "as_of_date", "total", "cumulative_change")
 
 
 def report_cumulative(spark: SparkSession, tables_dir: str, default: _dt.date = DEFAULT_ANCHOR) -> DataFrame:
     """Change in total since the effective anchor, from that date on (doubles)."""
-    df = changes.change_since_anchor(loaded(spark, tables_dir), tables.feeds(spark, tables_dir), default)
+    df = changes.change_since_anchor(loaded(spark, tables_dir, TOTAL_ONLY), tables.feeds(spark, tables_dir), default)
     return df.select(
         "feed_id", "as_of_date", "anchor_date", F.col("cumulative_change").cast("double").alias("cumulative_change")
     )
@@ -90,12 +90,12 @@ def report_composition_shares(spark: SparkSession, tables_dir: str, years: int =
 def report_total(spark: SparkSession, tables_dir: str, years: int = TRAILING_YEARS,
                  default: _dt.date = DEFAULT_ANCHOR) -> DataFrame:
     """Trailing-years total with the anchor marker and whether it is in range."""
-    return ranges.total_report(loaded(spark, tables_dir), tables.feeds(spark, tables_dir), years, default)
+    return ranges.total_report(loaded(spark, tables_dir, TOTAL_ONLY), tables.feeds(spark, tables_dir), years, default)
 
 
 def marker_in_range(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each dated marker falls inside each feed's stored span."""
-    return ranges.marker_in_range(tables.markers(spark, tables_dir), history(spark, tables_dir))
+    return ranges.marker_in_range(tables.markers(spark, tables_dir), history(spark, tables_dir, DATES_ONLY))
 
 
 def category_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
