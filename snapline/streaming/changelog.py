@@ -1,26 +1,32 @@
-"""Epoch-partitioned changelog tables used as streaming sinks."""
+"""Epoch-partitioned changelog tables used as streaming sinks.
+
+Each micro-batch writes to ``<sink>/epoch=N/attempt=<id>``, a folder no other
+write uses, and nothing is ever deleted.  A replayed micro-batch computes the
+same rows again (its output depends only on its input and earlier epochs),
+so every complete attempt of an epoch holds the same rows and readers take
+one of them.  An attempt that failed before its job committed leaves no
+visible part files.
+"""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def epoch_path(path: str, epoch_id: int) -> str:
-    return f"{path.rstrip('/')}/epoch={int(epoch_id)}"
-
-
 def write_epoch(df: DataFrame, path: str, epoch_id: int) -> str:
-    """Write one micro-batch's rows to its own folder, replacing a previous
-    attempt of the same micro-batch (the only folder this write touches)."""
-    out = epoch_path(path, epoch_id)
-    df.write.mode("overwrite").parquet(out)
+    """Write one micro-batch's rows to a fresh attempt folder of its epoch."""
+    out = f"{path.rstrip('/')}/epoch={int(epoch_id)}/attempt={uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(out)
     return out
 
 
 def read_epochs(spark: SparkSession, path: str, before: int | None = None, upto: int | None = None) -> DataFrame | None:
-    """The changelog rows (with ``epoch``), optionally only earlier epochs; None if empty."""
+    """The changelog rows with their ``epoch`` (one attempt per epoch), optionally
+    only epochs before ``before`` or up to ``upto``; None while the sink is empty."""
     try:
         df = spark.read.parquet(path)
     except AnalysisException:
@@ -31,7 +37,9 @@ def read_epochs(spark: SparkSession, path: str, before: int | None = None, upto:
         df = df.filter(F.col("epoch") < before)
     if upto is not None:
         df = df.filter(F.col("epoch") <= upto)
-    return df
+    # One row per epoch: the number of micro-batches bounds this table.
+    chosen = df.groupBy("epoch").agg(F.min("attempt").alias("attempt"))
+    return df.join(F.broadcast(chosen), ["epoch", "attempt"], "left_semi").drop("attempt")
 
 
 def latest_per_key(df: DataFrame, keys: list[str]) -> DataFrame:

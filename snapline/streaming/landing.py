@@ -57,9 +57,9 @@ class LandingIngest:
         spark = batch.sparkSession
         s = self.sinks
         typed = hist.coerce_landing(batch)
+        quarantined = None
         if s.quarantine:
-            undated = hist.undated_rows(batch)
-            write_epoch(undated, s.quarantine, epoch_id)
+            quarantined = write_epoch(hist.undated_rows(batch), s.quarantine, epoch_id)
         incoming = hist.keep_first(typed.filter(F.col("as_of_date").isNotNull()), KEY).select(*HISTORY_COLUMNS)
         prior = read_epochs(spark, s.history, before=epoch_id)
         if prior is not None:
@@ -76,8 +76,8 @@ class LandingIngest:
             write_epoch(long, s.long, epoch_id)
         if s.findings:
             feeds = new_rows.select("feed_id")
-            if s.quarantine:
-                feeds = feeds.unionByName(spark.read.parquet(f"{s.quarantine}/epoch={int(epoch_id)}").select("feed_id"))
+            if quarantined:
+                feeds = feeds.unionByName(spark.read.parquet(quarantined).select("feed_id"))
             feeds = feeds.distinct()
             h = history_view(spark, s.history, upto=epoch_id).join(feeds, "feed_id", "left_semi")
             undated = None
