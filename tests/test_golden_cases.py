@@ -1,4 +1,7 @@
-"""Operators on small hand-built inputs with hand-derived results."""
+"""Operators on small hand-built inputs with hand-derived results.
+
+Every feed, date and amount below is made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Streams over small landing and fetch-log folders built by the test."""
+"""Streams over small landing and fetch-log folders built by the test.
+
+The landing lines and logged responses are made up for the tests.
+"""
 
 from __future__ import annotations
 
