@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from snapline.config import COMPONENTS, DEFAULT_ANCHOR, ROLLING_ROWS, TRAILING_YEARS, VALUE_COLUMNS
+from snapline.functions.numeric import safe_share as share_of_total
 from snapline.functions.text import category_label, is_total
 from snapline.operators import changes, composition, ranges
 from snapline.plans.common import DATES_ONLY, TOTAL_ONLY, history, loaded
@@ -110,45 +111,57 @@ def category_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 def bundle(wide_loaded: DataFrame, feeds: DataFrame, generated_at: _dt.datetime,
            n: int = ROLLING_ROWS, years: int = TRAILING_YEARS, default: _dt.date = DEFAULT_ANCHOR) -> DataFrame:
     """All five report series from one loaded wide table, as (report, feed_id,
-    as_of_date, series, value, generated_at) rows.  ``wide_loaded`` should be
-    stored or cached by the caller, since five plans read it."""
-    weekly = changes.weekly_change_report(wide_loaded, n)
-    weekly = weekly.select(
-        F.lit("weekly_change").alias("report"), "feed_id", "as_of_date",
-        F.inline(F.array(
-            F.struct(F.lit("change").alias("series"), F.col("change").alias("value")),
-            F.struct(F.lit("rolling_change").alias("series"), F.col("rolling_change").alias("value")),
-        )),
-    )
-    cum = changes.change_since_anchor(wide_loaded, feeds, default).select(
-        F.lit("cumulative").alias("report"), "feed_id", "as_of_date",
-        F.lit("cumulative_change").alias("series"), F.col("cumulative_change").cast("double").alias("value"),
-    )
-    lev = composition.composition_levels_report(wide_loaded, years).select(
-        F.lit("levels").alias("report"), "feed_id", "as_of_date",
-        F.col("category").alias("series"), F.col("amount").alias("value"),
-    )
-    sh = composition.composition_shares_report(wide_loaded, years).select(
-        F.lit("shares").alias("report"), "feed_id", "as_of_date",
-        F.col("category").alias("series"), F.col("share").alias("value"),
-    )
-    tot = ranges.total_report(wide_loaded, feeds, years, default).select(
-        F.lit("total").alias("report"), "feed_id", "as_of_date",
-        F.lit("total").alias("series"), F.col("total").alias("value"),
+    as_of_date, series, value, generated_at) rows.
+
+    Every series needs only windows partitioned by feed, so they are computed
+    in one pass: the loaded table is shuffled once, and each row emits its
+    series rows with a single ``inline`` (weekly change and its rolling mean;
+    the change since the effective anchor on or after it; stacked levels,
+    shares and the total within the trailing years).
+    """
+    feed = Window.partitionBy("feed_id")
+    ordered = feed.orderBy("as_of_date")
+    d, total = F.col("as_of_date"), F.col("total")
+    df = changes.with_anchor(wide_loaded, feeds, default)
+    df = df.withColumn("_change", total - F.lag("total").over(ordered))
+    roll = ordered.rowsBetween(-(n - 1), 0)
+    df = df.withColumn(
+        "_rolling", F.try_divide(F.sum("_change").over(roll).cast("double"), F.count("_change").over(roll).cast("double"))
     )
-    out = weekly.unionByName(cum).unionByName(lev).unionByName(sh).unionByName(tot)
+    df = df.withColumn("_eff", F.coalesce(F.min(F.when(d >= F.col("anchor"), d)).over(feed), F.min(d).over(feed)))
+    df = df.withColumn("_cut", F.add_months(F.max(d).over(feed), -12 * years))
+    df = df.withColumn("_base", F.first(F.when(d == F.col("_eff"), total), ignorenulls=True).over(feed))
+    df = df.withColumn("_lo", F.min(F.when(d >= F.col("_cut"), d)).over(feed)).withColumn("_hi", F.max(d).over(feed))
+
+    def row(report, series, value, keep):
+        return F.struct(
+            F.lit(report).alias("report"), F.lit(series).cast("string").alias("series"),
+            value.cast("double").alias("value"), keep.alias("_keep"),
+        )
+
+    since = d >= F.col("_eff")
+    trailing = d >= F.col("_cut")
+    rows = [
+        row("weekly_change", "change", F.col("_change"), F.lit(True)),
+        row("weekly_change", "rolling_change", F.col("_rolling"), F.lit(True)),
+        row("cumulative", "cumulative_change", total - F.col("_base"), since),
+    ]
+    rows += [row("levels", c, F.col(c), trailing) for c in COMPONENTS]
+    rows += [row("shares", c, share_of_total(c, "total"), trailing) for c in COMPONENTS]
+    rows.append(row("total", "total", total, trailing))
+    out = df.select("feed_id", "as_of_date", F.inline(F.array(*rows))).filter(F.col("_keep")).drop("_keep")
+    out = out.select("report", "feed_id", "as_of_date", "series", "value")
     return out.withColumn("generated_at", F.lit(generated_at).cast("timestamp"))
 
 
 def report_bundle(spark: SparkSession, tables_dir: str, generated_at: _dt.datetime | None = None) -> DataFrame:
-    """All five report series for every feed from one stored load, written as one table.
+    """All five report series for every feed from one load, written as one table.
 
-    The loaded wide table is written once and the five series read the stored
-    copy, so the landing rows are scanned and deduplicated a single time.
+    The landing rows are scanned and deduplicated once, and the five series
+    come out of a single window pass over the loaded table.
     """
     if generated_at is None:
         generated_at = _dt.datetime.now(_dt.timezone.utc).replace(microsecond=0)
-    stored = outputs.stage(loaded(spark, tables_dir), spark, "loaded_wide")
-    out = bundle(stored, tables.feeds(spark, tables_dir), generated_at)
+    out = bundle(loaded(spark, tables_dir), tables.feeds(spark, tables_dir), generated_at)
     path = outputs.write_parquet(out, outputs.new_path(spark, "report_bundle"))
     return spark.read.parquet(path)

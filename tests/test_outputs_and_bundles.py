@@ -62,18 +62,21 @@ def test_report_bundle_matches_parts(spark, medium):
     when = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
     b = reports.report_bundle(spark, medium, when)
     assert b.filter(F.col("generated_at") != F.lit(when)).count() == 0
-    weekly = reports.report_weekly_change(spark, medium)
-    exp = [(r.feed_id, r.as_of_date, "change", r.change) for r in weekly.collect()]
-    exp += [(r.feed_id, r.as_of_date, "rolling_change", r.rolling_change) for r in weekly.collect()]
-    got = b.filter(F.col("report") == "weekly_change").select("feed_id", "as_of_date", "series", "value")
-    assert_same_rows(rows_of(got), exp)
-    shares = reports.report_composition_shares(spark, medium)
-    got = b.filter(F.col("report") == "shares").select("feed_id", "as_of_date", "series", "value")
-    assert_same_rows(rows_of(got), rows_of(shares.select("feed_id", "as_of_date", "category", "share")))
-    counts = {r.report: r["count"] for r in b.groupBy("report").count().collect()}
-    assert counts["cumulative"] == reports.report_cumulative(spark, medium).count()
-    assert counts["total"] == reports.report_total(spark, medium).count()
-    assert counts["levels"] == reports.report_composition_levels(spark, medium).count()
+    weekly = reports.report_weekly_change(spark, medium).collect()
+    parts = {
+        "weekly_change": [(r.feed_id, r.as_of_date, "change", r.change) for r in weekly]
+        + [(r.feed_id, r.as_of_date, "rolling_change", r.rolling_change) for r in weekly],
+        "cumulative": rows_of(reports.report_cumulative(spark, medium).select(
+            "feed_id", "as_of_date", F.lit("cumulative_change"), "cumulative_change")),
+        "levels": rows_of(reports.report_composition_levels(spark, medium).select(
+            "feed_id", "as_of_date", "category", "amount")),
+        "shares": rows_of(reports.report_composition_shares(spark, medium).select(
+            "feed_id", "as_of_date", "category", "share")),
+        "total": rows_of(reports.report_total(spark, medium).select("feed_id", "as_of_date", F.lit("total"), "total")),
+    }
+    for report, expected in parts.items():
+        got = b.filter(F.col("report") == report).select("feed_id", "as_of_date", "series", "value")
+        assert_same_rows(rows_of(got), expected)
 
 
 def test_first_failure_follows_rule_order(spark, medium):
