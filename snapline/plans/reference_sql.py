@@ -403,3 +403,10 @@ SELECT CAST(feed_id AS VARCHAR) AS feed_id, strftime(as_of_date, '%Y-%m-%d') AS
        CAST(amount AS VARCHAR) AS amount FROM (""" + " UNION ALL ".join(
     f"SELECT feed_id, as_of_date, '{c}' AS category, {c} AS amount FROM history" for c in _VALUES
 ) + ")"
+
+DEDUPE_KEEP_FIRST_SQL = f"""WITH d AS (
+  SELECT batch_id, line_no, file_name, landed_at, feed_id, {_date('as_of_date')} AS as_of_date, {_V}
+  FROM landing_rows)
+SELECT batch_id, line_no, file_name, landed_at, feed_id, as_of_date, {_V} FROM (
+  SELECT *, row_number() OVER (PARTITION BY feed_id, as_of_date ORDER BY batch_id, line_no) AS rn
+  FROM d WHERE as_of_date IS NOT NULL) WHERE rn = 1"""

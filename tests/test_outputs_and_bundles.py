@@ -134,3 +134,31 @@ def test_csv_round_trip_and_append(spark, medium):
     union.require_columns(h, ["as_of_date", "total"])
     with pytest.raises(union.SchemaMismatch):
         union.require_columns(h.drop("total"), ["as_of_date", "total"])
+
+
+def test_dedupe_keep_first_matches_sql(spark, data_root):
+    for folder in ("sf0.01", "odd"):
+        d = f"{data_root}/{folder}"
+        assert_matches_sql(landing.dedupe_keep_first(spark, d), d, ref.DEDUPE_KEEP_FIRST_SQL)
+
+
+def test_strict_validation_raises_first_failure(spark, medium):
+    from snapline.operators.quality import ValidationError
+
+    findings = quality.validate_wide(spark, medium)
+    if findings.filter(F.col("severity") == "fail").count():
+        with pytest.raises(ValidationError):
+            quality.validate_wide(spark, medium, strict=True)
+
+
+def test_update_reports_refused_feeds_and_skips(spark, medium):
+    store = fetching.run_backfill(spark, medium)["history"]
+    stored_feeds = {r.feed_id for r in spark.read.parquet(store).select("feed_id").distinct().collect()}
+    out = fetching.run_update(spark, medium, store)
+    refused = {r.feed_id for r in spark.read.parquet(out["refused"]).collect()}
+    assert not refused & stored_feeds
+    skipped = spark.read.parquet(out["skipped"])
+    assert skipped.filter(F.col("last_reason").isNull()).count() == 0
+    assert spark.read.parquet(out["long_parquet"]).count() == 8 * spark.read.parquet(out["history"]).count()
+    again = fetching.append_new(spark, spark.read.parquet(out["history"]), out["history"])
+    assert spark.read.parquet(again).count() == spark.read.parquet(out["history"]).count()
