@@ -230,3 +230,22 @@ def test_date_order_fold_levels_agree(spark, medium):
     typed = history.distinct_rows(rows.select("batch_id", "line_no", "feed_id", iso_date("as_of_date").alias("as_of_date")))
     tiny_blocks = audit.date_order(typed, block=2)
     assert_same_rows(rows_of(tiny_blocks), rows_of(landing_jobs.check_date_order(spark, medium)))
+
+
+def test_schema_helpers(spark):
+    from snapline.operators import reshape
+
+    # Made-up payload frame with a messy header.
+    raw = spark.createDataFrame([("2024-12-31", "1", "10", D("2025-01-01"))],
+                                "`As Of Date` string, ` MBS ` string, `Total` string, requested_date date")
+    snake = reshape.normalize_headers(raw)
+    assert snake.columns == ["as_of_date", "mbs", "total", "requested_date"]
+    assert reshape.normalize_headers(raw, "strip").columns == ["As Of Date", "MBS", "Total", "requested_date"]
+    assert reshape.stamp_date(snake).collect()[0].as_of_date == D("2025-01-01")
+    assert reshape.stamp_date_if_absent(snake).collect()[0].as_of_date == "2024-12-31"
+    assert reshape.stamp_date_if_absent(snake.drop("as_of_date")).collect()[0].as_of_date == D("2025-01-01")
+    values, comps = reshape.value_roles(snake.drop("requested_date"))
+    assert values == ["mbs", "total"] and comps == ["mbs"]
+    dup = spark.createDataFrame([(1, 2)], "`Total` int, ` total` int")
+    with pytest.raises(ValueError):
+        reshape.normalize_headers(dup)
