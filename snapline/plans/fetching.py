@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -151,16 +152,25 @@ def run_backfill(spark: SparkSession, tables_dir: str, store_path: str | None =
     return {"history": store, "skipped": skipped, "rejected": rejected}
 
 
+def _read_store(spark: SparkSession, store_path: str) -> DataFrame | None:
+    """The stored wide history, or None when nothing has been written there yet."""
+    try:
+        return spark.read.parquet(store_path)
+    except AnalysisException:
+        return None
+
+
+class MissingStore(RuntimeError):
+    """Raised when an update is asked to run on a store that does not exist."""
+
+
 def append_new(spark: SparkSession, rows: DataFrame, store_path: str) -> str:
     """Append the rows whose (feed_id, as_of_date) the store at ``store_path`` lacks.
 
     Creates the store when it does not exist yet.  Repeating the call with
     the same rows appends nothing.
     """
-    try:
-        store = spark.read.parquet(store_path)
-    except Exception:
-        store = None
+    store = _read_store(spark, store_path)
     new = rows if store is None else ingest.only_new(rows, store)
     new.select(*ingest.WIDE_FETCH_COLUMNS).write.mode("append").parquet(store_path)
     return store_path
@@ -195,7 +205,9 @@ def run_update(spark: SparkSession, tables_dir: str, store_path: str) -> dict[st
     staged = staged_attempts(spark, tables_dir)
     runs = tables.fetch_runs(spark, tables_dir)
     updates = staged.join(runs.filter(F.col("kind") == "update").select("run_id"), "run_id", "left_semi")
-    store = spark.read.parquet(store_path)
+    store = _read_store(spark, store_path)
+    if store is None:
+        raise MissingStore(f"no stored history at {store_path}: run a backfill first")
     stored_feeds = store.select("feed_id").distinct()
     refused = updates.select("feed_id").distinct().join(stored_feeds, "feed_id", "left_anti")
     refused_path = outputs.write_parquet(refused, outputs.new_path(spark, "update_refused_feeds"))
@@ -233,7 +245,8 @@ def union_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def unfilled_skips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Update periods that failed and that no run of any kind ever fetched."""
-    per = fetchlog.period_failures(attempt_status(spark, tables_dir)).join(tables.fetch_runs(spark, tables_dir).select("run_id", "kind"), "run_id", "left")
+    kinds = tables.fetch_runs(spark, tables_dir).select("run_id", "kind")
+    per = fetchlog.period_failures(attempt_status(spark, tables_dir)).join(kinds, "run_id", "left")
     failed_update = (F.col("any_ok") == 0) & (F.col("kind") == "update")
     g = per.groupBy("feed_id", "requested_date").agg(
         F.count_if(failed_update).alias("n_skips"),

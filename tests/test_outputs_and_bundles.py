@@ -162,3 +162,9 @@ def test_update_reports_refused_feeds_and_skips(spark, medium):
     assert spark.read.parquet(out["long_parquet"]).count() == 8 * spark.read.parquet(out["history"]).count()
     again = fetching.append_new(spark, spark.read.parquet(out["history"]), out["history"])
     assert spark.read.parquet(again).count() == spark.read.parquet(out["history"]).count()
+
+
+def test_update_refuses_missing_store(spark, medium):
+    missing = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/no_store_here"
+    with pytest.raises(fetching.MissingStore):
+        fetching.run_update(spark, medium, missing)
