@@ -95,15 +95,28 @@ def test_first_failure_follows_rule_order(spark, medium):
 
 
 def test_feed_status_parts(spark, medium):
+    from snapline.plans import calendar
+
     st = {r.feed_id: r for r in fetching.feed_status(spark, medium).collect()}
     sd = {r.feed_id: r for r in landing.stored_dates(spark, medium).collect()}
-    feeds = spark.read.parquet(f"{medium}/feeds.parquet").count()
-    assert len(st) == feeds
-    for f, r in st.items():
+    gaps, unfilled = {}, {}
+    for r in calendar.gap_report(spark, medium).collect():
+        gaps[r.feed_id] = gaps.get(r.feed_id, 0) + r.n_missing
+    for r in fetching.unfilled_skips(spark, medium).collect():
+        unfilled[r.feed_id] = unfilled.get(r.feed_id, 0) + 1
+    _, last = duck(medium, "SELECT feed_id, max(started_at) FROM fetch_attempts GROUP BY feed_id")
+    last = {f: t.replace(tzinfo=None) for f, t in last}
+    _, reg = duck(medium, "SELECT feed_id, feed_code FROM feeds")
+    assert set(st) == {f for f, _ in reg}
+    for f, code in reg:
+        r = st[f]
+        assert r.feed_code == code
         if f in sd:
             assert (r.n_dates, r.first_stored, r.last_stored) == (sd[f].n_dates, sd[f].first_date, sd[f].last_date)
         else:
             assert r.n_dates == 0 and r.first_stored is None
+        assert r.n_missing == gaps.get(f, 0) and r.n_unfilled == unfilled.get(f, 0)
+        assert r.last_attempt_at == last.get(f)
 
 
 def test_dedupe_keep_first_text_cells(spark, medium):
