@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from snapline.config import VALUE_COLUMNS
 from snapline.operators import history as hist
+from snapline.operators import ingest
 from snapline.sources import fetchlog
 from snapline.sources.tables import SCHEMAS
 from snapline.streaming import fetch as fstream
@@ -20,6 +21,7 @@ from snapline.streaming import landing as lstream
 from tests.helpers import assert_same_rows, rows_of
 
 LANDED = dt.datetime(2025, 3, 1, tzinfo=dt.timezone.utc)
+D = dt.date.fromisoformat
 
 
 def landing_rows(rows):
@@ -119,3 +121,25 @@ def test_outcome_stream_counts_a_repeated_line_once(spark):
     assert_same_rows(rows_of(fstream.outcomes_view(spark, f"{base}/changes")), rows_of(batch))
     assert got["2025-01-01"].attempts == 2 and got["2025-01-01"].wait_seconds == 1.5
     assert got["2025-01-08"].status == "failed" and got["2025-01-08"].last_reason == "no_rows"
+
+
+def test_backfill_stream_rejected_first_attempt_arriving_late(spark):
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    src = os.path.join(base, "log")
+    runs = spark.createDataFrame(
+        [(10, 7, "backfill", D("2025-02-01"), None, None, dt.datetime(2025, 2, 1)),
+         (11, 7, "backfill", D("2025-03-01"), None, None, dt.datetime(2025, 3, 1))],
+        SCHEMAS["fetch_runs"],
+    )
+    # Run 10: attempt 2 (accepted) is logged first, attempt 1 (rejected header) later.
+    later_ok = [(2, 10, 7, "2025-01-01", 2, 200, None, "total\n5\n"), (3, 11, 7, "2025-01-01", 1, 200, None, "total\n9\n")]
+    rejected_first = [(1, 10, 7, "2025-01-01", 1, 200, None, "total,extra\n1,2\n")]
+    paths = {k: f"{base}/{k}" for k in ("candidates", "history", "rejected")}
+    for name, rows in (("a", later_ok), ("b", rejected_first)):
+        spark.createDataFrame(attempts(rows), SCHEMAS["fetch_attempts"]).coalesce(1).write.parquet(f"{src}/{name}")
+        fstream.run_backfill_stream(spark, f"{src}/*", runs, paths, f"{base}/cp", 1)
+    got = [(r.as_of_date, r.total, r.run_id) for r in fstream.backfill_view(spark, paths["history"]).collect()]
+    assert got == [(D("2025-01-01"), 9, 11)]
+    all_attempts = spark.createDataFrame(attempts(later_ok + rejected_first), SCHEMAS["fetch_attempts"])
+    batch = ingest.history_from_fetches(fetchlog.classify(all_attempts), "backfill")
+    assert [(r.as_of_date, r.total, r.run_id) for r in batch.collect()] == got
