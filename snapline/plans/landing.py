@@ -140,22 +140,24 @@ def export_wide_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
     # Range partitioning gives each task a narrow span of years, so the write
     # makes about one file per task and year folder instead of tasks x years.
     ordered = h.repartitionByRange("year", "feed_id")
-    path = outputs.write_parquet(ordered, outputs.new_path(spark, "wide_parquet"), partition_by=("year",))
+    path = outputs.publish(ordered, spark, "wide_parquet_by_year", partition_by=("year",))
     back = spark.read.parquet(path)
     return back.select(*WIDE_CSV_COLUMNS, F.col("year").cast("int").alias("year"))
 
 
 def refresh(spark: SparkSession, wide: DataFrame) -> dict[str, str]:
-    """From a stored wide history, write wide Parquet, long CSV and long Parquet.
+    """From a stored wide history, publish wide Parquet, long CSV and long Parquet.
 
-    Each output goes to a new folder, so no path the job reads is replaced
-    and a rerun produces the same contents.  Returns the written paths.
+    Each output is written to a new folder and then marked current (see
+    :func:`outputs.publish`), so no path the job reads is replaced, a failed
+    run leaves the previous versions current, and a rerun produces the same
+    contents.  Returns the written paths.
     """
-    wide_path = outputs.write_parquet(wide.select(*WIDE_CSV_COLUMNS), outputs.new_path(spark, "wide_parquet"))
+    wide_path = outputs.publish(wide.select(*WIDE_CSV_COLUMNS), spark, "wide_parquet")
     stored = spark.read.parquet(wide_path)
     long = composition.wide_to_long(stored)
-    long_csv = outputs.write_csv(long, outputs.new_path(spark, "long_csv"))
-    long_parquet = outputs.write_parquet(long, outputs.new_path(spark, "long_parquet"))
+    long_csv = outputs.publish(long, spark, "long_csv", fmt="csv")
+    long_parquet = outputs.publish(long, spark, "long_parquet")
     return {"wide_parquet": wide_path, "long_csv": long_csv, "long_parquet": long_parquet}
 
 

@@ -13,6 +13,7 @@ import datetime as _dt
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -135,3 +136,39 @@ def read_long_csv(spark: SparkSession, path: str) -> DataFrame:
         "category",
         amount("amount").alias("amount"),
     )
+
+
+def publish(df: DataFrame, spark: SparkSession, name: str, fmt: str = "parquet",
+            partition_by: tuple[str, ...] = ()) -> str:
+    """Write a new version of table ``name`` and only then mark it current.
+
+    The version goes to a fresh folder; after its write has committed, one
+    row (version path, time) is appended to ``<root>/snapline/<name>/_versions``.
+    Readers of :func:`current` keep seeing the previous version until that
+    row exists, so a failed write never replaces a good table.
+    """
+    path = new_path(spark, name)
+    if fmt == "parquet":
+        write_parquet(df, path, partition_by)
+    elif fmt == "csv":
+        write_csv(df, path)
+    else:
+        raise ValueError(f"unknown format {fmt!r}")
+    stamp = _dt.datetime.now(_dt.timezone.utc)
+    log = spark.createDataFrame([(path, fmt, stamp)], "path string, format string, published_at timestamp")
+    log.write.mode("append").parquet(_versions_path(spark, name))
+    return path
+
+
+def _versions_path(spark: SparkSession, name: str) -> str:
+    return f"{output_root(spark)}/snapline/{name}/_versions"
+
+
+def current_path(spark: SparkSession, name: str) -> str | None:
+    """Folder of the latest published version of ``name``; None if never published."""
+    try:
+        log = spark.read.parquet(_versions_path(spark, name))
+    except AnalysisException:
+        return None
+    latest = log.orderBy(F.desc("published_at"), F.desc("path")).select("path").head(1)
+    return latest[0].path if latest else None

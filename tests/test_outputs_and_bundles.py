@@ -181,3 +181,16 @@ def test_update_refuses_missing_store(spark, medium):
     missing = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/no_store_here"
     with pytest.raises(fetching.MissingStore):
         fetching.run_update(spark, medium, missing)
+
+
+def test_publish_marks_current_only_after_write(spark, medium):
+    from snapline.sources import outputs
+
+    name = "publish_check_" + tempfile.mkdtemp(prefix="p", dir="/tmp").rsplit("/", 1)[1]
+    assert outputs.current_path(spark, name) is None
+    df = spark.range(3)
+    first = outputs.publish(df, spark, name)
+    assert outputs.current_path(spark, name) == first
+    second = outputs.publish(df.filter("id > 0"), spark, name)
+    assert outputs.current_path(spark, name) == second
+    assert spark.read.parquet(first).count() == 3
