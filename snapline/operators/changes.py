@@ -112,3 +112,23 @@ def change_since_anchor(wide: DataFrame, feeds: DataFrame | None, default: _dt.d
     return kept.withColumn("anchor_date", F.min("as_of_date").over(feed)).withColumn(
         "cumulative_change", F.col("total") - F.min_by("total", "as_of_date").over(feed)
     )
+
+
+def component_change(wide: DataFrame, values=None, keys=("feed_id",)) -> DataFrame:
+    """Long rows (category, amount, change): each value column's change from the
+    previous stored row of the same feed, null on the first row.
+
+    The component changes of a row add up to the change of the component sum,
+    so comparing them with the total's change shows which holdings moved it.
+    All lags share one window, so the wide table is shuffled once.
+    """
+    from snapline.config import VALUE_COLUMNS
+
+    values = [c for c in (values or VALUE_COLUMNS) if c in wide.columns]
+    w = _by_feed(keys)
+    lagged = wide.select(*keys, "as_of_date", *values, *[(F.col(c) - F.lag(c).over(w)).alias(f"_d_{c}") for c in values])
+    entries = [
+        F.struct(F.lit(c).alias("category"), F.col(c).alias("amount"), F.col(f"_d_{c}").alias("change"))
+        for c in values
+    ]
+    return lagged.select(*keys, "as_of_date", F.inline(F.array(*entries)))

@@ -410,3 +410,10 @@ DEDUPE_KEEP_FIRST_SQL = f"""WITH d AS (
 SELECT batch_id, line_no, file_name, landed_at, feed_id, as_of_date, {_V} FROM (
   SELECT *, row_number() OVER (PARTITION BY feed_id, as_of_date ORDER BY batch_id, line_no) AS rn
   FROM d WHERE as_of_date IS NOT NULL) WHERE rn = 1"""
+
+COMPONENT_CHANGE_SQL = f"""WITH {HISTORY_CTE}
+SELECT feed_id, as_of_date, category, amount,
+       amount - lag(amount) OVER (PARTITION BY feed_id, category ORDER BY as_of_date) AS change
+FROM (""" + " UNION ALL ".join(
+    f"SELECT feed_id, as_of_date, '{c}' AS category, {c} AS amount FROM loaded" for c in _VALUES
+) + ")"

@@ -32,6 +32,11 @@ def rolling_change(spark: SparkSession, tables_dir: str, n: int = ROLLING_ROWS)
     return df.select("feed_id", "as_of_date", "change", "rolling_change")
 
 
+def component_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each feed's week-over-week change of every component and of the total, in long form."""
+    return changes.component_change(loaded(spark, tables_dir))
+
+
 def trailing_years(spark: SparkSession, tables_dir: str, years: int = TRAILING_YEARS) -> DataFrame:
     """Each feed's rows from its last ``years`` calendar years."""
     return ranges.trailing_years(loaded(spark, tables_dir), years)

@@ -20,6 +20,7 @@ CASES = [
     (reports.stacked_bands, ref.STACKED_BANDS_SQL),
     (reports.safe_share, ref.SAFE_SHARE_SQL),
     (reports.report_total, ref.REPORT_TOTAL_SQL),
+    (reports.component_change, ref.COMPONENT_CHANGE_SQL),
 ]
 
 
