@@ -19,12 +19,13 @@ from pyspark.sql import functions as F
 
 
 def output_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir`` (or set with
+    ``SparkContext.setCheckpointDir``).
 
     A single-machine ``local[...]`` session without one gets a fresh folder
     of its own (set once per session); on a cluster the setting is required.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError(
