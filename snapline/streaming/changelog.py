@@ -24,26 +24,67 @@ def write_epoch(df: DataFrame, path: str, epoch_id: int) -> str:
     return out
 
 
-def read_epochs(spark: SparkSession, path: str, before: int | None = None, upto: int | None = None) -> DataFrame | None:
-    """The changelog rows with their ``epoch`` (one attempt per epoch), optionally
-    only epochs before ``before`` or up to ``upto``; None while the sink is empty."""
+def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
-        df = spark.read.parquet(path)
+        return spark.read.parquet(path)
     except AnalysisException:
         return None
-    if "epoch" not in df.columns:
+
+
+def latest_compaction(spark: SparkSession, path: str) -> tuple[int, str] | None:
+    """(through_epoch, base_path) of the latest compaction of a sink, if any."""
+    log = _read_or_none(spark, f"{path.rstrip('/')}/_compactions")
+    if log is None:
         return None
+    row = log.orderBy(F.desc("through_epoch"), F.desc("base")).head(1)
+    return (row[0].through_epoch, row[0].base) if row else None
+
+
+def read_epochs(spark: SparkSession, path: str, before: int | None = None, upto: int | None = None) -> DataFrame | None:
+    """The changelog rows with their ``epoch`` (one attempt per epoch), optionally
+    only epochs before ``before`` or up to ``upto``; None while the sink is empty.
+
+    After a compaction through epoch E, the compacted base replaces epochs up
+    to E (when the requested range covers E) and later epochs are read as usual.
+    """
+    df = _read_or_none(spark, path)
+    if df is None or "epoch" not in df.columns:
+        return None
+    base = None
+    comp = latest_compaction(spark, path)
+    limit = before - 1 if before is not None else upto
+    if comp is not None and (limit is None or limit >= comp[0]):
+        base = spark.read.parquet(comp[1])
+        df = df.filter(F.col("epoch") > comp[0])
     if before is not None:
         df = df.filter(F.col("epoch") < before)
     if upto is not None:
         df = df.filter(F.col("epoch") <= upto)
     # One row per epoch: the number of micro-batches bounds this table.
     chosen = df.groupBy("epoch").agg(F.min("attempt").alias("attempt"))
-    return df.join(F.broadcast(chosen), ["epoch", "attempt"], "left_semi").drop("attempt")
+    out = df.join(F.broadcast(chosen), ["epoch", "attempt"], "left_semi").drop("attempt")
+    return out if base is None else base.unionByName(out.select(*base.columns))
+
+
+def compact(spark: SparkSession, path: str, through_epoch: int, reduce) -> str:
+    """Fold the epochs up to ``through_epoch`` into one base table.
+
+    ``reduce`` maps the changelog rows (with ``epoch``) to the fewest rows that
+    resolve to the same view, keeping each kept row's epoch.  The base goes to
+    a new folder and only then is logged in ``_compactions``; nothing is
+    deleted, and readers skip the compacted epochs from then on.
+    """
+    rows = read_epochs(spark, path, upto=through_epoch)
+    base = f"{path.rstrip('/')}/_base/{int(through_epoch)}-{uuid.uuid4().hex}"
+    reduce(rows).write.mode("errorifexists").parquet(base)
+    log = spark.createDataFrame([(int(through_epoch), base)], "through_epoch bigint, base string")
+    log.write.mode("append").parquet(f"{path.rstrip('/')}/_compactions")
+    return base
 
 
-def latest_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
+def latest_per_key(df: DataFrame, keys: list[str], keep_epoch: bool = False) -> DataFrame:
     """For each key, the row from its latest epoch (a partial-aggregating max)."""
     rest = [c for c in df.columns if c not in keys and c != "epoch"]
     g = df.groupBy(*keys).agg(F.max(F.struct("epoch", *rest)).alias("_l"))
-    return g.select(*keys, *[F.col(f"_l.{c}").alias(c) for c in rest])
+    cols = (["epoch"] if keep_epoch else []) + rest
+    return g.select(*keys, *[F.col(f"_l.{c}").alias(c) for c in cols])

@@ -136,3 +136,14 @@ def backfill_view(spark: SparkSession, history_path: str) -> DataFrame:
     """Current streamed backfill history (latest resolution per key, deletions dropped)."""
     latest = latest_per_key(read_epochs(spark, history_path), list(KEY))
     return latest.filter(~F.col("deleted")).select(*ingest.WIDE_FETCH_COLUMNS)
+
+
+def compact_changes(keys: list[str]):
+    """Reducer for latest-per-key changelogs (outcomes, history changes)."""
+    return lambda rows: latest_per_key(rows, keys, keep_epoch=True)
+
+
+def compact_candidates(rows: DataFrame) -> DataFrame:
+    """Reducer for the candidate changelog: per run and key only the candidate
+    the resolution can pick (least attempt, then line), with its epoch."""
+    return keep_first(rows, (*KEY, "run_id"), order=("attempt_no", "line_no"))

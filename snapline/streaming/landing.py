@@ -87,6 +87,24 @@ class LandingIngest:
             write_epoch(quality.wide_findings(h, undated), s.findings, epoch_id)
 
 
+def compact_history(rows: DataFrame) -> DataFrame:
+    """Reducer for the history and long changelogs' compaction: per key the row
+    first in ingest order, with its epoch."""
+    keys = [*KEY, "category"] if "category" in rows.columns else list(KEY)
+    return hist.keep_first(rows, keys)
+
+
+def compact_marks(rows: DataFrame) -> DataFrame:
+    """Reducer for the marks changelog: the greatest mark per feed."""
+    return rows.groupBy("feed_id").agg(F.max("mark").alias("mark"), F.max("epoch").alias("epoch"))
+
+
+def compact_findings(rows: DataFrame) -> DataFrame:
+    """Reducer for the findings changelog: each feed's rows of its latest epoch."""
+    latest = rows.groupBy("feed_id").agg(F.max("epoch").alias("epoch"))
+    return rows.join(latest, ["feed_id", "epoch"], "left_semi")
+
+
 def history_view(spark: SparkSession, path: str, upto: int | None = None) -> DataFrame:
     """Current typed history: per feed and date the stored row first in ingest order."""
     df = read_epochs(spark, path, upto=upto)
@@ -158,6 +176,9 @@ def marks_view(spark: SparkSession, path: str) -> DataFrame:
 __all__ = [
     "LandingIngest",
     "LandingSinks",
+    "compact_findings",
+    "compact_history",
+    "compact_marks",
     "findings_view",
     "history_view",
     "landing_stream",

@@ -143,3 +143,29 @@ def test_backfill_stream_rejected_first_attempt_arriving_late(spark):
     all_attempts = spark.createDataFrame(attempts(later_ok + rejected_first), SCHEMAS["fetch_attempts"])
     batch = ingest.history_from_fetches(fetchlog.classify(all_attempts), "backfill")
     assert [(r.as_of_date, r.total, r.run_id) for r in batch.collect()] == got
+
+
+def test_compaction_keeps_every_view(spark):
+    from snapline.streaming import changelog
+
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    src = os.path.join(base, "landing")
+    sinks = lstream.LandingSinks(history=f"{base}/history", quarantine=f"{base}/quarantine",
+                                 long=f"{base}/long", findings=f"{base}/findings")
+    cp = f"{base}/cp"
+    for f in FILES[:2]:
+        write_file(spark, src, *f)
+    lstream.run_landing_stream(spark, f"{src}/*", sinks, cp, max_files_per_trigger=1)
+    last = max(int(p.split("=")[1]) for p in os.listdir(sinks.history) if p.startswith("epoch="))
+    changelog.compact(spark, sinks.history, last, lstream.compact_history)
+    changelog.compact(spark, sinks.long, last, lstream.compact_history)
+    changelog.compact(spark, sinks.findings, last, lstream.compact_findings)
+    write_file(spark, src, *FILES[2])
+    lstream.run_landing_stream(spark, f"{src}/*", sinks, cp, max_files_per_trigger=1)
+    all_rows = spark.createDataFrame(landing_rows([r for _, rows in FILES for r in rows]), SCHEMAS["landing_rows"])
+    batch = hist.landing_history(all_rows)
+    view = lstream.history_view(spark, sinks.history)
+    assert_same_rows(rows_of(view), rows_of(batch.select(*view.columns)))
+    assert lstream.long_view(spark, sinks.long).count() == 8 * view.count()
+    f = {(r.feed_id, r.rule, r.subject): r.n_rows for r in lstream.findings_view(spark, sinks.findings).collect()}
+    assert f[(7, "profile", None)] == 4 and f[(8, "profile", None)] == 1
