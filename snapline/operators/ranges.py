@@ -50,18 +50,31 @@ def date_span(wide: DataFrame, keys=("feed_id",)) -> DataFrame:
     )
 
 
-def marker_in_range(markers: DataFrame, history: DataFrame) -> DataFrame:
+# Markers without a feed are broadcast to the per-feed spans when there are
+# at most this many; beyond it the pairs come from a distributed product.
+BROADCAST_GLOBAL_MARKERS = 100_000
+
+
+def marker_in_range(markers: DataFrame, history: DataFrame,
+                    broadcast_rows: int = BROADCAST_GLOBAL_MARKERS) -> DataFrame:
     """For each marker and feed it applies to: its parsed date and whether it is shown.
 
     A marker with a null feed_id applies to every feed of the history.  It is
     shown when its date parses and lies within the feed's stored span, both
-    ends inclusive.  Per-feed markers join on feed_id; the global markers
-    (a short list) are crossed with the per-feed spans, one row per feed.
+    ends inclusive.  Per-feed markers join on feed_id.  The global markers
+    pair with every per-feed span (one row per feed), which is the output
+    itself; they are counted first and broadcast only when at most
+    ``broadcast_rows``, otherwise Spark forms the product partition by
+    partition without copying either side whole.
     """
     span = date_span(history).select("feed_id", "lo", "hi")
     m = markers.select("marker_id", "feed_id", iso_date_or_datetime("marker_date").alias("marker_date"), "label")
     own = m.filter(F.col("feed_id").isNotNull()).join(span, "feed_id", "inner")
-    every = m.filter(F.col("feed_id").isNull()).drop("feed_id").crossJoin(span)
+    glob = m.filter(F.col("feed_id").isNull()).drop("feed_id")
+    if glob.count() <= broadcast_rows:
+        every = span.join(F.broadcast(glob), how="cross")
+    else:
+        every = glob.crossJoin(span)
     both = own.unionByName(every)
     shown = F.coalesce(F.col("marker_date").between(F.col("lo"), F.col("hi")), F.lit(False))
     return both.select("marker_id", "feed_id", "marker_date", "label", shown.alias("shown"))

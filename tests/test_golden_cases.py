@@ -88,6 +88,10 @@ def test_marker_in_range_and_empty(spark):
     )
     got = {r.marker_id: r.shown for r in ranges.marker_in_range(m, w).collect()}
     assert got == {1: True, 2: True, 3: False, 4: False}
+    # Without the broadcast the distributed product gives the same rows.
+    key = lambda r: (r.marker_id, r.feed_id)
+    assert sorted(ranges.marker_in_range(m, w, broadcast_rows=0).collect(), key=key) == sorted(
+        ranges.marker_in_range(m, w).collect(), key=key)
 
 
 def test_shares_bands_and_zero_total(spark):
