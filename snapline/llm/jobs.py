@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from snapline.llm import decontaminate, pii, sharding, simhash, url_rules
+from snapline.llm import bpe, decontaminate, lm, near_vectors, pii, quality, sharding, simhash, token_files, url_rules
 from snapline.sources.tables import table_path
 
 #: Host and path prefix of each URL rule, and what it decides.
@@ -47,3 +47,28 @@ def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint every document and group near-duplicates."""
     return simhash.fingerprint_report(spark, _table(spark, tables_dir, "documents"))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score the text quality of every document."""
+    return quality.quality_report(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+
+
+def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encode every document to token ids and decode them again."""
+    return bpe.round_trip_report(spark, _table(spark, tables_dir, "documents"), bpe.read_ranks())
+
+
+def token_files_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every document to compressed token files and read them back."""
+    return token_files.token_file_report(spark, _table(spark, tables_dir, "documents"), token_files.read_spec())
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train a language model on the documents and score each of them."""
+    return lm.score_report(spark, _table(spark, tables_dir, "documents"))
+
+
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Link embeddings of one label that point the same way, and group them."""
+    return near_vectors.near_duplicate_report(spark, _table(spark, tables_dir, "embeddings"))

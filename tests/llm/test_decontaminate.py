@@ -35,7 +35,7 @@ def test_spans_equal_a_search_for_every_window(spark, most_filtered):
     items = [(i, prose(rng, n)) for i, n in enumerate([40, 13, 25, 14, 60, 3, 1, 12, 4, 30])]
     items += [(10, items[0][1]), (11, None), (12, "..."), (None, prose(rng, 20)), (4, "the " * 20), (13, items[4][1][:150])]
     texts = odd_texts() + [prose(rng, 60) for _ in range(30)]
-    for _ in range(150):
+    for _ in range(220):
         v = rng.choice(items)[1] or ""
         v = v.split()
         a = rng.randrange(len(v) or 1)
