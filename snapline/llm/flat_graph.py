@@ -9,13 +9,14 @@ import numpy as np
 
 DEGREE = 16
 BEAM = 24
-SLACK = 1.2  # an edge is dropped if a kept neighbour is this many times closer to its end
+SLACK = 1.0  # an edge is dropped if a kept neighbour is this many times closer to its end
 BATCH = 512
 
 
 def greedy_search(vectors: np.ndarray, edges: np.ndarray, queries: np.ndarray, starts: np.ndarray, beam: int = BEAM) -> np.ndarray:
     """For each query the ``beam`` best nodes met on the way, -1 where there are fewer.
 
+    ``starts`` has one row of different nodes per query, or one row for all.
     ``edges`` has one row of neighbours per node, padded with -1.  The best
     node not yet expanded is expanded until none of the beam is left.
     """
@@ -23,7 +24,8 @@ def greedy_search(vectors: np.ndarray, edges: np.ndarray, queries: np.ndarray, s
     seen = np.zeros((m, len(vectors) + 1), bool)  # the last column stands for padding
     seen[:, -1] = True
     pool = np.full((m, beam), -1)
-    pool[:, :min(beam, len(starts))] = starts[:beam]
+    starts = np.broadcast_to(starts, (m, np.shape(starts)[-1]))[:, :beam]
+    pool[:, :starts.shape[1]] = starts
     near = np.where(pool >= 0, np.einsum("qbd,qd->qb", vectors[pool], queries), -2.0)
     seen[rows, pool] = True
     done = pool < 0
@@ -71,7 +73,7 @@ def medoid(vectors: np.ndarray) -> int:
     return int((vectors @ vectors.mean(0)).argmax())
 
 
-def _lists(nodes: np.ndarray, targets: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+def padded_lists(nodes: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Pairs grouped by node: the nodes, and their targets padded with -1."""
     order = np.argsort(nodes, kind="stable")
     nodes, targets = nodes[order], targets[order]
@@ -82,46 +84,69 @@ def _lists(nodes: np.ndarray, targets: np.ndarray, n: int) -> tuple[np.ndarray,
     return nodes[at], out
 
 
+def _starts(nodes: np.ndarray, middle: int) -> np.ndarray:
+    """The medoid and each node's own place."""
+    return np.stack([nodes, np.where(nodes == middle, -1, middle)], 1)
+
+
 def build(vectors: np.ndarray) -> np.ndarray:
-    """Insert all vectors in batches that double, each searched in the graph so far."""
-    n = len(vectors)
+    """Insert all vectors in batches that double, then search and prune each once more.
+
+    Vectors of one batch do not see each other at first; the second pass,
+    which starts from their own places, links them.
+    """
+    n, middle = len(vectors), medoid(vectors)
     edges = np.full((n, DEGREE), -1)
     order = np.random.default_rng(0).permutation(n)
-    start = medoid(vectors)
-    order = np.concatenate([[start], order[order != start]])
-    done = 1
-    while done < n:
-        new = order[done:done + min(done, BATCH)]
-        found = greedy_search(vectors, edges, vectors[new], np.array([start]))
-        edges[new] = robust_prune(vectors, new, found)
-        ends = edges[new]
-        back, sources = _lists(ends[ends >= 0], np.repeat(new, (ends >= 0).sum(1)), n)
+    order = np.concatenate([[middle], order[order != middle]])
+
+    def link(nodes: np.ndarray, starts: np.ndarray) -> None:
+        found = greedy_search(vectors, edges, vectors[nodes], starts)
+        edges[nodes] = ends = robust_prune(vectors, nodes, np.hstack([found, edges[nodes]]))
+        back, sources = padded_lists(ends[ends >= 0], np.repeat(nodes, (ends >= 0).sum(1)))
         for at in range(0, len(back), BATCH):
             part = back[at:at + BATCH]
             edges[part] = robust_prune(vectors, part, np.hstack([edges[part], sources[at:at + BATCH]]))
+
+    done = 1
+    while done < n:
+        new = order[done:done + min(done, BATCH // 4)]
+        link(new, np.array([middle]))
         done += len(new)
+    for at in range(0, n, BATCH // 4):
+        link(order[at:at + BATCH // 4], _starts(order[at:at + BATCH // 4], middle))
     return edges
 
 
-def range_search(vectors: np.ndarray, edges: np.ndarray, queries: np.ndarray, starts: np.ndarray, least: float, beam: int = BEAM) -> list[np.ndarray]:
-    """For each query all nodes met with a cosine of at least ``least``.
+def range_search(vectors: np.ndarray, nodes: np.ndarray, targets: np.ndarray, least: float, beam: int = BEAM) -> list[np.ndarray]:
+    """For each node all nodes met with a cosine of at least ``least``.
 
-    From the greedy search's result, neighbours are followed as long as new
-    nodes within a slightly wider range turn up.
+    ``nodes`` and ``targets`` are the ends of the graph's edges, which are
+    followed both ways: many nodes of a dense group are named only in their own
+    lists.  The greedy search starts from the medoid and the node's own place.
+    From its result, neighbours are followed as long as new nodes within a
+    slightly wider range turn up.
     """
+    n, middle = len(vectors), medoid(vectors)
+    a, b = np.concatenate([nodes, targets]), np.concatenate([targets, nodes])
+    order = np.argsort(a, kind="stable")
+    ends = np.split(b[order], np.searchsorted(a[order], np.arange(1, n)))
+    short = np.full((n, 2 * DEGREE), -1)  # a bounded number of steps from each node for the greedy part
+    for i, e in enumerate(ends):
+        short[i, :len(e[:2 * DEGREE])] = e[:2 * DEGREE]
     wide, out = least - 0.03, []
-    for at in range(0, len(queries), BATCH):
-        some = queries[at:at + BATCH]
-        for q, pool in zip(some, greedy_search(vectors, edges, some, starts, beam)):
+    for at in range(0, n, BATCH):
+        some = vectors[at:at + BATCH]
+        for q, pool in zip(some, greedy_search(vectors, short, some, _starts(np.arange(at, at + len(some)), middle), beam)):
             front = np.unique(pool[pool >= 0])
-            seen = np.zeros(len(vectors) + 1, bool)
-            seen[-1], seen[front] = True, True
+            seen = np.zeros(n, bool)
+            seen[front] = True
             hits = []
             while len(front):
                 near = vectors[front] @ q
                 hits.append(front[near >= least])
-                reach = np.unique(edges[front[near >= wide]])
-                front = reach[~seen[reach]]
+                reach = np.concatenate([ends[i] for i in front[near >= wide]] or [front[:0]])
+                front = np.unique(reach[~seen[reach]])
                 seen[front] = True
-            out.append(np.concatenate(hits) if hits else front)
+            out.append(np.concatenate(hits))
     return out

@@ -54,15 +54,15 @@ def _components(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
         root = low
 
 
-def _search(vectors: np.ndarray, edges: np.ndarray, least: float) -> list[np.ndarray]:
+def _search(vectors: np.ndarray, nodes: np.ndarray, targets: np.ndarray, least: float) -> list[np.ndarray]:
     """Range search for every vector, repeated with wider beams until an audit finds 99 % of the links."""
-    fast, starts = vectors.astype(np.float32), np.array([flat_graph.medoid(vectors)])
+    fast = vectors.astype(np.float32)
     audited = np.unique(np.linspace(0, len(vectors) - 1, AUDITED).astype(int))
     truth = (vectors[audited] @ vectors.T >= least).sum()
     beam = flat_graph.BEAM
     while True:
         beam = min(beam, len(vectors))
-        found = flat_graph.range_search(fast, edges, fast, starts, least - ROUNDING, beam)
+        found = flat_graph.range_search(fast, nodes, targets, least - ROUNDING, beam)
         got = sum((vectors[found[i]] @ vectors[i] >= least).sum() for i in audited)
         if got >= 0.99 * truth or beam == len(vectors) or beam > 8 * flat_graph.BEAM:
             return found
@@ -120,12 +120,8 @@ def near_duplicates(spark: SparkSession, embeddings: DataFrame, least: float = 0
         nodes = np.repeat(np.arange(len(ids)), rows.near.map(len))
         at = np.minimum(np.searchsorted(ids, targets), len(ids) - 1).astype(int)
         here = ids[at] == targets  # neighbours from other clusters may be missing in this one
-        edges = np.full((len(ids), max(1, np.bincount(nodes[here], minlength=1).max(initial=1))), -1)
-        if here.any():
-            owners, filled = flat_graph._lists(nodes[here], at[here], len(ids))
-            edges[owners, :filled.shape[1]] = filled
         counted, total, a, b = rows.home.to_numpy() * copies, np.zeros(len(ids), np.int64), [], []
-        for i, found in enumerate(_search(vectors, edges, least)):
+        for i, found in enumerate(_search(vectors, nodes[here], at[here], least)):
             linked = found[(found != i) & (vectors[found] @ vectors[i] >= least)]
             total[i] = counted[linked].sum()
             a.append(np.full(len(linked), i))
