@@ -26,30 +26,27 @@ def _survivors(dated: DataFrame) -> DataFrame:
     )
 
 
-# A key with more rows than this is split across SALT_BUCKETS join tasks.
+# A key with more rows than this is split across join tasks of about this many rows.
 HOT_KEY_ROWS = 1_000_000
-SALT_BUCKETS = 32
 
 
-def with_survivor(dated: DataFrame, rows: DataFrame | None = None, hot_rows: int = HOT_KEY_ROWS,
-                  buckets: int = SALT_BUCKETS) -> DataFrame:
+def with_survivor(dated: DataFrame, rows: DataFrame | None = None, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """``rows`` (default: ``dated``) joined with their key's survivor columns.
 
     Keys with more than ``hot_rows`` rows are salted: their rows spread over
-    ``buckets`` join partitions by a hash of (batch_id, line_no), which is
-    deterministic so a retried task sees the same split, and only those keys'
-    survivors are copied once per bucket.  The hot-key list is broadcast; it
-    holds at most (rows / hot_rows) keys.
+    one join partition per ``hot_rows`` rows by a hash of (batch_id, line_no),
+    which is deterministic so a retried task sees the same split, and only
+    those keys' survivors are copied once per partition.
     """
     rows = dated if rows is None else rows
-    hot = (
-        dated.groupBy(*KEY).count().filter(F.col("count") > hot_rows).select(*KEY, F.lit(True).alias("_hot"))
+    hot = dated.groupBy(*KEY).count().filter(F.col("count") > hot_rows).select(
+        *KEY, F.ceil(F.col("count") / hot_rows).cast("int").alias("_parts")
     )
-    salt = F.when(F.col("_hot"), F.pmod(F.xxhash64("batch_id", "line_no"), F.lit(buckets))).otherwise(F.lit(0))
-    salted = rows.join(F.broadcast(hot), list(KEY), "left").withColumn("_salt", salt.cast("int")).drop("_hot")
-    copies = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
-    surv = _survivors(dated).join(F.broadcast(hot), list(KEY), "left")
-    surv = surv.withColumn("_salt", F.explode(copies)).drop("_hot")
+    parts = F.coalesce(F.col("_parts"), F.lit(1))
+    salt = F.pmod(F.xxhash64("batch_id", "line_no"), parts).cast("int")
+    salted = rows.join(hot, list(KEY), "left").withColumn("_salt", salt).drop("_parts")
+    surv = _survivors(dated).join(hot, list(KEY), "left")
+    surv = surv.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1))).drop("_parts")
     return salted.join(surv, [*KEY, "_salt"], "inner").drop("_salt")
 
 

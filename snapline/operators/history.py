@@ -57,7 +57,10 @@ def keep_first(df: DataFrame, keys: tuple[str, ...] | list[str], order: tuple[st
     input order; applying it to its own output changes nothing.
     """
     keys = list(keys)
+    order = [c for c in order if c not in keys]  # equal within a key, so of no use in choosing
     rest = [c for c in df.columns if c not in keys and c not in order]
+    if not order and not rest:
+        return df.select(*keys).distinct()
     survivor = F.min(F.struct(*[F.col(c) for c in order], *[F.col(c) for c in rest])).alias("_s")
     return df.groupBy(*keys).agg(survivor).select(*keys, *[F.col(f"_s.{c}").alias(c) for c in (*order, *rest)])
 

@@ -183,15 +183,13 @@ def backfill_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def backfill_rerun(spark: SparkSession, tables_dir: str, cutoff: _dt.datetime = DEFAULT_RERUN_CUTOFF) -> DataFrame:
     """Store from backfill runs started before ``cutoff``, then rerun with the later
-    runs on top: only missing dates are appended.  The rerun is applied twice
-    to show that a repeat adds nothing."""
+    runs on top: only missing dates are appended."""
     staged = staged_attempts(spark, tables_dir)
     runs = tables.fetch_runs(spark, tables_dir)
     store_path = outputs.new_path(spark, "fetch_history")
     append_new(spark, _backfill(staged, runs, (None, cutoff)), store_path)
     later = _backfill(staged, runs, (cutoff, None))
     append_new(spark, later, store_path)
-    append_new(spark, later, store_path)
     return spark.read.parquet(store_path)
 
 

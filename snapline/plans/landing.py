@@ -153,7 +153,7 @@ def refresh(spark: SparkSession, wide: DataFrame) -> dict[str, str]:
     run leaves the previous versions current, and a rerun produces the same
     contents.  Returns the written paths.
     """
-    wide_path = outputs.publish(wide.select(*WIDE_CSV_COLUMNS), spark, "wide_parquet")
+    wide_path = outputs.publish(wide, spark, "wide_parquet")
     stored = spark.read.parquet(wide_path)
     long = composition.wide_to_long(stored)
     long_csv = outputs.publish(long, spark, "long_csv", fmt="csv")

@@ -1,11 +1,10 @@
 """Epoch-partitioned changelog tables used as streaming sinks.
 
 Each micro-batch writes to ``<sink>/epoch=N/attempt=<id>``, a folder no other
-write uses, and nothing is ever deleted.  A replayed micro-batch computes the
-same rows again (its output depends only on its input and earlier epochs),
-so every complete attempt of an epoch holds the same rows and readers take
-one of them.  An attempt that failed before its job committed leaves no
-visible part files.
+write uses.  Only after its job has committed is the attempt named in
+``<sink>/_commits``, and readers see named attempts alone, so part files left
+by a stopped write are never read.  A replayed micro-batch whose attempt was
+named writes nothing again.
 """
 
 from __future__ import annotations
@@ -18,10 +17,21 @@ from pyspark.sql import functions as F
 
 
 def write_epoch(df: DataFrame, path: str, epoch_id: int) -> str:
-    """Write one micro-batch's rows to a fresh attempt folder of its epoch."""
-    out = f"{path.rstrip('/')}/epoch={int(epoch_id)}/attempt={uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(out)
-    return out
+    """Write one micro-batch's rows, unless its epoch is complete already; returns their folder."""
+    spark, epoch = df.sparkSession, int(epoch_id)
+    root = f"{path.rstrip('/')}/epoch={epoch}"
+    named = _read_or_none(spark, _commits(path))
+    done = named.filter(F.col("epoch") == epoch).agg(F.min("attempt")).first()[0] if named is not None else None
+    if done:
+        return f"{root}/attempt={done}"
+    attempt = f"t{uuid.uuid4().hex}"  # the letter keeps it from being read as a number
+    df.write.mode("errorifexists").parquet(f"{root}/attempt={attempt}")
+    spark.createDataFrame([(epoch, attempt)], "epoch bigint, attempt string").coalesce(1).write.mode("append").parquet(_commits(path))
+    return f"{root}/attempt={attempt}"
+
+
+def _commits(path: str) -> str:
+    return f"{path.rstrip('/')}/_commits"
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
@@ -41,7 +51,7 @@ def latest_compaction(spark: SparkSession, path: str) -> tuple[int, str] | None:
 
 
 def read_epochs(spark: SparkSession, path: str, before: int | None = None, upto: int | None = None) -> DataFrame | None:
-    """The changelog rows with their ``epoch`` (one attempt per epoch), optionally
+    """The changelog rows with their ``epoch`` (its complete attempt's), optionally
     only epochs before ``before`` or up to ``upto``; None while the sink is empty.
 
     After a compaction through epoch E, the compacted base replaces epochs up
@@ -60,9 +70,11 @@ def read_epochs(spark: SparkSession, path: str, before: int | None = None, upto:
         df = df.filter(F.col("epoch") < before)
     if upto is not None:
         df = df.filter(F.col("epoch") <= upto)
-    # One row per epoch: the number of micro-batches bounds this table.
-    chosen = df.groupBy("epoch").agg(F.min("attempt").alias("attempt"))
-    out = df.join(F.broadcast(chosen), ["epoch", "attempt"], "left_semi").drop("attempt")
+    named = _read_or_none(spark, _commits(path))
+    if named is None:
+        return None
+    chosen = named.groupBy("epoch").agg(F.min("attempt").alias("attempt"))
+    out = df.join(chosen, ["epoch", "attempt"], "left_semi").drop("attempt")
     return out if base is None else base.unionByName(out.select(*base.columns))
 
 

@@ -194,3 +194,31 @@ def test_publish_marks_current_only_after_write(spark, medium):
     second = outputs.publish(df.filter("id > 0"), spark, name)
     assert outputs.current_path(spark, name) == second
     assert spark.read.parquet(first).count() == 3
+
+
+def test_refresh_keeps_every_column_of_the_history(spark, small):
+    h = landing.landing_history(spark, small)
+    back = spark.read.parquet(landing.refresh(spark, h)["wide_parquet"])
+    assert back.columns == h.columns
+    assert_same_rows(rows_of(back), rows_of(h))
+
+
+@pytest.mark.parametrize("keys", [["batch_id"], ["feed_id", "line_no"], ["batch_id", "line_no"]])
+def test_dedupe_by_ingest_columns(spark, small, keys):
+    from snapline.operators import history
+    from snapline.sources import tables
+
+    rows = tables.landing_rows(spark, small)
+    kept = history.dedupe_keep_first(rows, keys)
+    assert kept.columns == rows.columns
+    assert kept.count() == rows.select(*keys).distinct().count()
+
+
+def test_backfilling_again_adds_nothing(spark, small):
+    from snapline.sources import outputs
+
+    path = outputs.new_path(spark, "repeat")
+    rows = fetching.backfill_history(spark, small)
+    fetching.append_new(spark, rows, path)
+    fetching.append_new(spark, rows, path)
+    assert spark.read.parquet(path).count() == rows.count()

@@ -65,10 +65,12 @@ def test_landing_stream_restart_and_replay(spark):
     got = {(r[0], r[1].isoformat()): r[9] for r in before}
     assert got[(7, "2025-01-08")] == 20 and got[(7, "2024-12-25")] == 3 and got[(7, "2025-01-15")] is None
 
-    # Replaying the last micro-batch writes the same rows again and changes nothing.
+    # Replaying the last micro-batch writes no row a second time.
     last = max(int(p.split("=")[1]) for p in os.listdir(sinks.history) if p.startswith("epoch="))
     replay = spark.read.parquet(f"{src}/f3")
+    on_disk = {p: spark.read.parquet(p).count() for p in (sinks.history, sinks.long)}
     lstream.LandingIngest(sinks)(replay, last)
+    assert {p: spark.read.parquet(p).count() for p in on_disk} == on_disk
     assert_same_rows(rows_of(lstream.history_view(spark, sinks.history)), before)
     assert lstream.long_view(spark, sinks.long).count() == 8 * len(before)
     undated = spark.read.parquet(sinks.quarantine).select("batch_id", "line_no").distinct().count()
@@ -169,3 +171,15 @@ def test_compaction_keeps_every_view(spark):
     assert lstream.long_view(spark, sinks.long).count() == 8 * view.count()
     f = {(r.feed_id, r.rule, r.subject): r.n_rows for r in lstream.findings_view(spark, sinks.findings).collect()}
     assert f[(7, "profile", None)] == 4 and f[(8, "profile", None)] == 1
+
+
+def test_part_files_of_a_stopped_write_are_not_read(spark):
+    from snapline.streaming import changelog
+
+    sink = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/sink"
+    rows = spark.range(100)
+    rows.limit(25).write.parquet(f"{sink}/epoch=0/attempt=0")  # as left by a write that never committed
+    assert changelog.read_epochs(spark, sink) is None
+    changelog.write_epoch(rows, sink, 0)
+    changelog.write_epoch(rows, sink, 0)
+    assert changelog.read_epochs(spark, sink).count() == 100
