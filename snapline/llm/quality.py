@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SAMPLE_ROWS = 20_000  # most trusted texts, and most unlabelled texts, that a model is fitted on
+SAMPLE_ROWS = 8_000  # most trusted texts, and most unlabelled texts, that a model is fitted on
 N_FEATURES = 256 + 8
 
 
@@ -66,7 +66,7 @@ def fit(positive: np.ndarray, unlabelled: np.ndarray, prior: float, epochs: int
         return QualityModel(np.zeros(n), np.ones(n), np.zeros(n), 0.0)
     mean, scale = unlabelled.mean(0), unlabelled.std(0) + 1e-3
     p, u = (np.clip((x - mean) / scale, -8, 8) for x in (positive, unlabelled))
-    p, u = (np.hstack([x, np.ones((len(x), 1))]) for x in (p, u))
+    p, u = (np.hstack([x, np.ones((len(x), 1), np.float32)]) for x in (p, u))
     w, m, v = np.zeros(n + 1), np.zeros(n + 1), np.zeros(n + 1)
     w[-1] = np.log(prior / (1 - prior))
     rng = np.random.default_rng(0)
@@ -108,13 +108,13 @@ def train(documents: DataFrame, labels: DataFrame, usable: Column, sample_rows:
     trusted = lowest(known.where("quality = 1"), 1).withColumn("good", F.lit(True))
     drawn = lowest(documents.where(usable), 2).withColumn("good", F.lit(False))
 
-    @F.pandas_udf("array<float>")
+    @F.pandas_udf("binary")
     def run(texts: pd.Series) -> pd.Series:
-        return pd.Series([features(t) for t in texts])
+        return pd.Series([features(t).tobytes() for t in texts], dtype="object")
 
     # At most 2 * sample_rows ids: a fixed bound.
     sample = documents.select("doc_id", "text").join(F.broadcast(trusted.union(drawn)), "doc_id").select("good", run("text").alias("x")).toPandas()
-    sides = [np.stack(x) if len(x := sample.x[sample.good == g]) else np.zeros((0, N_FEATURES)) for g in (True, False)]
+    sides = [np.frombuffer(b"".join(sample.x[sample.good == g]), np.float32).reshape(-1, N_FEATURES) for g in (True, False)]
     return fit(*sides, prior)
 
 
