@@ -62,8 +62,9 @@ def _cut(text: str, starts: np.ndarray) -> list[str]:
 def _loose_classes() -> np.ndarray:
     table = classes().copy()
     # What normalisation, lower-casing or contractions may join with a neighbour is never cut off.
-    table[[c for c in range(sys.maxunicode + 1) if unicodedata.category(chr(c))[0] == "M"]] = GLUE
-    table[[39, 0x130, *WHITE, *range(0x1C, 0x20)]] = GLUE
+    every = map(chr, range(sys.maxunicode + 1))
+    changing = [ord(c) for c in every if unicodedata.category(c)[0] == "M" or len(c.lower()) > 1 or unicodedata.normalize("NFC", c) != c]
+    table[[39, *changing, *WHITE, *range(0x1C, 0x20)]] = GLUE
     table[[9, 10, 13, 32]] = SPACE
     return table
 
