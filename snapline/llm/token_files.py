@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import json
 import os
+import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -27,15 +28,25 @@ _BLOCKS = ("part int, block int, doc_ids array<bigint>, lengths array<int>, n bi
            "states binary, offsets array<bigint>, words binary, crc32 bigint")
 
 
+def _is_word(chunk: str) -> bool:
+    """Only letters, also when normalised and in lower case: that of U+0130 holds a combining dot."""
+    return chunk.isascii() and chunk.isalpha() or unicodedata.normalize("NFC", chunk).isalpha() and "\u0130" not in chunk
+
+
 class WordTokenizer:
     """A tokenizers file whose texts split into independent chunks; each distinct chunk is encoded once."""
 
     def __init__(self, spec: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_str(spec)
         self.tokenizer.encode_special_tokens = True
+        # Words of letters only are never split further, so they skip the split pattern.
+        self.of_words = Tokenizer(self.tokenizer.model)
+        self.of_words.normalizer = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()])
+        self.of_words.pre_tokenizer = pre_tokenizers.Sequence(
+            [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
@@ -43,27 +54,25 @@ class WordTokenizer:
 
     def _learn(self, missing: list[str]) -> None:
         """Encode new chunks: plain words in one go, the rest one by one."""
-        words = [c for c in missing if c.isalpha()]
-        ids = np.array(self.tokenizer.encode(" ".join(words), add_special_tokens=False).ids, np.int32)
+        words = [c for c in missing if _is_word(c)]
+        ids = np.array(self.of_words.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, np.int32)
         ends = np.flatnonzero(self.ends_word[ids]) + 1 if len(ids) else []
         if len(ends) == len(words):
             raw, at = ids.tobytes(), [0, *(4 * np.asarray(ends, np.int64)).tolist()]
             self.memo.update((w, raw[a:b]) for w, a, b in zip(words, at, at[1:]))
-            missing = [c for c in missing if not c.isalpha()]
-        for c, e in zip(missing, self.tokenizer.encode_batch(missing, add_special_tokens=False)):
+            missing = [c for c in missing if not _is_word(c)]
+        for c, e in zip(missing, self.tokenizer.encode_batch_fast(missing, add_special_tokens=False)):
             self.memo[c] = np.array(e.ids, np.int32).tobytes()
 
     def encode(self, text: str | None) -> bytes:
         """Ids of the whole text as little-endian 32-bit integers."""
         parts = chunks(text or "")
-        own = dict.fromkeys(parts)
-        if missing := [c for c in own if c not in self.memo]:
-            self._learn(missing)
-        for c in own:
-            own[c] = self.memo[c]
+        if missing := set(parts).difference(self.memo):
+            self._learn(list(missing))
+        ids = b"".join(map(self.memo.__getitem__, parts))
         if len(self.memo) > MEMO_CHUNKS:
             self.memo.clear()
-        return b"".join(map(own.__getitem__, parts))
+        return ids
 
 
 @lru_cache(1)
