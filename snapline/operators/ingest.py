@@ -71,9 +71,9 @@ def only_new(incoming: DataFrame, store: DataFrame) -> DataFrame:
 
 def rejected_bodies(classified: DataFrame) -> DataFrame:
     """Successful attempts whose header does not fit the wide schema, with the
-    unknown and repeated names: the quarantine of mismatched bodies."""
+    unknown and repeated names and all lines: the quarantine of mismatched bodies."""
     headed = payloads.with_header(classified.filter(F.col("ok")))
     rejected = headed.filter(payloads.is_rejected(F.col("names")))
     unknown, repeated = payloads.drift(F.col("names"))
-    return rejected.select("attempt_id", "feed_id", "requested_date", "run_id", "header_line",
+    return rejected.select("attempt_id", "feed_id", "requested_date", "run_id", "header_line", "lines",
                            unknown.alias("unknown"), repeated.alias("repeated"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from snapline.config import KEY, VALUE_COLUMNS
 from snapline.functions.parse import iso_date
 from snapline.operators import ingest, periods, union
+from snapline.operators.history import coerce_landing, keep_first
 from snapline.plans.common import DATES_ONLY, history
 from snapline.plans.landing import refresh
 from snapline.sources import fetchlog, live, outputs, payloads, tables
@@ -106,13 +107,15 @@ def stamp_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def check_required_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Successful responses whose header lacks the required total column."""
-    h = payloads.with_header(ok_bodies(spark, tables_dir))
-    return h.filter(~F.array_contains("names", "total")).select("attempt_id", "feed_id", "requested_date", "header_line")
+    h = payloads.with_header(fetchlog.classify(tables.fetch_attempts(spark, tables_dir)).filter(F.col("ok")))
+    lacking = h.filter(~F.array_contains("names", "total"))
+    return fetchlog.distinct_attempts(lacking.select("attempt_id", "feed_id", "requested_date", "header_line"))
 
 
 def header_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Bodies whose columns do not fit the wide schema, written to quarantine."""
-    rej = ingest.rejected_bodies(ok_bodies(spark, tables_dir))
+    """Bodies whose columns do not fit the wide schema, written whole to quarantine."""
+    classified = fetchlog.classify(tables.fetch_attempts(spark, tables_dir))
+    rej = fetchlog.distinct_attempts(ingest.rejected_bodies(classified))
     path = outputs.write_parquet(rej, outputs.new_path(spark, "rejected_bodies"))
     return spark.read.parquet(path).select("attempt_id", "feed_id", "requested_date", "unknown", "repeated")
 
@@ -241,6 +244,29 @@ def union_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def merged_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One history of the landed and the fetched rows: per feed and date the whole row that arrived first.
+
+    At equal times the landed row is taken; a row without a time comes last.
+    ``agrees`` tells whether both hold the same amounts, null where only one has the date.
+    """
+    typed = coerce_landing(tables.landing_rows(spark, tables_dir), extra=("landed_at",))
+    landed = keep_first(typed.filter(F.col("as_of_date").isNotNull()), KEY)
+    runs = tables.fetch_runs(spark, tables_dir).groupBy("run_id").agg(F.min("started_at").alias("started_at"))
+    fetched = incremental_update(spark, tables_dir).join(runs, "run_id", "left")
+
+    def copies(rows: DataFrame, arrived: str, source: str) -> DataFrame:
+        rank = F.struct(F.col(arrived).isNull().alias("undated"), F.col(arrived).alias("at"), F.lit(source != "landing").alias("later"))
+        return rows.select(*KEY, rank.alias("rank"), F.struct(*VALUE_COLUMNS).alias("amounts"), F.lit(source).alias("source"))
+
+    both = copies(landed, "landed_at", "landing").unionByName(copies(fetched, "started_at", "fetch"))
+    merged = both.groupBy(*KEY).agg(
+        F.min(F.struct("rank", "amounts", "source")).alias("first"),
+        F.when(F.count(F.lit(1)) > 1, F.min("amounts").eqNullSafe(F.max("amounts"))).alias("agrees"),
+    )
+    return outputs.stage(merged.select(*KEY, "first.amounts.*", "first.source", "agrees"), spark, "merged_history")
+
+
 def unfilled_skips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Update periods that failed and that no run of any kind ever fetched."""
     kinds = tables.fetch_runs(spark, tables_dir).select("run_id", "kind")

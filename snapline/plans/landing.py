@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapline.config import KEY, VALUE_COLUMNS
-from snapline.functions.parse import iso_date, iso_date_or_datetime
+from snapline.functions.parse import amount, iso_date, iso_date_or_datetime
 from snapline.operators import audit, composition, periods
 from snapline.operators import history as hist
 from snapline.plans.common import DATES_ONLY, history, typed_landing
@@ -179,3 +180,40 @@ def refresh_outputs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild wide Parquet, long CSV and long Parquet from the history; returns the long rows."""
     paths = refresh(spark, history(spark, tables_dir))
     return spark.read.parquet(paths["long_parquet"])
+
+
+def csv_history_store(spark: SparkSession, tables_dir: str, first_new_batch: int | None = None) -> DataFrame:
+    """Keep the history in a CSV store: write it, append the dates it lacks, read it back typed.
+
+    Files before ``first_new_batch`` make the first store, the others the later
+    delivery; by default about half of the range of batch ids lies on each side.
+    """
+    landing = tables.landing_rows(spark, tables_dir)
+    if first_new_batch is None:
+        low, high = landing.agg(F.min("batch_id"), F.max("batch_id")).first()
+        first_new_batch = 0 if low is None else low + (high - low + 1) // 2
+    is_new = F.coalesce(F.col("batch_id") >= first_new_batch, F.lit(False))
+    path = outputs.new_path(spark, "history_csv")
+    for delivery in (landing.filter(~is_new), landing.filter(is_new)):
+        append_history_csv(spark, hist.landing_history(delivery), path)
+    return read_history_csv(spark, path)
+
+
+def append_history_csv(spark: SparkSession, rows: DataFrame, path: str) -> None:
+    """Append the rows whose feed and date the CSV store lacks; creates a missing store."""
+    try:
+        stored = read_history_csv(spark, path).select(*[F.col(k).alias(f"stored_{k}") for k in KEY])
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+    else:
+        same = [F.col(k).eqNullSafe(F.col(f"stored_{k}")) for k in KEY]
+        rows = rows.join(stored, same[0] & same[1], "left_anti")
+    outputs.append_csv(rows.select(*KEY, *VALUE_COLUMNS), path)
+
+
+def read_history_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The typed rows of a CSV store; fails where a file's header is not the store's."""
+    text = outputs.read_csv_text(spark, path, [*KEY, *VALUE_COLUMNS])
+    return text.select(F.col("feed_id").cast("bigint").alias("feed_id"), iso_date("as_of_date").alias("as_of_date"),
+                       *[amount(c).alias(c) for c in VALUE_COLUMNS])

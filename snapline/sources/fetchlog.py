@@ -1,7 +1,7 @@
 """The fetch log: one row per HTTP attempt, and the outcome of each period.
 
-A period is (run_id, feed_id, requested_date).  Each period is tried up to
-``MAX_ATTEMPTS`` times with exponential backoff (1.5 s, then 2.25 s).  An
+A period is (run_id, feed_id, requested_date).  Each period is tried a few
+times (three by default) with exponential backoff (1.5 s, then 2.25 s).  An
 attempt succeeds when it raised no error, got a 2xx status and its body has
 a header line and at least one data line.  Failures are rows, not errors:
 a period that never succeeds is skipped and the run goes on.
@@ -9,10 +9,10 @@ a period that never succeeds is skipped and the run goes on.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snapline.config import BACKOFF_BASE, MAX_ATTEMPTS
+from snapline.config import BACKOFF_BASE
 from snapline.functions.numeric import backoff_wait
 from snapline.functions.text import nonblank_lines
 
@@ -41,8 +41,8 @@ def classify(attempts: DataFrame) -> DataFrame:
     reason is 'error' (an exception, no response), 'http' (status not 2xx),
     'empty' (no non-blank line) or 'no_rows' (a header only); null when ok.
     """
-    lines = nonblank_lines("body")
-    n = F.coalesce(F.size(lines), F.lit(0))
+    attempts = attempts.withColumn("lines", nonblank_lines("body"))
+    n = F.coalesce(F.size("lines"), F.lit(0))
     is_2xx = F.coalesce(F.col("http_status").between(200, 299), F.lit(False))
     reason = (
         F.when(F.col("error").isNotNull(), F.lit("error"))
@@ -50,34 +50,38 @@ def classify(attempts: DataFrame) -> DataFrame:
         .when(n == 0, F.lit("empty"))
         .when(n == 1, F.lit("no_rows"))
     )
-    return attempts.withColumn("lines", lines).withColumn("reason", reason).withColumn("ok", reason.isNull())
+    return attempts.withColumn("reason", reason).withColumn("ok", F.col("reason").isNull())
 
 
-def outcomes(classified: DataFrame, max_attempts: int = MAX_ATTEMPTS, base: float = BACKOFF_BASE) -> DataFrame:
+def period_aggregates() -> list[Column]:
+    """What :func:`finish_outcomes` needs of a period's attempts, however many there are.
+
+    Repeated log lines change none of these.
+    """
+    return [
+        F.min(F.when(F.col("ok"), F.struct("attempt_no", "attempt_id"))).alias("_used"),
+        F.max("attempt_no").alias("_max_no"),
+        F.collect_set(F.when(~F.col("ok"), F.struct("attempt_no", "reason"))).alias("_reasons"),
+    ]
+
+
+def outcomes(classified: DataFrame, base: float = BACKOFF_BASE) -> DataFrame:
     """Per period: status, attempts used, the used attempt, backoff waited and
     the last failure reason.
 
     ``attempts`` is the successful attempt's number when ok, else the largest
     number tried.  ``last_reason`` is the reason of the attempt before the
-    successful one, or of the last attempt when the period failed.  All
-    aggregates are min/max, so repeated log lines change nothing.
+    successful one, or of the last attempt when the period failed.
     """
-    reasons = [F.max(F.when(F.col("attempt_no") == k, F.col("reason"))).alias(f"_r{k}") for k in range(1, max_attempts + 1)]
-    g = classified.groupBy(*PERIOD).agg(
-        F.min(F.when(F.col("ok"), F.struct("attempt_no", "attempt_id"))).alias("_used"),
-        F.max("attempt_no").alias("_max_no"),
-        *reasons,
-    )
-    return finish_outcomes(g, max_attempts, base)
+    return finish_outcomes(classified.groupBy(*PERIOD).agg(*period_aggregates()), base)
 
 
-def finish_outcomes(g: DataFrame, max_attempts: int = MAX_ATTEMPTS, base: float = BACKOFF_BASE,
-                    keep: tuple[str, ...] = ()) -> DataFrame:
-    """Turn per-period aggregates (``_used``, ``_max_no``, ``_r1``..) into outcome rows."""
+def finish_outcomes(g: DataFrame, base: float = BACKOFF_BASE, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Turn :func:`period_aggregates` into outcome rows."""
     ok = F.col("_used").isNotNull()
     a = F.when(ok, F.col("_used.attempt_no")).otherwise(F.col("_max_no"))
-    reasons = F.array(*[F.col(f"_r{k}") for k in range(1, max_attempts + 1)])
-    last = F.when(ok & (a > 1), F.get(reasons, a - 2)).when(~ok, F.get(reasons, a - 1))
+    failed_no = F.when(ok, a - 1).otherwise(a)
+    last = F.array_max(F.filter("_reasons", lambda r: r.attempt_no == failed_no)).reason
     return g.select(
         *PERIOD,
         F.when(ok, F.lit("ok")).otherwise(F.lit("failed")).alias("status"),
@@ -105,20 +109,17 @@ def skipped_periods(classified: DataFrame) -> DataFrame:
     )
 
 
-def retry_profile(classified_with_copies: DataFrame, max_attempts: int = MAX_ATTEMPTS,
-                  base: float = BACKOFF_BASE) -> DataFrame:
+def retry_profile(classified_with_copies: DataFrame, base: float = BACKOFF_BASE) -> DataFrame:
     """Per feed: periods, ok and failed periods, ok periods by the attempt that
     succeeded, repeated log lines and total backoff waited.
 
     Input is classified attempts with ``n_copies`` (see :func:`distinct_attempts`).
     """
     per_period = classified_with_copies.groupBy(*PERIOD).agg(
-        F.min(F.when(F.col("ok"), F.struct("attempt_no", "attempt_id"))).alias("_used"),
-        F.max("attempt_no").alias("_max_no"),
-        *[F.max(F.when(F.col("attempt_no") == k, F.col("reason"))).alias(f"_r{k}") for k in range(1, max_attempts + 1)],
+        *period_aggregates(),
         F.sum(F.col("n_copies") - 1).alias("_repeats"),
     )
-    done = finish_outcomes(per_period, max_attempts, base, keep=("_repeats",))
+    done = finish_outcomes(per_period, base, keep=("_repeats",))
     ok = F.col("status") == "ok"
     return done.groupBy("feed_id").agg(
         F.count(F.lit(1)).alias("n_periods"),

@@ -1,7 +1,7 @@
 """The fetch log as a stream: period outcomes and the backfill history.
 
 Outcomes are a stateful streaming aggregation per period.  Its aggregates
-are min and max only, so a log line repeated in a later micro-batch changes
+ignore repeats, so a log line repeated in a later micro-batch changes
 nothing, and the state store carries them across restarts.
 
 The backfill keeps a changelog of *candidates*: every data row of every
@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapline.config import KEY, MAX_ATTEMPTS, VALUE_COLUMNS
+from snapline.config import KEY, VALUE_COLUMNS
 from snapline.operators import ingest
 from snapline.operators.history import keep_first
 from snapline.sources import fetchlog, payloads
@@ -35,14 +35,10 @@ def attempt_stream(spark: SparkSession, folder: str, max_files_per_trigger: int
 
 
 def run_outcome_stream(spark: SparkSession, folder: str, changes: str, checkpoint: str,
-                       max_files_per_trigger: int | None = None, max_attempts: int = MAX_ATTEMPTS) -> None:
+                       max_files_per_trigger: int | None = None) -> None:
     """Maintain per-period outcome aggregates; each micro-batch upserts changed periods."""
     classified = fetchlog.classify(attempt_stream(spark, folder, max_files_per_trigger)).drop("body", "lines")
-    agg = classified.groupBy(*fetchlog.PERIOD).agg(
-        F.min(F.when(F.col("ok"), F.struct("attempt_no", "attempt_id"))).alias("_used"),
-        F.max("attempt_no").alias("_max_no"),
-        *[F.max(F.when(F.col("attempt_no") == k, F.col("reason"))).alias(f"_r{k}") for k in range(1, max_attempts + 1)],
-    )
+    agg = classified.groupBy(*fetchlog.PERIOD).agg(*fetchlog.period_aggregates())
     q = (
         agg.writeStream.outputMode("update")
         .foreachBatch(lambda df, epoch_id: write_epoch(df, changes, epoch_id))
@@ -53,10 +49,10 @@ def run_outcome_stream(spark: SparkSession, folder: str, changes: str, checkpoin
     q.awaitTermination()
 
 
-def outcomes_view(spark: SparkSession, changes: str, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
+def outcomes_view(spark: SparkSession, changes: str) -> DataFrame:
     """Current outcome per period from the latest upsert of each period."""
     latest = latest_per_key(read_epochs(spark, changes), list(fetchlog.PERIOD))
-    return fetchlog.finish_outcomes(latest, max_attempts)
+    return fetchlog.finish_outcomes(latest)
 
 
 CANDIDATE_COLUMNS = [*KEY, "run_id", "attempt_no", "line_no", "rejected", *VALUE_COLUMNS]
