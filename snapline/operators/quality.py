@@ -37,25 +37,28 @@ def _finding(rule: str, severity: str, subject: str | None, n: Column, worst: Co
 # ---------------------------------------------------------------- wide rules
 
 
-def component_sum(history: DataFrame) -> DataFrame:
+# The rules take the names of the component columns, so tables with other holdings can be checked too.
+
+
+def component_sum(history: DataFrame, components=COMPONENTS) -> DataFrame:
     """Adds comp_sum (components, null as 0, exact) and diff = comp_sum - total."""
-    s = sum((F.coalesce(F.col(c), F.lit(0)) for c in COMPONENTS[1:]), F.coalesce(F.col(COMPONENTS[0]), F.lit(0)))
+    s = sum((F.coalesce(F.col(c), F.lit(0)) for c in components), F.lit(0))
     return history.withColumn("comp_sum", s.cast(SUM_TYPE)).withColumn(
         "diff", (F.col("comp_sum") - F.col("total")).cast(DIFF_TYPE)
     )
 
 
-def reconciliation_flags(history: DataFrame, atol=ATOL, rtol=RTOL) -> DataFrame:
+def reconciliation_flags(history: DataFrame, atol=ATOL, rtol=RTOL, components=COMPONENTS) -> DataFrame:
     """Adds comp_sum, diff, limit = atol + rtol * |total| and off = |diff| > limit.
 
     A difference exactly on the limit passes; off and limit are null when
     the total is null.
     """
-    df = component_sum(history).withColumn("limit", tolerance_limit("total", atol, rtol))
+    df = component_sum(history, components).withColumn("limit", tolerance_limit("total", atol, rtol))
     return df.withColumn("off", F.abs(F.col("diff")) > F.col("limit"))
 
 
-def wide_findings(history: DataFrame, undated: DataFrame | None = None) -> DataFrame:
+def wide_findings(history: DataFrame, undated: DataFrame | None = None, components=COMPONENTS) -> DataFrame:
     """The wide rule suite per feed.
 
     ``history`` is the typed wide history; ``undated`` the distinct landing
@@ -64,11 +67,12 @@ def wide_findings(history: DataFrame, undated: DataFrame | None = None) -> DataF
     negative_component per component (warn), reconciliation (warn) and
     profile (info).  Zero counts are omitted except for the profile.
     """
-    flagged = reconciliation_flags(history)
+    flagged = reconciliation_flags(history, components=components)
+    values = (*components, "total")
     aggs = [F.count(F.lit(1)).alias("n")]
-    aggs += [F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in VALUE_COLUMNS]
+    aggs += [F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in values]
     aggs += [F.count_if(F.col("total") < 0).alias("neg_total"), F.min("total").alias("min_total")]
-    for c in COMPONENTS:
+    for c in components:
         aggs += [F.count_if(F.col(c) < 0).alias(f"neg_{c}"), F.min(c).alias(f"min_{c}")]
     aggs += [
         F.count_if(F.col("off")).alias("n_off"),
@@ -85,25 +89,25 @@ def wide_findings(history: DataFrame, undated: DataFrame | None = None) -> DataF
         return F.coalesce(F.col(c), F.lit(0))
 
     findings = [_finding("missing_date", "fail", None, z("n_missing"))]
-    findings += [_finding("non_numeric", "fail", c, z(f"null_{c}")) for c in VALUE_COLUMNS]
+    findings += [_finding("non_numeric", "fail", c, z(f"null_{c}")) for c in values]
     findings += [_finding("negative_total", "fail", None, z("neg_total"), F.col("min_total"))]
-    findings += [_finding("negative_component", "warn", c, z(f"neg_{c}"), F.col(f"min_{c}")) for c in COMPONENTS]
+    findings += [_finding("negative_component", "warn", c, z(f"neg_{c}"), F.col(f"min_{c}")) for c in components]
     findings += [_finding("reconciliation", "warn", None, z("n_off"), F.col("worst_off"))]
     findings += [_finding("profile", "info", None, z("n"))]
     out = per_feed.select("feed_id", F.inline(F.array(*findings)))
     return out.filter((F.col("n_rows") > 0) | (F.col("rule") == "profile"))
 
 
-def offending_rows_wide(history: DataFrame, atol=ATOL, rtol=RTOL) -> DataFrame:
+def offending_rows_wide(history: DataFrame, atol=ATOL, rtol=RTOL, components=COMPONENTS) -> DataFrame:
     """Each wide row breaking a rule, with the rules it breaks in fixed order.
 
     severity is 'fail' when non_numeric or negative_total is among them.
     """
-    df = reconciliation_flags(history, atol, rtol)
+    df = reconciliation_flags(history, atol, rtol, components)
     rules = F.array(
-        F.when(F.greatest(*[F.col(c).isNull() for c in VALUE_COLUMNS]), F.lit("non_numeric")),
+        F.when(F.greatest(*[F.col(c).isNull() for c in (*components, "total")]), F.lit("non_numeric")),
         F.when(F.col("total") < 0, F.lit("negative_total")),
-        F.when(F.coalesce(F.greatest(*[F.col(c) < 0 for c in COMPONENTS]), F.lit(False)), F.lit("negative_component")),
+        F.when(F.coalesce(F.greatest(*[F.col(c) < 0 for c in components]), F.lit(False)), F.lit("negative_component")),
         F.when(F.col("off"), F.lit("reconciliation")),
     )
     df = df.withColumn("rules", F.filter(rules, lambda r: r.isNotNull())).filter(F.size("rules") > 0)

@@ -1,4 +1,4 @@
-"""The CSV store, the merged history, and what the fetch log keeps of failed or rejected attempts."""
+"""The CSV store, the merged history, what the fetch log keeps of failed or rejected attempts, and rules for other components."""
 
 import datetime as dt
 import os
@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from snapline.config import KEY, VALUE_COLUMNS
-from snapline.operators import ingest
+from snapline.operators import ingest, quality
 from snapline.plans import fetching, landing
 from snapline.plans.common import history
 from snapline.sources import fetchlog, outputs
@@ -78,3 +78,14 @@ def test_quarantine_keeps_the_whole_body(spark):
     log = fetchlog.classify(_log(spark, [(1, 200, None, "total,tips\n1,2\n3,4\n")]))
     row = ingest.rejected_bodies(log).select("lines", F.col("unknown")).first()
     assert (row.lines, row.unknown) == (["total,tips", "1,2", "3,4"], ["tips"])
+
+
+def test_wide_rules_cover_other_components(spark):
+    # Made-up holdings with a component that the stored tables lack.
+    day = dt.date(2020, 1, 1)
+    rows = spark.createDataFrame([(7, day, 10, -5000, 90000)], "feed_id long, as_of_date date, bills long, tips long, total long")
+    typed = rows.select(*KEY, *[F.col(c).cast("decimal(24,2)").alias(c) for c in ("bills", "tips", "total")])
+    found = {(r.rule, r.subject) for r in quality.wide_findings(typed, components=("bills", "tips")).collect()}
+    assert found == {("negative_component", "tips"), ("reconciliation", None), ("profile", None)}
+    row = quality.offending_rows_wide(typed, components=("bills", "tips")).first()
+    assert row.rules == ["negative_component", "reconciliation"]
