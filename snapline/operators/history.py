@@ -16,13 +16,14 @@ of a hot key into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapline.config import KEY, VALUE_COLUMNS
 from snapline.functions.parse import amount, iso_date
 
 ORDER = ("batch_id", "line_no")
+VERSION_BLOCK = 4096  # batch ids whose copies of a date are merged before the whole date is looked at
 
 
 def coerce_landing(landing: DataFrame, extra: tuple[str, ...] = (), values=VALUE_COLUMNS) -> DataFrame:
@@ -83,6 +84,38 @@ def undated_rows(landing: DataFrame) -> DataFrame:
     return distinct_rows(landing.filter(iso_date("as_of_date").isNull()))
 
 
+def _merge_runs(rows: DataFrame, block: Column) -> DataFrame:
+    """Merge neighbours with equal amounts, in ingest order within each date's ``block``."""
+    ordered = Window.partitionBy(*KEY, "block").orderBy(*ORDER)
+    amounts = F.struct(*VALUE_COLUMNS)
+    marked = rows.withColumn("block", block).withColumn("starts", (~F.lag(amounts).over(ordered).eqNullSafe(amounts)).cast("int"))
+    runs = marked.withColumn("run", F.sum("starts").over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    merged = runs.groupBy(*KEY, "block", "run").agg(
+        F.min(F.struct(*ORDER, "landed_at", *VALUE_COLUMNS)).alias("first"), F.sum("n_rows").alias("n_rows")
+    )
+    return merged.select(*KEY, "first.*", "n_rows")
+
+
+def version_history(landing: DataFrame) -> DataFrame:
+    """Every revision of each feed and date, numbered from 1 in ingest order.
+
+    A version ends when a row with other amounts lands; going back to earlier
+    amounts starts a new one.  ``valid_from`` and ``valid_to`` are the landing
+    times of its first row and of the next version's, null for the last.
+
+    Copies are merged within blocks of files first, so a date that lands
+    unchanged in very many files reaches its last task as one row per block.
+    """
+    typed = coerce_landing(landing, extra=("landed_at",)).filter(F.col("as_of_date").isNotNull())
+    rows = distinct_rows(typed).withColumn("n_rows", F.lit(1).cast("bigint"))
+    versions = _merge_runs(_merge_runs(rows, F.floor(F.col("batch_id") / VERSION_BLOCK)), F.lit(0))
+    ordered = Window.partitionBy(*KEY).orderBy(*ORDER)
+    return versions.select(
+        *KEY, F.row_number().over(ordered).alias("version"), *VALUE_COLUMNS, "n_rows",
+        F.col("landed_at").alias("valid_from"), F.lead("landed_at").over(ordered).alias("valid_to"),
+    )
+
+
 def load_wide(history: DataFrame) -> DataFrame:
     """The analytics load L: H with every missing amount, total included, set to 0.
 

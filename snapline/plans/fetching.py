@@ -35,13 +35,20 @@ def ok_bodies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fetchlog.distinct_attempts(ok)
 
 
-def staged_attempts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The classified fetch log written once: every attempt without its raw body,
-    with parsed lines kept for successful attempts only.  Outcomes, skipped
-    periods, parsing and quarantine then read stored rows instead of
-    re-reading and re-parsing the log."""
+def of_kind(attempts: DataFrame, runs: DataFrame, kind: str) -> DataFrame:
+    """The attempts of runs of one kind."""
+    return attempts.join(runs.filter(F.col("kind") == kind).select("run_id"), "run_id", "left_semi")
+
+
+def staged_attempts(spark: SparkSession, tables_dir: str, kind: str | None = None) -> DataFrame:
+    """The classified fetch log, or that of one kind of run, written once: every
+    attempt without its raw body, with parsed lines kept for successful attempts
+    only.  Outcomes, skipped periods, parsing and quarantine then read stored
+    rows instead of re-reading and re-parsing the log."""
     c = fetchlog.classify(tables.fetch_attempts(spark, tables_dir))
     c = c.withColumn("lines", F.when(F.col("ok"), F.col("lines"))).drop("body")
+    if kind is not None:
+        c = of_kind(c, tables.fetch_runs(spark, tables_dir), kind)
     return outputs.stage(c, spark, "fetch_attempts_classified")
 
 
@@ -90,12 +97,13 @@ def header_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stamp_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per parsed data line: the date a backfill stamps and the date an update keeps."""
-    lines = payloads.data_lines(payloads.with_header(ok_bodies(spark, tables_dir)))
+    ok = fetchlog.classify(tables.fetch_attempts(spark, tables_dir)).filter(F.col("ok"))
+    lines = payloads.data_lines(payloads.with_header(ok))
     has = F.array_contains("names", "as_of_date")
     idx = F.array_position("names", "as_of_date")
     body_date = F.when(idx > 0, iso_date(F.get("cells", (idx - 1).cast("int"))))
     df = lines.select("attempt_id", "line_no", "feed_id", "requested_date", has.alias("has_date_column"),
-                      body_date.alias("body_date"))
+                      body_date.alias("body_date")).distinct()  # log lines occur again; only the dates are shuffled
     return df.select(
         "*",
         F.col("requested_date").alias("backfill_date"),
@@ -136,16 +144,16 @@ def _backfill(staged: DataFrame, runs: DataFrame, started=None) -> DataFrame:
     return ingest.history_from_fetches(picked, "backfill")
 
 
-def run_backfill(spark: SparkSession, tables_dir: str, store_path: str | None = None) -> dict[str, str]:
+def run_backfill(spark: SparkSession, tables_dir: str, store_path: str | None = None,
+                 attempts: DataFrame | None = None) -> dict[str, str]:
     """Backfill the wide history from recorded backfill responses.
 
     Writes, in order: the quarantine of mismatched bodies, the skipped
     periods with their last failure, then the history (appending only dates
-    the store lacks, so a rerun never changes a stored row).
+    the store lacks, so a rerun never changes a stored row).  ``attempts`` are
+    the staged attempts of backfill runs, where they are at hand.
     """
-    staged = staged_attempts(spark, tables_dir)
-    runs = tables.fetch_runs(spark, tables_dir)
-    backfill_attempts = staged.join(runs.filter(F.col("kind") == "backfill").select("run_id"), "run_id", "left_semi")
+    backfill_attempts = staged_attempts(spark, tables_dir, "backfill") if attempts is None else attempts
     rejected = outputs.write_parquet(ingest.rejected_bodies(backfill_attempts), outputs.new_path(spark, "rejected_bodies"))
     skipped = outputs.write_parquet(
         fetchlog.skipped_periods(backfill_attempts.drop("lines")), outputs.new_path(spark, "skipped_periods")
@@ -187,7 +195,7 @@ def backfill_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 def backfill_rerun(spark: SparkSession, tables_dir: str, cutoff: _dt.datetime = DEFAULT_RERUN_CUTOFF) -> DataFrame:
     """Store from backfill runs started before ``cutoff``, then rerun with the later
     runs on top: only missing dates are appended."""
-    staged = staged_attempts(spark, tables_dir)
+    staged = staged_attempts(spark, tables_dir, "backfill")
     runs = tables.fetch_runs(spark, tables_dir)
     store_path = outputs.new_path(spark, "fetch_history")
     append_new(spark, _backfill(staged, runs, (None, cutoff)), store_path)
@@ -196,16 +204,15 @@ def backfill_rerun(spark: SparkSession, tables_dir: str, cutoff: _dt.datetime =
     return spark.read.parquet(store_path)
 
 
-def run_update(spark: SparkSession, tables_dir: str, store_path: str) -> dict[str, str]:
+def run_update(spark: SparkSession, tables_dir: str, store_path: str, attempts: DataFrame | None = None) -> dict[str, str]:
     """Apply recorded update runs to the store at ``store_path``.
 
     Feeds without stored rows are refused and reported; update periods that
     failed are returned as skipped; new dates are appended; wide and long
-    outputs are refreshed afterwards.
+    outputs are refreshed afterwards.  ``attempts`` are the staged attempts of
+    update runs, where they are at hand.
     """
-    staged = staged_attempts(spark, tables_dir)
-    runs = tables.fetch_runs(spark, tables_dir)
-    updates = staged.join(runs.filter(F.col("kind") == "update").select("run_id"), "run_id", "left_semi")
+    updates = staged_attempts(spark, tables_dir, "update") if attempts is None else attempts
     store = _read_store(spark, store_path)
     if store is None:
         raise MissingStore(f"no stored history at {store_path}: run a backfill first")
@@ -224,13 +231,14 @@ def run_update(spark: SparkSession, tables_dir: str, store_path: str) -> dict[st
 
 def incremental_update(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Backfill, then apply the update runs on top; returns the updated store."""
-    store = run_backfill(spark, tables_dir)["history"]
-    return spark.read.parquet(run_update(spark, tables_dir, store)["history"])
+    staged, runs = staged_attempts(spark, tables_dir), tables.fetch_runs(spark, tables_dir)
+    store = run_backfill(spark, tables_dir, attempts=of_kind(staged, runs, "backfill"))["history"]
+    return spark.read.parquet(run_update(spark, tables_dir, store, of_kind(staged, runs, "update"))["history"])
 
 
 def pending_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each update run, the periods due after the backfilled mark through the run's date."""
-    staged = staged_attempts(spark, tables_dir)
+    staged = staged_attempts(spark, tables_dir, "backfill")
     runs = tables.fetch_runs(spark, tables_dir)
     marks = periods.marks(_backfill(staged, runs))
     return periods.pending_periods(marks, runs.filter(F.col("kind") == "update"), tables.feeds(spark, tables_dir))

@@ -117,6 +117,11 @@ def revision_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.revision_audit(typed_landing(spark, tables_dir))
 
 
+def version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every revision of each feed and date with the time it was valid."""
+    return hist.version_history(tables.landing_rows(spark, tables_dir))
+
+
 def duplicate_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feed dates delivered more than once, with files and distinct versions."""
     return audit.duplicate_dates(typed_landing(spark, tables_dir))

@@ -226,6 +226,21 @@ SELECT d.batch_id, d.line_no, d.feed_id, d.as_of_date, s.batch_id AS survivor_ba
 FROM dated d JOIN surv s USING (feed_id, as_of_date)
 WHERE (d.batch_id, d.line_no) <> (s.batch_id, s.line_no) AND {_CHANGED} > 0"""
 
+_UNCHANGED = " AND ".join(f"{c} IS NOT DISTINCT FROM lag({c}) OVER w" for c in _VALUES)
+
+VERSION_HISTORY_SQL = f"""WITH typed AS (
+  SELECT DISTINCT batch_id, line_no, landed_at, feed_id, {_date('as_of_date')} AS as_of_date, {_TYPED} FROM landing_rows),
+marked AS (
+  SELECT *, CASE WHEN lag(batch_id) OVER w IS NOT NULL AND {_UNCHANGED} THEN 0 ELSE 1 END AS starts
+  FROM typed WHERE as_of_date IS NOT NULL
+  WINDOW w AS (PARTITION BY feed_id, as_of_date ORDER BY batch_id, line_no)),
+numbered AS (
+  SELECT *, CAST(sum(starts) OVER (PARTITION BY feed_id, as_of_date ORDER BY batch_id, line_no) AS INT) AS version FROM marked),
+counted AS (SELECT *, count(*) OVER (PARTITION BY feed_id, as_of_date, version) AS n_rows FROM numbered)
+SELECT feed_id, as_of_date, version, {_V}, n_rows, landed_at AS valid_from,
+       lead(landed_at) OVER (PARTITION BY feed_id, as_of_date ORDER BY version) AS valid_to
+FROM counted WHERE starts = 1"""
+
 LATE_ARRIVALS_SQL = f"""WITH {_SURVIVOR_CTE},
 landed AS (SELECT DISTINCT batch_id, line_no, CAST(landed_at AT TIME ZONE 'UTC' AS DATE) AS landed_day FROM landing_rows),
 late AS (SELECT d.* FROM dated d JOIN landed l USING (batch_id, line_no) WHERE date_diff('day', d.as_of_date, l.landed_day) > 30)

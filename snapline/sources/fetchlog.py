@@ -96,10 +96,19 @@ def finish_outcomes(g: DataFrame, base: float = BACKOFF_BASE, keep: tuple[str, .
 def skipped_periods(classified: DataFrame) -> DataFrame:
     """Periods whose attempts all failed, with the last attempt's number,
     reason, error text and status, so a later backfill can fill them."""
-    g = classified.groupBy(*PERIOD).agg(
+    return finish_skipped(classified.groupBy(*PERIOD).agg(*failure_aggregates()))
+
+
+def failure_aggregates() -> list[Column]:
+    """What :func:`finish_skipped` needs of a period's attempts; repeated log lines change nothing."""
+    return [
         F.max(F.col("ok").cast("int")).alias("_any_ok"),
         F.max(F.struct("attempt_no", "reason", "error", "http_status")).alias("_last"),
-    )
+    ]
+
+
+def finish_skipped(g: DataFrame) -> DataFrame:
+    """Turn :func:`failure_aggregates` into rows of the periods that no attempt fetched."""
     return g.filter(F.col("_any_ok") == 0).select(
         *PERIOD,
         F.col("_last.attempt_no").alias("attempts"),

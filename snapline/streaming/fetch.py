@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from snapline.config import KEY, VALUE_COLUMNS
 from snapline.operators import ingest
 from snapline.operators.history import keep_first
-from snapline.sources import fetchlog, payloads
+from snapline.sources import fetchlog, outputs, payloads
 from snapline.sources.tables import SCHEMAS
 from snapline.streaming.changelog import latest_per_key, read_epochs, write_epoch
 
@@ -35,10 +35,10 @@ def attempt_stream(spark: SparkSession, folder: str, max_files_per_trigger: int
 
 
 def run_outcome_stream(spark: SparkSession, folder: str, changes: str, checkpoint: str,
-                       max_files_per_trigger: int | None = None) -> None:
-    """Maintain per-period outcome aggregates; each micro-batch upserts changed periods."""
+                       max_files_per_trigger: int | None = None, aggregates=fetchlog.period_aggregates) -> None:
+    """Maintain ``aggregates`` per period; each micro-batch upserts changed periods."""
     classified = fetchlog.classify(attempt_stream(spark, folder, max_files_per_trigger)).drop("body", "lines")
-    agg = classified.groupBy(*fetchlog.PERIOD).agg(*fetchlog.period_aggregates())
+    agg = classified.groupBy(*fetchlog.PERIOD).agg(*aggregates())
     q = (
         agg.writeStream.outputMode("update")
         .foreachBatch(lambda df, epoch_id: write_epoch(df, changes, epoch_id))
@@ -55,6 +55,22 @@ def outcomes_view(spark: SparkSession, changes: str) -> DataFrame:
     return fetchlog.finish_outcomes(latest)
 
 
+def run_skip_stream(spark: SparkSession, folder: str, changes: str, checkpoint: str,
+                    max_files_per_trigger: int | None = None) -> None:
+    """Maintain what is known of each period's failures, for :func:`skipped_updates`."""
+    run_outcome_stream(spark, folder, changes, checkpoint, max_files_per_trigger, fetchlog.failure_aggregates)
+
+
+def skipped_updates(spark: SparkSession, changes: str, runs: DataFrame) -> DataFrame:
+    """Periods of update runs that no attempt has fetched so far, written as a table and read back.
+
+    A period leaves the list once a later micro-batch brings a successful attempt.
+    """
+    latest = latest_per_key(read_epochs(spark, changes), list(fetchlog.PERIOD))
+    updates = runs.filter(F.col("kind") == "update").select("run_id")
+    return outputs.stage(fetchlog.finish_skipped(latest).join(updates, "run_id", "left_semi"), spark, "update_skipped_periods")
+
+
 CANDIDATE_COLUMNS = [*KEY, "run_id", "attempt_no", "line_no", "rejected", *VALUE_COLUMNS]
 
 

@@ -84,7 +84,11 @@ class LandingIngest:
             if s.quarantine:
                 q = read_epochs(spark, s.quarantine, upto=epoch_id)
                 undated = q.join(feeds, "feed_id", "left_semi").select("feed_id", "batch_id", "line_no").distinct()
-            write_epoch(quality.wide_findings(h, undated), s.findings, epoch_id)
+            findings = quality.wide_findings(h, undated)
+            before = read_epochs(spark, s.findings, before=epoch_id)
+            if before is not None:
+                findings = findings.unionByName(compact_findings(before).drop("epoch").join(feeds, "feed_id", "left_anti"))
+            write_epoch(findings, s.findings, epoch_id)
 
 
 def compact_history(rows: DataFrame) -> DataFrame:
@@ -100,9 +104,8 @@ def compact_marks(rows: DataFrame) -> DataFrame:
 
 
 def compact_findings(rows: DataFrame) -> DataFrame:
-    """Reducer for the findings changelog: each feed's rows of its latest epoch."""
-    latest = rows.groupBy("feed_id").agg(F.max("epoch").alias("epoch"))
-    return rows.join(latest, ["feed_id", "epoch"], "left_semi")
+    """Reducer for the findings changelog: the latest epoch, which holds every feed's findings."""
+    return rows.join(rows.agg(F.max("epoch").alias("epoch")), "epoch", "left_semi")
 
 
 def history_view(spark: SparkSession, path: str, upto: int | None = None) -> DataFrame:
@@ -119,10 +122,8 @@ def long_view(spark: SparkSession, path: str) -> DataFrame:
 
 
 def findings_view(spark: SparkSession, path: str) -> DataFrame:
-    """Current findings: for each feed, the rows written by its latest micro-batch."""
-    df = read_epochs(spark, path)
-    latest = df.groupBy("feed_id").agg(F.max("epoch").alias("epoch"))
-    return df.join(latest, ["feed_id", "epoch"], "left_semi").drop("epoch")
+    """Current findings of all feeds: each micro-batch replaces the whole table."""
+    return compact_findings(read_epochs(spark, path)).drop("epoch")
 
 
 def run_landing_stream(spark: SparkSession, folder: str, sinks: LandingSinks, checkpoint: str,

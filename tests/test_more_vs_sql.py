@@ -10,6 +10,7 @@ from tests.helpers import assert_matches_sql
 
 CASES = [
     (landing.revision_audit, ref.REVISION_AUDIT_SQL),
+    (landing.version_history, ref.VERSION_HISTORY_SQL),
     (landing.late_arrivals, ref.LATE_ARRIVALS_SQL),
     (landing.check_date_order, ref.CHECK_DATE_ORDER_SQL),
     (landing.approx_stored_dates, ref.APPROX_STORED_DATES_SQL),

@@ -77,6 +77,8 @@ def test_landing_stream_restart_and_replay(spark):
     assert undated == 1
     f = {(r.feed_id, r.rule, r.subject): r.n_rows for r in lstream.findings_view(spark, sinks.findings).collect()}
     assert f[(7, "missing_date", None)] == 1 and f[(7, "non_numeric", "total")] == 1 and f[(7, "profile", None)] == 4
+    # Each micro-batch writes all findings: those of feeds it does not touch are carried over.
+    assert f[(8, "profile", None)] == 1
 
 
 def test_out_of_order_files_still_keep_the_oldest_copy(spark):
