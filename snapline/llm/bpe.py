@@ -11,10 +11,12 @@ from __future__ import annotations
 import base64
 import os
 from array import array
+from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +25,7 @@ from pyspark.sql import functions as F
 from snapline.llm.segments import pieces
 
 MEMO_PIECES = 300_000  # distinct pieces a worker remembers before it starts afresh
+TEXTS_AT_ONCE = 256
 
 
 class PerfectHash:
@@ -166,11 +169,28 @@ def decode(ids: Column, bpe: Broadcast) -> Column:
     return run(ids)
 
 
+def round_trip(documents: DataFrame, bpe: Broadcast) -> DataFrame:
+    """``doc_id``, the ``ids`` of each text and the bytes ``decoded`` from them.
+
+    Each text is encoded once, and results leave the worker a few hundred texts
+    at a time, so it never holds those of a whole batch.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                part = batch.slice(at, TEXTS_AT_ONCE)
+                ids = [bpe.value.encode(t) for t in part.column(1).to_pylist()]
+                decoded = pa.array(map(bpe.value.decode, ids), pa.binary())
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(ids, pa.list_(pa.int32())), decoded], ["doc_id", "ids", "decoded"])
+
+    kind = documents.schema["doc_id"].dataType.simpleString()
+    return documents.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, ids array<int>, decoded binary")
+
+
 def round_trip_report(spark: SparkSession, documents: DataFrame, ranks: bytes) -> DataFrame:
     """Token count of each document and digests of its ids and of the text decoded from them."""
-    bpe = load(spark, ranks)
-    encoded = documents.select("doc_id", encode(F.col("text"), bpe).alias("ids"))
-    return encoded.select("doc_id", "ids", decode(F.col("ids"), bpe).alias("decoded")).select(
+    return round_trip(documents, load(spark, ranks)).select(
         "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
