@@ -17,6 +17,16 @@ from pyspark.sql import functions as F
 
 CONTEXT_CHARS = 40
 
+#: Characters of an account number by country code, without spaces.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC",
+    32: "LC", 33: "RU",
+}
+_IBAN = "|".join(rf"(?:{codes.replace(' ', '|')})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{n - 4}}}" for n, codes in IBAN_LENGTHS.items())
+
 
 @dataclass(frozen=True)
 class Kind:
@@ -26,6 +36,7 @@ class Kind:
     pattern: str
     gate: str  # a cheap pattern or text without which nothing can match
     context: str  # words that speak for this kind
+    group: int = 0  # the part of a match that is the span; it may reach past the match, so that spans can be tried inside it
 
 
 KINDS = (
@@ -36,8 +47,9 @@ KINDS = (
     Kind("card", r"(?<![0-9])(?<![0-9][\x20-])[0-9](?:[\x20-]?[0-9]){12,18}+(?![\x20-]?[0-9])", "",
          r"\b(card|visa|mastercard|credit|debit|karte|carte|tarjeta)\b"),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", "+", r"\b(phone|tel|call|mobile|fax|telefon)\b"),
-    Kind("iban", r"(?<![A-Z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}+(?![A-Za-z0-9])", "",
-         r"\b(iban|account|bank|konto|compte|cuenta)\b"),
+    # The country tells where the number ends, whatever follows it.  Only its first four characters are passed over.
+    Kind("iban", rf"(?<![A-Z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?=({_IBAN})(?![A-Za-z0-9])).{{4}}", "",
+         r"\b(iban|account|bank|konto|compte|cuenta)\b", 1),
 )
 
 
@@ -76,10 +88,12 @@ def _spans(text: Column, kind: Kind) -> Column:
 
     The text between matches and the matches alternate, so their lengths add
     up to the positions.  The score is 0.8, and 0.95 after a supporting word.
+    A span that begins inside a confirmed one is left out.
     """
     pattern = F.lit(kind.pattern)
     pieces = F.arrays_zip(
-        F.split(text, kind.pattern, -1).alias("gap"), F.regexp_extract_all(text, pattern, F.lit(0)).alias("hit")
+        F.split(text, kind.pattern, -1).alias("gap"), F.regexp_extract_all(text, pattern, F.lit(kind.group)).alias("hit"),
+        *([F.regexp_extract_all(text, pattern, F.lit(0)).alias("match")] if kind.group else []),
     )
 
     def step(acc: Column, piece: Column) -> Column:
@@ -88,7 +102,11 @@ def _spans(text: Column, kind: Kind) -> Column:
         near = F.lower(F.right(piece["gap"], F.lit(CONTEXT_CHARS))).rlike(kind.context)
         span = F.struct(start.alias("start"), end.alias("end"), F.when(near, 0.95).otherwise(0.8).alias("score"))
         keep = piece["hit"].isNotNull() & _confirmed(kind.name, piece["hit"])
-        return F.struct(end.alias("at"), F.when(keep, F.concat(acc["spans"], F.array(span))).otherwise(acc["spans"]).alias("spans"))
+        passed = end
+        if kind.group:
+            keep &= start >= F.coalesce(F.try_element_at(acc["spans"], F.lit(-1))["end"], F.lit(0))
+            passed = start + F.coalesce(F.length(piece["match"]), F.lit(0))
+        return F.struct(passed.alias("at"), F.when(keep, F.concat(acc["spans"], F.array(span))).otherwise(acc["spans"]).alias("spans"))
 
     none = F.array().cast(_SPANS)
     found = F.aggregate(pieces, F.struct(F.lit(0).alias("at"), none.alias("spans")), step)["spans"]

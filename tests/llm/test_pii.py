@@ -63,6 +63,19 @@ def test_account_numbers_need_their_check_digits(spark):
     assert got == [[(4, 31, 0.8)], [], [(0, 22, 0.8)]]
 
 
+def test_account_numbers_end_where_their_country_says(spark):
+    numbers = ["GB82WEST12345698765432", "DE89 3704 0044 0532 0130 00", "NO93 8601 1117 947", "FR14 2004 1010 0505 0001 3M02 606"]
+    after = [" Thanks", " BIC COBADEFFXXX", " 250 EUR", " A", ", Konto", " DE89370400440532013000", "\n", ""]
+    given = [f"{before}{n}{a}" for n in numbers for a in after for before in ("to ", "SE12 ", "IBAN ")]
+    for r in pii.find_pii(documents(spark, given)).collect():
+        text = given[r.doc_id]
+        want = [n for n in numbers if n in text] + ["DE89370400440532013000"] * text.endswith(" DE89370400440532013000")
+        assert [text[s.start:s.end] for s in r.pii.iban] == want, text
+    joined = ["GB82WEST12345698765432Thanks", "GB82WEST123456987654321", "xGB82WEST12345698765432", "AGB82WEST12345698765432"]
+    assert [len(r.pii.iban) for r in pii.find_pii(documents(spark, joined)).orderBy("doc_id").collect()] == [0, 0, 1, 0]
+    assert pii.mask_pii(documents(spark, ["an DE89 3704 0044 0532 0130 00 Danke"])).first().text == "an <IBAN> Danke"
+
+
 def test_context_words_raise_the_score(spark):
     given = ["my phone is +1 (555) 010-9999", "the code is +1 (555) 010-9999"]
     got = [r.pii.phone[0].score for r in pii.find_pii(documents(spark, given)).orderBy("doc_id").collect()]
