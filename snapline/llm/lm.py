@@ -1,7 +1,9 @@
 """Bigram language model with interpolated modified Kneser-Ney smoothing.
 
 Spark counts the words and word pairs of a corpus and writes them as sorted
-arrays of hashes, cut into buckets by the hash of the first word.  Workers map
+arrays of hashes, cut into buckets by the hash of the first word.  Pairs of a
+frequent first word are cut by the hash of both words, so that no bucket grows
+with the number of words that follow it.  Workers map
 these files into memory and read only the pages their texts need, so a model
 may be larger than a worker's memory.  The folder must be one that executors
 reach by path, such as a mounted shared file system.
@@ -24,6 +26,8 @@ from snapline.sources.outputs import new_path, stage
 
 TOKENS_AT_ONCE = 3_000_000
 BYTES_PER_BUCKET = 8_000_000
+FREQUENT = 1 / 32  # occurrences per byte of a bucket from which a first word's pairs are spread
+SAMPLE_BYTES, SAMPLE_SHARE = 5_000_000, 0.01  # text that frequent words are looked for in, at least
 END, START = (np.uint64(xxhash.xxh3_64_intdigest(x)) for x in (b"\n end", b"\n start"))  # no word holds white space
 _SHORT = np.uint64(16)  # pairs keep 48 bits of each word's hash
 
@@ -75,6 +79,7 @@ class Model:
     pair_discounts: tuple[float, float, float]
     word_discounts: tuple[float, float, float]
     rest: float  # probability left to words never seen after another
+    frequent: np.ndarray  # first words, ascending, whose pairs are spread over all buckets
 
 
 def _discounts(counts_of_counts: list[int]) -> tuple[float, float, float]:
@@ -84,6 +89,28 @@ def _discounts(counts_of_counts: list[int]) -> tuple[float, float, float]:
     return tuple(min(max(k + 1 - (k + 2) * y * n[k + 1] / n[k], 0.05), k + 1) for k in range(3))
 
 
+def _frequent_firsts(documents: DataFrame, size: int) -> np.ndarray:
+    """First words of very many pairs, estimated from a sample; a miss costs balance, not correctness."""
+    share = min(1.0, max(SAMPLE_SHARE, SAMPLE_BYTES / max(size, 1)))
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            held = [hashes(t) for t in batch.text]
+            if held:
+                first, times = np.unique(_before(held, np.concatenate(held)) >> _SHORT, return_counts=True)
+                yield pd.DataFrame({"first": first.astype(np.int64), "times": times})
+
+    counts = documents.select("text").sample(share, 0).mapInPandas(count, "first bigint, times bigint").groupBy("first").agg(F.sum("times").alias("times"))
+    found = counts.where(F.col("times") > share * FREQUENT * BYTES_PER_BUCKET).select("first").collect()
+    return np.array(sorted(r[0] for r in found), np.uint64)
+
+
+def _buckets(first: np.ndarray, keys: np.ndarray, frequent: np.ndarray, bits: int) -> np.ndarray:
+    """Where pairs are stored, from their shortened first words and their keys."""
+    shift = np.uint64(64 - bits)
+    return np.where(np.isin(first, frequent), keys >> shift, first >> (shift - _SHORT))
+
+
 def train(spark: SparkSession, documents: DataFrame) -> Model:
     """Count all whole texts of ``documents`` (column ``text``).
 
@@ -99,6 +126,7 @@ def train(spark: SparkSession, documents: DataFrame) -> Model:
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = max(2, int(np.ceil(np.log2(max(size, 1) / BYTES_PER_BUCKET + 1))))
     shift = np.uint64(64 - bits)
+    frequent = _frequent_firsts(documents, size)
 
     def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held, n = [], 0
@@ -112,10 +140,13 @@ def train(spark: SparkSession, documents: DataFrame) -> Model:
             times = np.diff(at, append=len(first))
             single, single_times = np.unique(words, return_counts=True)
             first, second = first[at], second[at]
-            rows = []
+            to = _buckets(first, _pair_keys(first, second), frequent, bits)
+            order = np.argsort(to, kind="stable")
+            first, second, times = first[order], second[order], times[order]
+            ends = np.arange((1 << bits) + 1, dtype=np.uint64)
+            pair_cuts, word_cuts, rows = np.searchsorted(to[order], ends), np.searchsorted(single >> shift, ends), []
             for b in range(1 << bits):
-                lo, hi = np.searchsorted(first >> (shift - _SHORT), [b, b + 1])
-                a, z = np.searchsorted(single >> shift, [b, b + 1])
+                (lo, hi), (a, z) = pair_cuts[b:b + 2], word_cuts[b:b + 2]
                 if hi > lo or z > a:
                     runs = _runs(first[lo:hi]) if hi > lo else np.zeros(0, np.int64)
                     rows.append((b, _packed(first[lo:hi][runs]), _packed(np.diff(runs, append=hi - lo), np.uint32),
@@ -155,30 +186,38 @@ def train(spark: SparkSession, documents: DataFrame) -> Model:
         b = int(key[0])
         _save(folder, f"pairs-{b}", keys[by_key])
         _save(folder, f"pair_times-{b}", times[by_key].astype(np.uint32))
-        _save(folder, f"firsts-{b}", first[starts])
-        _save(folder, f"follow-{b}", np.stack(follow, 1).astype(np.int64).reshape(-1, 4))
+        firsts, follow = first[starts], np.stack(follow, 1).astype(np.int64).reshape(-1, 4)
+        spread = np.isin(firsts, frequent)
+        _save(folder, f"firsts-{b}", firsts[~spread])
+        _save(folder, f"follow-{b}", follow[~spread])
         _save(folder, f"words-{b}", words)
         _save(folder, f"word_times-{b}", word_times)
         seen, kinds = np.unique(second, return_counts=True)
         to = (seen >> (shift - _SHORT)).astype(np.int64)
         cuts = _runs(to)
-        out = [(int(to[a]), _packed(seen[a:z]), _packed(kinds[a:z], np.uint32)) for a, z in zip(cuts, [*cuts[1:], len(to)])]
+        out = [(int(to[a]), _packed(seen[a:z]), _packed(kinds[a:z], np.uint32), b"", b"") for a, z in zip(cuts, [*cuts[1:], len(to)])]
+        out += [(int(w >> (shift - _SHORT)), b"", b"", _packed(w), _packed(f, np.int64)) for w, f in zip(firsts[spread], follow[spread])]
         totals = [int(word_times.sum()), len(words), len(keys), *((times == k).sum() for k in range(1, 5))]
-        out = pd.DataFrame([(-1, b"", b""), *out], columns=["bucket", "seen", "kinds"])
+        out = pd.DataFrame([(-1, b"", b"", b"", b""), *out], columns=["bucket", "seen", "kinds", "firsts", "follow"])
         out["totals"] = [[int(t) for t in totals]] + [None] * (len(out) - 1)
         return out
 
     def continuations(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        """How many different words come before each word."""
+        """How many different words come before each word, and what follows each frequent first word in all buckets."""
         seen, inverse = np.unique(np.frombuffer(b"".join(rows.seen), np.uint64), return_inverse=True)
         kinds = np.bincount(inverse, np.frombuffer(b"".join(rows.kinds), np.uint32), len(seen)).astype(np.int64)
         _save(folder, f"seconds-{int(key[0])}", seen)
         _save(folder, f"kinds-{int(key[0])}", kinds)
+        firsts, inverse = np.unique(np.frombuffer(b"".join(rows.firsts), np.uint64), return_inverse=True)
+        follow = np.zeros((len(firsts), 4), np.int64)
+        np.add.at(follow, inverse, np.frombuffer(b"".join(rows.follow), np.int64).reshape(-1, 4))
+        _save(folder, f"spread_firsts-{int(key[0])}", firsts)
+        _save(folder, f"spread_follow-{int(key[0])}", follow)
         return pd.DataFrame({"totals": [[int((kinds == k).sum()) for k in range(1, 5)] + [len(kinds)]]})
 
     counted = documents.select("text").mapInPandas(
         partial, "bucket int, first binary, spans binary, high binary, low binary, times binary, words binary, word_times binary")
-    merged = stage(counted.groupBy("bucket").applyInPandas(merge, "bucket int, seen binary, kinds binary, totals array<bigint>"), spark, "language_model_pairs")
+    merged = stage(counted.groupBy("bucket").applyInPandas(merge, "bucket int, seen binary, kinds binary, firsts binary, follow binary, totals array<bigint>"), spark, "language_model_pairs")
 
     def sums(rows: DataFrame, n: int) -> list[int]:
         return [int(x or 0) for x in rows.agg(*[F.sum(F.col("totals")[i]) for i in range(n)]).first()]
@@ -187,7 +226,7 @@ def train(spark: SparkSession, documents: DataFrame) -> Model:
     *kinds, seconds = sums(merged.where("bucket >= 0").groupBy("bucket").applyInPandas(continuations, "totals array<bigint>"), 5)
     d = _discounts(kinds)
     left = (d[0] * kinds[0] + d[1] * kinds[1] + d[2] * (seconds - kinds[0] - kinds[1])) / pairs if pairs else 1.0
-    return Model(folder, bits, tokens, words, pairs, _discounts(times), d, left)
+    return Model(folder, bits, tokens, words, pairs, _discounts(times), d, left, frequent)
 
 
 def _save(folder: str, name: str, values: np.ndarray) -> None:
@@ -230,9 +269,11 @@ def score_texts(model: Model, texts: list[str | None]) -> pd.DataFrame:
     after_any = (np.maximum(kinds - discount[np.minimum(kinds, 3)], 0) / max(model.pairs, 1) + model.rest / (model.words + 1))[where]
     before = _before(held, words)
     first, back = np.unique(before >> _SHORT, return_inverse=True)
-    follow = _look_up(model, first >> (shift - _SHORT), first, "firsts", "follow", 4)
+    home = first >> (shift - _SHORT)
+    follow = _look_up(model, home, first, "firsts", "follow", 4) + _look_up(model, home, first, "spread_firsts", "spread_follow", 4)
     # Pairs sorted by bucket and then by key, so that each file is read in order.
-    keys, buckets = _pair_keys(before >> _SHORT, words >> _SHORT), before >> shift
+    keys = _pair_keys(before >> _SHORT, words >> _SHORT)
+    buckets = _buckets(before >> _SHORT, keys, model.frequent, model.bits)
     order = np.lexsort((keys, buckets))
     pair_times = np.empty(len(words), np.int64)
     pair_times[order] = _look_up(model, buckets[order], keys[order], "pairs", "pair_times")

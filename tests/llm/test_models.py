@@ -7,6 +7,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pytest
 
 from snapline.llm import lm, near_vectors, quality
 from tests.llm.rows import documents, odd_texts, prose
@@ -24,7 +25,9 @@ def test_quality_separates_held_out_texts(spark):
     assert quality.quality_report(documents(spark, []), labels).count() == 0
 
 
-def test_language_model_equals_direct_counts(spark):
+@pytest.mark.parametrize("bucket_bytes", [lm.BYTES_PER_BUCKET, 400])
+def test_language_model_equals_direct_counts(spark, monkeypatch, bucket_bytes):
+    monkeypatch.setattr(lm, "BYTES_PER_BUCKET", bucket_bytes)
     rng = random.Random(7)
     texts = [prose(rng, 30) for _ in range(60)] + odd_texts()[:7]
     model = lm.train(spark, documents(spark, texts))
@@ -56,6 +59,13 @@ def test_language_model_equals_direct_counts(spark):
     assert lm.score_report(spark, documents(spark, [])).count() == 0
 
 
+def test_pairs_of_a_frequent_word_spread_over_buckets(spark, monkeypatch):
+    monkeypatch.setattr(lm, "BYTES_PER_BUCKET", 4000)
+    model = lm.train(spark, documents(spark, [" ".join(f"the w{i * 50 + j}" for j in range(50)) for i in range(80)]))
+    sizes = [len(np.load(f"{model.folder}/pairs-{b}.npy")) for b in range(1 << model.bits)]
+    assert sum(sizes) == model.pairs > 8000 - 80 and max(sizes) < 3 * model.pairs / len(sizes)
+
+
 def test_vectors_equal_all_pairs(spark):
     rng = np.random.default_rng(1)
     base = rng.normal(size=(150, 16))
