@@ -2,7 +2,9 @@
 
 Vectors are spread over overlapping clusters.  Each cluster builds a flat
 proximity graph; the neighbour lists a vector gets in its clusters are united,
-and every vector is then searched for in each of its clusters.
+and every vector is then searched for in each of its clusters.  Clusters too
+large for one task, such as a dense group of copies, are cut into parts, and
+each pair of parts is compared exactly in a task of its own.
 """
 
 from __future__ import annotations
@@ -18,6 +20,9 @@ from snapline.sources.outputs import stage
 
 SAMPLE_ROWS = 20_000  # most vectors that cluster centres are fitted on
 CLUSTER_ROWS = 2_000
+GRAPH_ROWS = 5_000  # largest cluster that is searched with a graph
+PART_ROWS = 20_000  # vectors in a part of a larger cluster
+STRIPE = 256  # vectors compared with a whole part at once
 OVERLAP = 0.1  # a vector joins each cluster whose centre is at most this much less similar than the best
 AUDITED = 64  # searches per cluster that are repeated against all its vectors
 ROUNDING = 1e-6
@@ -69,7 +74,32 @@ def _search(vectors: np.ndarray, nodes: np.ndarray, targets: np.ndarray, least:
         beam *= 2
 
 
-def near_duplicates(spark: SparkSession, embeddings: DataFrame, least: float = 0.98, cluster_rows: int = CLUSTER_ROWS) -> DataFrame:
+def _compare_parts(rows: pd.DataFrame, least: float) -> pd.DataFrame:
+    """All links between two parts, or within one: link counts, and the smallest id each vector is connected to.
+
+    Links are added up stripe by stripe, so memory grows with the parts and not with their links.
+    """
+    rows = rows.sort_values("id")
+    ids, vectors, part = rows.id.to_numpy(), _unit(rows.embedding), rows.part.to_numpy()
+    counted, total, root = rows.home.to_numpy() * rows.copies.to_numpy(), np.zeros(len(ids), np.int64), np.arange(len(ids))
+    left, right = np.flatnonzero(part == rows.low.iloc[0]), np.flatnonzero(part == rows.high.iloc[0])
+    across = rows.low.iloc[0] != rows.high.iloc[0]
+    for at in range(0, len(left), STRIPE):
+        some = left[at:at + STRIPE]
+        linked = (vectors[some] @ vectors[right].T >= least) & (some[:, None] != right)
+        total[some] += linked @ counted[right]
+        if across:
+            total[right] += counted[some] @ linked
+        a, b = np.nonzero(linked & (root[some][:, None] != root[right]))
+        if len(a):
+            root = _components(np.concatenate([np.arange(len(ids)), some[a]]), np.concatenate([root, right[b]]), len(ids))
+    return pd.DataFrame({"id": ids, "links": total, "lowest": ids[root]})
+
+
+def near_duplicates(
+    spark: SparkSession, embeddings: DataFrame, least: float = 0.98, cluster_rows: int = CLUSTER_ROWS,
+    graph_rows: int = GRAPH_ROWS, part_rows: int = PART_ROWS,
+) -> DataFrame:
     """Links and groups of vectors: ``vec_id``, ``n_links``, ``component_id``.
 
     Vectors of one label are linked from a cosine of ``least`` on, checked in
@@ -102,6 +132,21 @@ def near_duplicates(spark: SparkSession, embeddings: DataFrame, least: float = 0
         .withColumn("home", F.col("nth") == 0).drop("nth"), spark, "vector_clusters",
     )
 
+    large = stage(
+        placed.groupBy("label", "cluster").count().where(F.col("count") > graph_rows)
+        .select("label", "cluster", F.ceil(F.col("count") / part_rows).cast("int").alias("parts")), spark, "vector_large_clusters",
+    )
+    dense = None
+    if not large.isEmpty():
+        other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+        pairs = (
+            placed.join(large, ["label", "cluster"]).withColumn("part", F.pmod(F.xxhash64("id"), "parts").cast("int")).withColumn("other", other)
+            .withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")}).drop("other", "parts")
+        )
+        dense = pairs.groupBy("label", "cluster", "low", "high").applyInPandas(
+            lambda rows: _compare_parts(rows, least), "id bigint, links bigint, lowest bigint")
+        placed = placed.join(large, ["label", "cluster"], "left_anti")
+
     def build(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("id")
         ids, edges = rows.id.to_numpy(), flat_graph.build(_unit(rows.embedding).astype(np.float32))
@@ -120,18 +165,18 @@ def near_duplicates(spark: SparkSession, embeddings: DataFrame, least: float = 0
         nodes = np.repeat(np.arange(len(ids)), rows.near.map(len))
         at = np.minimum(np.searchsorted(ids, targets), len(ids) - 1).astype(int)
         here = ids[at] == targets  # neighbours from other clusters may be missing in this one
-        counted, total, a, b = rows.home.to_numpy() * copies, np.zeros(len(ids), np.int64), [], []
+        counted, total, root = rows.home.to_numpy() * copies, np.zeros(len(ids), np.int64), np.arange(len(ids))
         for i, found in enumerate(_search(vectors, nodes[here], at[here], least)):
             linked = found[(found != i) & (vectors[found] @ vectors[i] >= least)]
             total[i] = counted[linked].sum()
-            a.append(np.full(len(linked), i))
-            b.append(linked)
-        return pd.DataFrame({"id": ids, "links": total, "lowest": ids[_components(np.concatenate(a), np.concatenate(b), len(ids))]})
-
-    found = stage(
-        placed.join(united, "id").repartition(tasks, "label", "cluster").groupBy("label", "cluster").applyInPandas(search, "id bigint, links bigint, lowest bigint"),
-        spark, "vector_links",
-    )
+            joined = np.unique(root[np.append(linked, i)])
+            if len(joined) > 1:
+                root[np.isin(root, joined)] = joined[0]
+        return pd.DataFrame({"id": ids, "links": total, "lowest": ids[root]})
+
+    searched = placed.join(united, "id").repartition(tasks, "label", "cluster").groupBy("label", "cluster").applyInPandas(
+        search, "id bigint, links bigint, lowest bigint")
+    found = stage(searched if dense is None else searched.union(dense), spark, "vector_links")
     groups = connected_components(spark, found.select(F.col("id").alias("a"), F.col("lowest").alias("b")), "vector_components")
     named = (
         found.groupBy("id").agg(F.sum("links").alias("links"))

@@ -85,3 +85,16 @@ def test_vectors_equal_all_pairs(spark):
     assert [got[i].component_id for i in range(len(v))] == root.tolist()
     assert all(got[i].n_links == 0 and got[i].kept for i in (*range(1000, 1006), 2000))
     assert near_vectors.near_duplicate_report(spark, table.limit(0)).count() == 0
+
+
+def test_dense_groups_are_compared_in_parts(spark):
+    rng = np.random.default_rng(2)
+    v = np.vstack([np.repeat(rng.normal(size=(1, 16)), 400, 0) + rng.normal(size=(400, 16)) * 0.09, rng.normal(size=(200, 16))])
+    u = v / np.linalg.norm(v, axis=1, keepdims=True)
+    linked = u @ u.T >= 0.98
+    np.fill_diagonal(linked, False)
+    table = spark.createDataFrame([(i, [float(x) for x in a], 0) for i, a in enumerate(v)], "vec_id bigint, embedding array<double>, label int")
+    for cluster_rows in (1000, 150):
+        got = near_vectors.near_duplicates(spark, table, cluster_rows=cluster_rows, graph_rows=100, part_rows=90).orderBy("vec_id").collect()
+        assert [r.n_links for r in got] == linked.sum(1).tolist()
+        assert [r.component_id for r in got] == near_vectors._components(*np.nonzero(linked), len(v)).tolist()
