@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from snapline.llm import bpe, decontaminate, lm, near_vectors, pii, quality, sharding, simhash, token_files, url_rules
+from snapline.llm import bpe, decontaminate, filter_audit, lm, near_vectors, pii, quality, sharding, simhash, token_files, url_rules
 from snapline.sources.tables import table_path
 
 #: Host and path prefix of each URL rule, and what it decides.
@@ -72,3 +72,8 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Link embeddings of one label that point the same way, and group them."""
     return near_vectors.near_duplicate_report(spark, _table(spark, tables_dir, "embeddings"))
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five text filters remove from the documents of each source, in every order."""
+    return filter_audit.audit_filters(spark, _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
