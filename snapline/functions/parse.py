@@ -18,7 +18,7 @@ from snapline.config import AMOUNT_TYPE
 
 DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 DATETIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
-NUMERAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?$"
+NUMERAL_TEXT = r"^\s*-?[0-9]+(\.[0-9]+)?\s*$"
 
 
 def _col(c: Column | str) -> Column:
@@ -39,8 +39,8 @@ def iso_date_or_datetime(c: Column | str) -> Column:
 
 
 def amount(c: Column | str, dtype: str = AMOUNT_TYPE) -> Column:
-    """Trimmed plain decimal numeral to ``dtype`` (half away from zero); else null."""
-    t = F.trim(_col(c))
+    """Plain decimal numeral, padded or not, to ``dtype`` (half away from zero); else null."""
+    t = _col(c)  # the cast ignores white space around a number
     return F.when(t.rlike(NUMERAL_TEXT), t.try_cast(dtype))
 
 

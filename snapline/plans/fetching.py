@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +13,7 @@ from snapline.operators import ingest, periods, union
 from snapline.operators.history import coerce_landing, keep_first
 from snapline.plans.common import DATES_ONLY, history
 from snapline.plans.landing import refresh
-from snapline.sources import fetchlog, live, outputs, payloads, tables
+from snapline.sources import fetchlog, outputs, payloads, tables
 
 DEFAULT_RERUN_CUTOFF = _dt.datetime(2015, 1, 1, tzinfo=_dt.timezone.utc)
 
@@ -163,14 +162,6 @@ def run_backfill(spark: SparkSession, tables_dir: str, store_path: str | None =
     return {"history": store, "skipped": skipped, "rejected": rejected}
 
 
-def _read_store(spark: SparkSession, store_path: str) -> DataFrame | None:
-    """The stored wide history, or None when nothing has been written there yet."""
-    try:
-        return spark.read.parquet(store_path)
-    except AnalysisException:
-        return None
-
-
 class MissingStore(RuntimeError):
     """Raised when an update is asked to run on a store that does not exist."""
 
@@ -181,7 +172,7 @@ def append_new(spark: SparkSession, rows: DataFrame, store_path: str) -> str:
     Creates the store when it does not exist yet.  Repeating the call with
     the same rows appends nothing.
     """
-    store = _read_store(spark, store_path)
+    store = outputs.read_if_written(spark, store_path)
     new = rows if store is None else ingest.only_new(rows, store)
     new.select(*ingest.WIDE_FETCH_COLUMNS).write.mode("append").parquet(store_path)
     return store_path
@@ -213,7 +204,7 @@ def run_update(spark: SparkSession, tables_dir: str, store_path: str, attempts:
     update runs, where they are at hand.
     """
     updates = staged_attempts(spark, tables_dir, "update") if attempts is None else attempts
-    store = _read_store(spark, store_path)
+    store = outputs.read_if_written(spark, store_path)
     if store is None:
         raise MissingStore(f"no stored history at {store_path}: run a backfill first")
     stored_feeds = store.select("feed_id").distinct()
@@ -310,23 +301,3 @@ def feed_status(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.coalesce("n_unfilled", F.lit(0)).cast("bigint").alias("n_unfilled"),
         "last_attempt_at",
     )
-
-
-def due_periods(spark: SparkSession, tables_dir: str, today: _dt.date | None = None) -> DataFrame:
-    """Per feed, the calendar dates after its latest run's date through ``today``, with URLs.
-
-    A feed without runs is due from its first date.
-    """
-    today = today or _dt.datetime.now(_dt.timezone.utc).date()
-    reg = tables.feeds(spark, tables_dir)
-    last = tables.fetch_runs(spark, tables_dir).groupBy("feed_id").agg(F.max("run_date").alias("_last"))
-    cal = periods.weekly_calendar(reg, today, with_url=True).join(last, "feed_id", "left")
-    due = cal.filter(F.col("_last").isNull() | (F.col("as_of_date") > F.col("_last")))
-    return due.select("feed_id", F.col("as_of_date").alias("requested_date"), "url")
-
-
-def fetch_live_periods(spark: SparkSession, tables_dir: str, today: _dt.date | None = None,
-                       transport_factory=live.urllib_transport, partitions: int = 4) -> DataFrame:
-    """Request the due periods from the live endpoint with retries and store the raw responses."""
-    return live.fetch_and_store(spark, due_periods(spark, tables_dir, today), outputs.new_path(spark, "live_fetch"),
-                                transport_factory=transport_factory, partitions=partitions)

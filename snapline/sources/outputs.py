@@ -53,6 +53,16 @@ def write_parquet(df: DataFrame, path: str, partition_by: tuple[str, ...] = (),
     return path
 
 
+def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None while nothing is there; any other failure to read is raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
     """Write ``df`` as CSV with one header row per part file.
 
@@ -167,9 +177,8 @@ def _versions_path(spark: SparkSession, name: str) -> str:
 
 def current_path(spark: SparkSession, name: str) -> str | None:
     """Folder of the latest published version of ``name``; None if never published."""
-    try:
-        log = spark.read.parquet(_versions_path(spark, name))
-    except AnalysisException:
+    log = read_if_written(spark, _versions_path(spark, name))
+    if log is None:
         return None
     latest = log.orderBy(F.desc("published_at"), F.desc("path")).select("path").head(1)
     return latest[0].path if latest else None

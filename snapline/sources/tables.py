@@ -32,6 +32,7 @@ SCHEMAS = {
     ),
     "holdings_long": "feed_id BIGINT, as_of_date STRING, category STRING, amount STRING",
     "markers": "marker_id BIGINT, feed_id BIGINT, marker_date STRING, label STRING",
+    "endpoint_replies": "reply_id BIGINT, url STRING, request_no INT, http_status INT, error STRING, body STRING",
 }
 
 
@@ -66,3 +67,7 @@ def holdings_long(spark, tables_dir):
 
 def markers(spark, tables_dir):
     return read_table(spark, tables_dir, "markers")
+
+
+def endpoint_replies(spark, tables_dir):
+    return read_table(spark, tables_dir, "endpoint_replies")

@@ -11,16 +11,17 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snapline.sources.outputs import read_if_written
+
 
 def write_epoch(df: DataFrame, path: str, epoch_id: int) -> str:
     """Write one micro-batch's rows, unless its epoch is complete already; returns their folder."""
     spark, epoch = df.sparkSession, int(epoch_id)
     root = f"{path.rstrip('/')}/epoch={epoch}"
-    named = _read_or_none(spark, _commits(path))
+    named = read_if_written(spark, _commits(path))
     done = named.filter(F.col("epoch") == epoch).agg(F.min("attempt")).first()[0] if named is not None else None
     if done:
         return f"{root}/attempt={done}"
@@ -34,16 +35,9 @@ def _commits(path: str) -> str:
     return f"{path.rstrip('/')}/_commits"
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def latest_compaction(spark: SparkSession, path: str) -> tuple[int, str] | None:
     """(through_epoch, base_path) of the latest compaction of a sink, if any."""
-    log = _read_or_none(spark, f"{path.rstrip('/')}/_compactions")
+    log = read_if_written(spark, f"{path.rstrip('/')}/_compactions")
     if log is None:
         return None
     row = log.orderBy(F.desc("through_epoch"), F.desc("base")).head(1)
@@ -57,7 +51,7 @@ def read_epochs(spark: SparkSession, path: str, before: int | None = None, upto:
     After a compaction through epoch E, the compacted base replaces epochs up
     to E (when the requested range covers E) and later epochs are read as usual.
     """
-    df = _read_or_none(spark, path)
+    df = read_if_written(spark, path)
     if df is None or "epoch" not in df.columns:
         return None
     base = None
@@ -70,7 +64,7 @@ def read_epochs(spark: SparkSession, path: str, before: int | None = None, upto:
         df = df.filter(F.col("epoch") < before)
     if upto is not None:
         df = df.filter(F.col("epoch") <= upto)
-    named = _read_or_none(spark, _commits(path))
+    named = read_if_written(spark, _commits(path))
     if named is None:
         return None
     chosen = named.groupBy("epoch").agg(F.min("attempt").alias("attempt"))

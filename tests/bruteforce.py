@@ -58,7 +58,7 @@ def norm(name):
 def amount(text):
     if text is None:
         return None
-    t = text.strip(" ")
+    t = text.strip(" \t\n\v\f\r")
     if not re.fullmatch(r"-?[0-9]+(\.[0-9]+)?", t):
         return None
     try:
@@ -80,6 +80,15 @@ def iso(text):
         return None
 
 
+def read_rows(body):
+    """Amounts of each data line of a response body; None when its header is rejected."""
+    head, *data = lines_of(body)
+    names = [norm(c) for c in split_cells(head)]
+    if len(set(names)) != len(names) or any(n not in ALLOWED for n in names):
+        return None
+    return [tuple(amount(dict(zip(names, split_cells(line))).get(c)) for c in VALUES) for line in data]
+
+
 def attempts(tables_dir):
     df = load(tables_dir, "fetch_attempts").drop_duplicates(subset=["attempt_id"])
     out = []
