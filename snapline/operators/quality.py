@@ -224,6 +224,7 @@ def offending_rows_long(long: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- strict mode
 
 WIDE_FAIL_ORDER = [("missing_date", None)] + [("non_numeric", c) for c in VALUE_COLUMNS] + [("negative_total", None)]
+RESPONSE_FAIL_ORDER = ("bad_header", "non_numeric", "negative_total")
 LONG_FAIL_ORDER = [("missing_date", None), ("non_numeric", None), ("negative_total", None)]
 
 
@@ -258,12 +259,14 @@ def raise_on_failure(findings: DataFrame, suite: str = "wide") -> None:
 
     Only the single first finding is brought to the driver.
     """
-    order = WIDE_FAIL_ORDER if suite == "wide" else LONG_FAIL_ORDER
-    rank = None
-    for i, (r, s) in enumerate(order):
-        cond = (F.col("rule") == r) & (F.col("subject").isNull() if s is None else (F.col("subject") == s))
-        rank = F.when(cond, F.lit(i)) if rank is None else rank.when(cond, F.lit(i))
-    first = findings.filter(F.col("severity") == "fail").orderBy(rank, "feed_id").head(1)
+    if suite == "response":  # its subjects are known only from the headers
+        rank = F.array_position(F.array(*[F.lit(r) for r in RESPONSE_FAIL_ORDER]), F.col("rule"))
+    else:
+        rank = None
+        for i, (r, s) in enumerate(WIDE_FAIL_ORDER if suite == "wide" else LONG_FAIL_ORDER):
+            cond = (F.col("rule") == r) & (F.col("subject").isNull() if s is None else (F.col("subject") == s))
+            rank = F.when(cond, F.lit(i)) if rank is None else rank.when(cond, F.lit(i))
+    first = findings.filter(F.col("severity") == "fail").orderBy(rank, "feed_id", "subject").head(1)
     if first:
         f = first[0]
         raise ValidationError(f"{suite} check {f['rule']} failed for feed {f['feed_id']}"

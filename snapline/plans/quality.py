@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from snapline.config import COMPONENTS, VALUE_COLUMNS
 from snapline.operators import history as hist
 from snapline.operators import quality as q
+from snapline.operators import reconcile, responses
 from snapline.plans.common import DATES_ONLY, TOTAL_ONLY, history
-from snapline.sources import outputs, tables
+from snapline.sources import fetchlog, outputs, tables
 
 
 def _wide_findings(spark, tables_dir) -> DataFrame:
@@ -148,3 +149,28 @@ def first_failure(spark: SparkSession, tables_dir: str) -> DataFrame:
     wide = _wide_findings(spark, tables_dir)
     long = q.long_findings(tables.holdings_long(spark, tables_dir))
     return q.first_failure(wide, long)
+
+
+def validate_responses(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
+    """The wide rules on fetched responses before any row is stored, written as a findings table.
+
+    ``strict`` raises on the first failure.
+    """
+    classified = fetchlog.classify(tables.fetch_attempts(spark, tables_dir)).filter(F.col("ok"))
+    findings = responses.response_findings(fetchlog.distinct_attempts(classified.select("attempt_id", "feed_id", "lines")))
+    stored = outputs.stage(findings, spark, "response_findings")
+    if strict:
+        q.raise_on_failure(stored, "response")
+    return stored
+
+
+def reconcile_long_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cells of the long export that the stored history does not confirm.
+
+    Writes the typed export in date and category order, and the rows without a
+    date or category to quarantine.
+    """
+    long = tables.holdings_long(spark, tables_dir)
+    outputs.write_parquet(long.filter(~reconcile.is_placed()), outputs.new_path(spark, "long_quarantine"))
+    ordered = outputs.write_parquet(reconcile.in_order(reconcile.typed_cells(long)), outputs.new_path(spark, "long_by_date"))
+    return reconcile.unconfirmed_cells(spark.read.parquet(ordered), history(spark, tables_dir))

@@ -432,3 +432,49 @@ SELECT feed_id, as_of_date, category, amount,
 FROM (""" + " UNION ALL ".join(
     f"SELECT feed_id, as_of_date, '{c}' AS category, {c} AS amount FROM loaded" for c in _VALUES
 ) + ")"
+
+# Every Wednesday with the feeds that take part, each at its latest row on or before it.
+GROUP_TOTALS_SQL = f"""WITH {HISTORY_CTE},
+span AS (SELECT feed_id, min(as_of_date) AS lo, max(as_of_date) AS hi FROM loaded GROUP BY feed_id),
+days AS (SELECT feed_id, CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS day FROM span),
+levels AS (
+  SELECT d.feed_id, d.day, l.* EXCLUDE (feed_id, as_of_date)
+  FROM days d ASOF JOIN loaded l ON d.feed_id = l.feed_id AND d.day >= l.as_of_date WHERE isodow(d.day) = 3)
+SELECT f.currency, v.day AS as_of_date, count(*) AS n_feeds, {", ".join(f"CAST(sum({c}) AS DECIMAL(38,2)) AS {c}" for c in _VALUES)}
+FROM levels v LEFT JOIN feeds f ON f.feed_id = v.feed_id GROUP BY f.currency, v.day"""
+
+# Ranks of a feed's rows counted from each marker outwards.
+MARKER_IMPACT_SQL = f"""WITH {HISTORY_CTE},
+c AS (SELECT feed_id, as_of_date, total, total - lag(total) OVER (PARTITION BY feed_id ORDER BY as_of_date) AS change FROM loaded),
+m AS (SELECT marker_id, feed_id, marker_date, label FROM ({MARKER_IN_RANGE_SQL}) WHERE shown),
+r AS (
+  SELECT m.marker_id, m.feed_id, m.marker_date, m.label, c.total, c.change, c.as_of_date > m.marker_date AS later,
+         row_number() OVER (PARTITION BY m.marker_id, m.feed_id, c.as_of_date > m.marker_date
+                            ORDER BY abs(c.as_of_date - m.marker_date)) AS nth
+  FROM m JOIN c ON c.feed_id = m.feed_id)
+SELECT marker_id, feed_id, marker_date, label, max(total) FILTER (WHERE NOT later AND nth = 1) AS total,
+       CAST(sum(change) FILTER (WHERE NOT later) AS DOUBLE) / nullif(count(change) FILTER (WHERE NOT later), 0) AS change_before,
+       CAST(sum(change) FILTER (WHERE later) AS DOUBLE) / nullif(count(change) FILTER (WHERE later), 0) AS change_after
+FROM r WHERE nth <= 4 GROUP BY marker_id, feed_id, marker_date, label"""
+
+GROWTH_PHASES_SQL = f"""WITH {HISTORY_CTE},
+c AS (SELECT *, row_number() OVER w AS rn, total - lag(total) OVER w AS change FROM loaded WINDOW w AS (PARTITION BY feed_id ORDER BY as_of_date)),
+s AS (SELECT *, sign(sum(change) OVER (PARTITION BY feed_id ORDER BY rn ROWS 3 PRECEDING)) AS sgn FROM c),
+t AS (SELECT *, CASE WHEN sgn IS DISTINCT FROM lag(sgn) OVER (PARTITION BY feed_id ORDER BY rn) THEN 1 ELSE 0 END AS turn FROM s WHERE rn > 1),
+p AS (SELECT *, sum(turn) OVER (PARTITION BY feed_id ORDER BY rn) AS phase FROM t),
+g AS (SELECT feed_id, phase, min(sgn) AS sgn, min(as_of_date) AS start_date, max(as_of_date) AS end_date, count(*) AS n_rows,
+             min(rn) - 1 AS before, max(rn) AS last FROM p GROUP BY feed_id, phase)
+SELECT g.feed_id, CAST(g.phase AS INT) AS phase, CASE g.sgn WHEN 1 THEN 'growth' WHEN -1 THEN 'decline' ELSE 'flat' END AS direction,
+       g.start_date, g.end_date, g.n_rows, {", ".join(f"b.{c} - a.{c} AS {c}_change" for c in _VALUES)}
+FROM g JOIN c a ON a.feed_id = g.feed_id AND a.rn = g.before JOIN c b ON b.feed_id = g.feed_id AND b.rn = g.last"""
+
+RECONCILE_LONG_EXPORT_SQL = f"""WITH {HISTORY_CTE}, {LONG_TYPED_CTE},
+cells AS (
+  SELECT feed_id, as_of_date, replace(lower(trim(category)), ' ', '_') AS category, amount FROM lt WHERE as_of_date IS NOT NULL AND cat IS NOT NULL),
+e AS (SELECT feed_id, as_of_date, category, count(*) AS n_rows, count(DISTINCT coalesce(CAST(amount AS VARCHAR), 'none')) AS n_amounts,
+             min(amount) AS min_amount, max(amount) AS max_amount FROM cells GROUP BY ALL),
+h AS ({" UNION ALL ".join(f"SELECT feed_id, as_of_date, '{c}' AS category, {c} AS stored_amount FROM history" for c in _VALUES)})
+SELECT feed_id, as_of_date, category, status, n_rows, min_amount, max_amount, stored_amount FROM (
+  SELECT e.*, h.stored_amount, CASE WHEN h.feed_id IS NULL THEN 'not_stored' WHEN n_amounts > 1 THEN 'conflict'
+         WHEN min_amount IS DISTINCT FROM h.stored_amount THEN 'different' END AS status
+  FROM e LEFT JOIN h USING (feed_id, as_of_date, category)) WHERE status IS NOT NULL"""

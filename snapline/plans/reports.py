@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from snapline.config import COMPONENTS, DEFAULT_ANCHOR, ROLLING_ROWS, TRAILING_YEARS, VALUE_COLUMNS
 from snapline.functions.numeric import safe_share as share_of_total
 from snapline.functions.text import category_label, is_total
-from snapline.operators import changes, composition, ranges
+from snapline.operators import asof, changes, composition, ranges, trends
 from snapline.plans.common import DATES_ONLY, TOTAL_ONLY, history, loaded
 from snapline.sources import outputs, tables
 
@@ -104,6 +104,28 @@ def marker_in_range(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ranges.marker_in_range(tables.markers(spark, tables_dir), history(spark, tables_dir, DATES_ONLY))
 
 
+def marker_impact(spark: SparkSession, tables_dir: str, n: int = ROLLING_ROWS) -> DataFrame:
+    """How fast each portfolio grew or shrank on the ``n`` rows before and after each marker in its span."""
+    levels = outputs.stage(loaded(spark, tables_dir, TOTAL_ONLY), spark, "loaded_totals")  # read for the spans and the lookup
+    shown = ranges.marker_in_range(tables.markers(spark, tables_dir), levels).filter(F.col("shown"))
+    return asof.marker_impact(shown, levels, n)
+
+
+def group_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All portfolios added up per currency and Wednesday, each at its latest known level."""
+    return asof.group_totals(loaded(spark, tables_dir), tables.feeds(spark, tables_dir))
+
+
+def growth_phases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each portfolio's phases of sustained growth and decline, and how much every holding changed in them."""
+    return trends.growth_phases(loaded(spark, tables_dir))
+
+
+def unusual_weeks(spark: SparkSession, tables_dir: str, n: int = trends.RECENT_ROWS, k: int = trends.SPREADS) -> DataFrame:
+    """Weeks whose change in total stands out from the portfolio's ``n`` rows before."""
+    return trends.unusual_weeks(loaded(spark, tables_dir), n, k)
+
+
 def category_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Display label and total test for every category text that occurs."""
     long = tables.holdings_long(spark, tables_dir)

@@ -27,6 +27,10 @@ CASES = [
     (quality.offending_rows_long, ref.OFFENDING_ROWS_LONG_SQL),
     (quality.validate_wide, ref.VALIDATE_WIDE_SQL),
     (quality.validate_long, ref.VALIDATE_LONG_SQL),
+    (quality.reconcile_long_export, ref.RECONCILE_LONG_EXPORT_SQL),
+    (reports.group_totals, ref.GROUP_TOTALS_SQL),
+    (reports.marker_impact, ref.MARKER_IMPACT_SQL),
+    (reports.growth_phases, ref.GROWTH_PHASES_SQL),
 ]
 
 
