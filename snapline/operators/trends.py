@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapline.config import COMPONENTS, ROLLING_ROWS, VALUE_COLUMNS
+from snapline.functions.arrays import exact_median, with_value
 from snapline.operators.changes import period_change
 
 RECENT_ROWS = 52
@@ -40,13 +41,6 @@ def growth_phases(loaded: DataFrame, n: int = ROLLING_ROWS) -> DataFrame:
     )
 
 
-def _median(values: Column) -> Column:
-    """Exact median of an array of decimals; the mean of the middle two where their number is even."""
-    ordered, size = F.sort_array(values), F.size(values)
-    low = F.get(ordered, F.floor((size - 1) / 2).cast("int"))
-    return (low + F.get(ordered, F.floor(size / 2).cast("int"))) * F.lit("0.5").cast("decimal(1,1)")
-
-
 def unusual_weeks(loaded: DataFrame, n: int = RECENT_ROWS, k: int = SPREADS) -> DataFrame:
     """Rows whose change is further from the usual one than ``k`` times its usual spread.
 
@@ -59,9 +53,12 @@ def unusual_weeks(loaded: DataFrame, n: int = RECENT_ROWS, k: int = SPREADS) ->
     moved = {c: F.col(c) - F.lag(c).over(ordered) for c in COMPONENTS}
     recent = F.collect_list("change").over(ordered.rowsBetween(-n, -1))  # leaves out nulls; at most n values
     rows = period_change(loaded).select("feed_id", "as_of_date", "change", recent.alias("recent"), *[m.alias(c) for c, m in moved.items()])
-    judged = rows.filter((F.size("recent") >= LEAST_RECENT) & F.col("change").isNotNull()).withColumn("usual", _median(F.col("recent")))
-    judged = judged.withColumn("distances", F.transform("recent", lambda x: F.abs(x - F.col("usual"))))
-    judged = judged.withColumn("spread", _median(F.col("distances")))
+
+    def judge(usual: Column) -> Column:
+        return F.struct(usual.alias("usual"), exact_median(F.transform("recent", lambda x: F.abs(x - usual))).alias("spread"))
+
+    past = F.when((F.size("recent") >= LEAST_RECENT) & F.col("change").isNotNull(), with_value(exact_median(F.col("recent")), judge))
+    judged = rows.withColumn("past", past).select("*", "past.usual", "past.spread")
     # Of equal moves the first component in column order wins: its position is compared last, reversed.
     moves = F.array(*[F.struct(F.abs(c).alias("size"), F.lit(-i).alias("place"), F.lit(c).alias("name")) for i, c in enumerate(COMPONENTS)])
     most = F.array_max(moves)
