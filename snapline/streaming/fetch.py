@@ -117,12 +117,14 @@ class FetchBackfill:
         ok = fetchlog.classify(batch).filter(F.col("ok")).drop("body")
         att = fetchlog.distinct_attempts(ok).join(self.runs, "run_id", "left_semi")
         write_epoch(ingest.rejected_bodies(att), self.rejected, epoch_id)
-        written = write_epoch(candidates(att), self.cands, epoch_id)
-        keys = spark.read.parquet(written).select(*KEY).distinct()
-        known = read_epochs(spark, self.cands, upto=epoch_id).join(keys, list(KEY), "left_semi").drop("epoch")
+        keys = write_epoch(candidates(att), self.cands, epoch_id, by_key=True).select(*KEY).distinct()
+        stored = read_epochs(spark, self.cands, upto=epoch_id, keys=keys)
+        if stored is None:  # no successful response so far
+            return
+        known = stored.join(keys, list(KEY), "left_semi").drop("epoch")
         best = resolve(known)
         changes = keys.join(best, list(KEY), "left").withColumn("deleted", F.col("run_id").isNull())
-        write_epoch(changes, self.history, epoch_id)
+        write_epoch(changes, self.history, epoch_id, by_key=True)
 
 
 def run_backfill_stream(spark: SparkSession, folder: str, runs: DataFrame, paths: dict[str, str], checkpoint: str,

@@ -4,8 +4,8 @@ Files dropped in a landing folder are read with the fixed landing schema.
 For each micro-batch the handler keeps, per feed and date, the incoming row
 only when it beats the stored one in ingest order (a new date, or a smaller
 ``(batch_id, line_no)``), so a later revision of a stored date is ignored
-and a late new date is accepted.  The comparison reads only the stored rows
-of the keys in the micro-batch.
+and a late new date is accepted.  The comparison reads only the feed parts and
+years of the store that the micro-batch touches.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapline.config import KEY, VALUE_COLUMNS
+from snapline.config import AMOUNT_TYPE, KEY, VALUE_COLUMNS
 from snapline.operators import composition, quality
 from snapline.operators import history as hist
 from snapline.sources.tables import SCHEMAS
@@ -23,6 +23,7 @@ from snapline.streaming.changelog import latest_per_key, read_epochs, write_epoc
 
 ORDER = ("batch_id", "line_no")
 HISTORY_COLUMNS = [*KEY, *VALUE_COLUMNS, *ORDER]
+HISTORY_SCHEMA = f"feed_id bigint, as_of_date date, {', '.join(f'{c} {AMOUNT_TYPE}' for c in VALUE_COLUMNS)}, batch_id bigint, line_no int"
 
 
 def landing_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -61,7 +62,7 @@ class LandingIngest:
         if s.quarantine:
             quarantined = write_epoch(hist.undated_rows(batch), s.quarantine, epoch_id)
         incoming = hist.keep_first(typed.filter(F.col("as_of_date").isNotNull()), KEY).select(*HISTORY_COLUMNS)
-        prior = read_epochs(spark, s.history, before=epoch_id)
+        prior = read_epochs(spark, s.history, before=epoch_id, keys=incoming.select(*KEY))
         if prior is not None:
             stored = hist.keep_first(
                 prior.join(incoming.select(*KEY), list(KEY), "left_semi").drop("epoch"), KEY
@@ -69,17 +70,16 @@ class LandingIngest:
             joined = incoming.join(stored, list(KEY), "left")
             wins = F.col("_pb").isNull() | _earlier(F.col("batch_id"), F.col("line_no"), F.col("_pb"), F.col("_pl"))
             incoming = joined.filter(wins).select(*HISTORY_COLUMNS)
-        written = write_epoch(incoming, s.history, epoch_id)
-        new_rows = spark.read.parquet(written)
+        new_rows = write_epoch(incoming, s.history, epoch_id, by_key=True)
         if s.long:
             long = composition.wide_to_long(new_rows, VALUE_COLUMNS, (*KEY, *ORDER))
-            write_epoch(long, s.long, epoch_id)
+            write_epoch(long, s.long, epoch_id, by_key=True)
         if s.findings:
             feeds = new_rows.select("feed_id")
-            if quarantined:
-                feeds = feeds.unionByName(spark.read.parquet(quarantined).select("feed_id"))
+            if quarantined is not None:
+                feeds = feeds.unionByName(quarantined.select("feed_id"))
             feeds = feeds.distinct()
-            h = history_view(spark, s.history, upto=epoch_id).join(feeds, "feed_id", "left_semi")
+            h = history_view(spark, s.history, upto=epoch_id, keys=feeds).join(feeds, "feed_id", "left_semi")
             undated = None
             if s.quarantine:
                 q = read_epochs(spark, s.quarantine, upto=epoch_id)
@@ -108,9 +108,14 @@ def compact_findings(rows: DataFrame) -> DataFrame:
     return rows.join(rows.agg(F.max("epoch").alias("epoch")), "epoch", "left_semi")
 
 
-def history_view(spark: SparkSession, path: str, upto: int | None = None) -> DataFrame:
-    """Current typed history: per feed and date the stored row first in ingest order."""
-    df = read_epochs(spark, path, upto=upto)
+def history_view(spark: SparkSession, path: str, upto: int | None = None, keys: DataFrame | None = None) -> DataFrame:
+    """Current typed history: per feed and date the stored row first in ingest order.
+
+    With ``keys`` only the parts of the store that can hold them are read.
+    """
+    df = read_epochs(spark, path, upto=upto, keys=keys)
+    if df is None:  # only undated rows have landed so far
+        return spark.createDataFrame([], HISTORY_SCHEMA)
     return hist.keep_first(df.drop("epoch"), KEY).select(*HISTORY_COLUMNS)
 
 

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 import tempfile
 
 from pyspark.sql import functions as F
@@ -185,3 +186,50 @@ def test_part_files_of_a_stopped_write_are_not_read(spark):
     changelog.write_epoch(rows, sink, 0)
     changelog.write_epoch(rows, sink, 0)
     assert changelog.read_epochs(spark, sink).count() == 100
+
+
+def test_micro_batches_read_only_the_parts_of_the_store_they_touch(spark, monkeypatch):
+    """Landing and backfill handlers look up stored rows behind partition filters."""
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    lookups = []
+
+    def spy(module):
+        read = module.read_epochs
+
+        def watched(*args, keys=None, **kwargs):
+            df = read(*args, keys=keys, **kwargs)
+            if df is not None and keys is not None:
+                plan = df._jdf.queryExecution().executedPlan().toString()
+                lookups.append((module, " ".join(re.findall(r"PartitionFilters: \[([^\]]*)\]", plan)), "FileScan" in plan))
+            return df
+
+        monkeypatch.setattr(module, "read_epochs", watched)
+
+    spy(lstream)
+    spy(fstream)
+    sinks = lstream.LandingSinks(history=f"{base}/history", quarantine=f"{base}/quarantine", long=f"{base}/long", findings=f"{base}/findings")
+    days = [["2023-01-04", "2024-01-03"], ["2024-01-03"], ["bad"]]
+    for i, batch in enumerate(days):
+        rows = landing_rows([(i, n, 7 + n % 2, d, "1") for n, d in enumerate(batch)])
+        lstream.LandingIngest(sinks)(spark.createDataFrame(rows, SCHEMAS["landing_rows"]), i)
+    assert lstream.history_view(spark, sinks.history).count() == 3
+    runs = spark.createDataFrame([(10,)], "run_id bigint")
+    backfill = fstream.FetchBackfill(runs, f"{base}/cands", f"{base}/fetched", f"{base}/rejected")
+    for i, batch in enumerate([["2023-01-04", "2024-01-03"], ["2024-01-10"]]):
+        log = attempts([(i * 10 + n, 10, 7, d, 1, 200, None, "total\n5\n") for n, d in enumerate(batch)])
+        backfill(spark.createDataFrame(log, SCHEMAS["fetch_attempts"]), i)
+    assert fstream.backfill_view(spark, f"{base}/fetched").count() == 3
+
+    # The batch without a dated row needs no scan at all.
+    filters = [(module, found) for module, found, scans in lookups if scans]
+    assert all("feed_part" in found for _, found in filters)
+    assert {module for module, found in filters if "year" in found} == {lstream, fstream}
+
+
+def test_a_batch_without_dated_rows_comes_first(spark):
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    sinks = lstream.LandingSinks(history=f"{base}/history", quarantine=f"{base}/quarantine", long=f"{base}/long", findings=f"{base}/findings")
+    for i, day in enumerate(["bad", "2025-01-01"]):
+        lstream.LandingIngest(sinks)(spark.createDataFrame(landing_rows([(i, 1, 7, day, "1")]), SCHEMAS["landing_rows"]), i)
+    assert lstream.history_view(spark, sinks.history).count() == 1
+    assert {r.rule for r in lstream.findings_view(spark, sinks.findings).collect()} >= {"missing_date", "profile"}
