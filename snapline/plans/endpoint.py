@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from snapline.config import DEFAULT_CALENDAR_END, KEY, VALUE_COLUMNS
 from snapline.operators import ingest, periods
 from snapline.plans.common import history
+from snapline.plans.fetching import backfill_history
 from snapline.sources import endpoint, fetchlog, outputs, tables
+from snapline.streaming import live
 
 WIDE = [*KEY, *VALUE_COLUMNS]
 
@@ -110,3 +112,20 @@ def refetch_history(spark: SparkSession, tables_dir: str, ask: endpoint.Ask | No
     landed = outputs.stage(history(spark, tables_dir).select(*WIDE), spark, "landed_history")
     done = refresh_history(spark, tables.feeds(spark, tables_dir), landed, ask or _recorded(spark, tables_dir))
     return spark.read.parquet(done["history"])
+
+
+def stream_live_updates(spark: SparkSession, tables_dir: str, ask: endpoint.Ask | None = None,
+                        end: _dt.date = DEFAULT_CALENDAR_END, days_per_batch: int = 3660) -> DataFrame:
+    """The backfilled history kept current from the endpoint, read as a stream of due weeks through ``end``.
+
+    Also writes the periods asked for in vain, with their last failure.  Micro-batches are long, since this catches up with years.
+    """
+    base = outputs.new_path(spark, "live_updates")
+    sinks = live.LiveSinks(*(f"{base}/{name}" for name in ("answers", "rejected", "rows")))
+    stored = backfill_history(spark, tables_dir)
+    due = outputs.stage(due_periods(spark, tables_dir, end), spark, "due_periods")
+    first_day = due.agg(F.min("requested_date")).first()[0]
+    if first_day is not None:
+        live.run_live_updates(spark, due, ask or _recorded(spark, tables_dir), sinks, f"{base}/checkpoint", first_day, end, days_per_batch)
+        outputs.write_parquet(live.skipped_periods(spark, sinks), f"{base}/skipped")
+    return outputs.stage(live.live_history(spark, sinks, stored), spark, "live_history")

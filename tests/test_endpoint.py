@@ -16,6 +16,7 @@ from snapline.operators.periods import weekly_calendar
 from snapline.plans import endpoint as jobs
 from snapline.sources import endpoint, outputs, tables
 from snapline.sources.tables import SCHEMAS
+from snapline.streaming import live
 from tests.bruteforce import read_rows
 
 D = dt.date.fromisoformat
@@ -146,3 +147,41 @@ def test_an_unreadable_store_is_an_error(spark, tmp_path):
     (tmp_path / "store" / "part.parquet").write_text("made-up damage: not a Parquet file")
     with pytest.raises(Exception):
         outputs.read_if_written(spark, str(tmp_path / "store"))
+
+
+def test_stream_asks_for_no_date_twice(spark, tmp_path):
+    days = ["2025-01-01", "2025-01-08", "2025-01-15", "2025-01-22", "2025-01-29"]
+    replies = replies_table(spark, {
+        "u/2025-01-01": [(200, None, GOOD)],
+        "u/2025-01-08": [(200, None, "as of date,total\n2025-01-07,8\n2025-01-15,9\n")],
+        "u/2025-01-15": [(200, None, "as of date,total\n2025-01-15,15\n")],
+        "u/2025-01-22": [(200, None, WRONG)],
+    })
+    due = requests_table(spark, days)
+    stored = wide(spark, [(1, "2025-01-01", "5", "6")])
+    asked = []
+
+    def ask(requests):
+        asked.extend(str(r.requested_date) for r in requests.collect())
+        return endpoint.replay(replies)(requests)
+
+    def follow(name, last_days, step):
+        sinks = live.LiveSinks(*(str(tmp_path / name / s) for s in ("answers", "rejected", "rows")))
+        for last in last_days:  # each is a restart from the checkpoint
+            live.run_live_updates(spark, due, ask, sinks, str(tmp_path / name / "checkpoint"), D(days[0]), D(last), step)
+        return sinks
+
+    sinks = follow("steps", ["2025-01-10", "2025-01-10", "2025-01-31"], 7)
+    assert asked == days
+    history = live.live_history(spark, sinks, stored)
+    got = {str(r.as_of_date): (r.total, r.source) for r in history.collect()}
+    assert got == {"2025-01-01": (6, "backfill"), "2025-01-07": (8, "endpoint"), "2025-01-15": (9, "endpoint")}
+    assert {str(r.requested_date): r.last_reason for r in live.skipped_periods(spark, sinks).collect()} == {"2025-01-29": "error"}
+
+    once = live.live_history(spark, follow("once", ["2025-01-31"], 99), stored)
+    assert once.exceptAll(history).count() == history.exceptAll(once).count() == 0
+
+    # A replayed micro-batch finds its answers stored.
+    batch = spark.createDataFrame([(D(days[0]),)], "day date")
+    live.LiveUpdates(due, endpoint.replay(replies_table(spark, {"u/2025-01-01": [FAIL]})), sinks)(batch, 0)
+    assert live.live_history(spark, sinks, stored).exceptAll(history).count() == 0
