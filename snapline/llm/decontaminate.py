@@ -4,8 +4,9 @@ Texts are cut into words, and each run of ``GRAM`` words gets a hash.  In every
 window of ``WINDOW`` consecutive hashes the smallest is kept as a fingerprint.
 Two texts that share ``SPAN = WINDOW + GRAM - 1`` words keep the same
 fingerprint inside them, so joining fingerprints misses no shared span.  Each
-hit is then extended word by word to both sides and counts if the equal words
-reach ``SPAN``.
+hit is then extended to every ``SPAN`` words around it, and counts where an item
+has the same words.  A phrase that is common in documents and items but shorter
+than a span therefore pairs nothing.
 """
 
 from __future__ import annotations
@@ -56,25 +57,19 @@ def fingerprints(words: Column) -> Column:
         wider(two, two, 2), lambda four: F.array_distinct(wider(wider(four, four, 4), one, 8))))))
 
 
-def _hits(words: Column, marks: Column) -> Column:
-    """Each fingerprint's run of words with up to ``WINDOW - 1`` words on either side."""
+def _window(words: Column, at: Column, n: Column | int) -> Column:
+    """128-bit digest of ``n`` words from position ``at``."""
+    return F.unhex(F.md5(F.array_join(F.slice(words, at + 1, n), " ")))
 
-    def context(mark: Column) -> Column:
-        at = mark.bitwiseAND(0xFFFFFFFF).cast("int")
-        first = F.greatest(at - (WINDOW - 1), F.lit(0))
-        return F.struct(
-            at.alias("at"), F.array_join(F.slice(words, at + 1, GRAM), " ").alias("run"),
-            F.reverse(F.slice(words, first + 1, at - first)).alias("left"), F.slice(words, at + GRAM + 1, WINDOW - 1).alias("right"),
-        )
-
-    return F.transform(marks, context)
 
+def _extended(words: Column, marks: Column) -> Column:
+    """Positions of all windows of ``SPAN`` words that hold one of the fingerprints."""
+    def around(mark: Column) -> Column:
+        at, last = mark.bitwiseAND(0xFFFFFFFF).cast("int"), F.size(words) - SPAN
+        first, end = F.greatest(at - (WINDOW - 1), F.lit(0)), F.least(at, last)
+        return F.when(first <= end, F.sequence(first, end)).otherwise(F.array().cast("array<int>"))
 
-def _equal_words(a: Column, b: Column) -> Column:
-    """How many leading words of two lists are equal."""
-    same = F.zip_with(a, b, lambda x, y: F.coalesce(x == y, F.lit(False)))
-    first_other = F.array_position(same, False)
-    return F.when(first_other == 0, F.size(same)).otherwise(first_other - 1).cast("int")
+    return F.array_distinct(F.flatten(F.transform(marks, around)))
 
 
 def find_shared_spans(spark: SparkSession, documents: DataFrame, benchmark: DataFrame,
@@ -93,14 +88,16 @@ def find_shared_spans(spark: SparkSession, documents: DataFrame, benchmark: Data
         benchmark.select("item_id", words_of(F.col("text")).alias("words")).where(F.size("words") > 0)
         .groupBy("words").agg(F.collect_set("item_id").alias("items")), spark, "benchmark_words",
     )
-    marked = items.where(F.size("words") >= SPAN).withColumn("marks", fingerprints(F.col("words")))
-    prints = stage(
-        marked.select("items", F.inline(_hits(F.col("words"), F.col("marks"))))
-        .groupBy("run", "left", "right").agg(F.array_distinct(F.flatten(F.collect_list("items"))).alias("items")),
-        spark, "benchmark_fingerprints",
-    )
-    short = items.where(F.size("words") < SPAN).select("items", F.size("words").alias("n"), F.array_join("words", " ").alias("run"))
+    short = items.where(F.size("words") < SPAN).select("items", F.size("words").alias("n"), "words")
     lengths = sorted(r["n"] for r in short.select("n").distinct().collect())
+    long = items.where(F.size("words") >= SPAN)
+    places = F.sequence(F.lit(0), F.size("words") - SPAN)
+    windows = long.select("items", F.lit(SPAN).alias("n"), F.explode(F.transform(places, lambda i: _window(F.col("words"), i, SPAN))).alias("window"))
+    windows = windows.union(short.select("items", "n", _window(F.col("words"), F.lit(0), F.col("n"))))
+    # An item has few words, but a window may occur in many items: these come together once, not for each document.
+    windows = stage(
+        windows.groupBy("window", "n").agg(F.array_distinct(F.flatten(F.collect_set("items"))).alias("items")), spark, "benchmark_windows",
+    )
 
     def listed(keys: DataFrame, salt: int):
         """A test whether a hash may be among ``keys``; always true if there are too many."""
@@ -110,7 +107,8 @@ def find_shared_spans(spark: SparkSession, documents: DataFrame, benchmark: Data
         bits = build_bits(keys, "h", 64 * max(16, n // 4), salt)
         return lambda h: has_bits(bits, h, salt)
 
-    by_run = listed(marked.select(F.explode("marks").alias("m")).select(F.shiftrightunsigned("m", 32).alias("h")).distinct(), 0)
+    marked = long.select(F.explode(fingerprints(F.col("words"))).alias("m"))
+    by_run = listed(marked.select(F.shiftrightunsigned("m", 32).alias("h")).distinct(), 0)
     docs = documents.select("doc_id", words_of(F.col("text")).alias("words")).withColumn(
         "marks", F.filter(fingerprints(F.col("words")), lambda m: by_run(F.shiftrightunsigned(m, 32)))
     )
@@ -118,31 +116,22 @@ def find_shared_spans(spark: SparkSession, documents: DataFrame, benchmark: Data
     def whole_items(n: int) -> Column:
         """Positions where an item of ``n`` words may lie."""
         w = F.col("words")
-        known = listed(short.where(F.col("n") == n).select(_run_hash(F.split("run", " "), F.lit(0), n).alias("h")), n)
+        known = listed(short.where(F.col("n") == n).select(_run_hash(F.col("words"), F.lit(0), n).alias("h")), n)
         places = F.transform(F.slice(w, 1, F.greatest(F.size(w) - (n - 1), F.lit(0))), lambda _, i: i)
-        return F.transform(F.filter(places, lambda i: known(_run_hash(w, i, n))), lambda i: F.struct(
-            i.alias("at"), F.lit(n).alias("n"), F.array_join(F.slice(w, i + 1, n), " ").alias("run")))
+        return F.filter(places, lambda i: known(_run_hash(w, i, n)))
+
+    def hits(places: Column, n: int) -> Column:
+        return F.transform(places, lambda i: F.struct(i.alias("at"), F.lit(n).alias("n"), _window(F.col("words"), i, n).alias("window")))
 
-    whole = [whole_items(n) for n in lengths]
-    whole = F.concat(*whole) if whole else F.array().cast("array<struct<at:int,n:int,run:string>>")
+    likely = F.concat(hits(_extended(F.col("words"), F.col("marks")), SPAN), *[hits(whole_items(n), n) for n in lengths])
     # Written once: the row numbers below must not change between the two reads.
     seen = stage(
-        docs.select(
-            F.monotonically_increasing_id().alias("row"), "doc_id", F.size("words").cast("bigint").alias("n_words"),
-            _hits(F.col("words"), F.col("marks")).alias("hits"), whole.alias("whole"),
-        ), spark, "document_hits",
+        docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.size("words").cast("bigint").alias("n_words"), likely.alias("hits")),
+        spark, "document_hits",
     )
-    found = seen.select("row", F.inline("hits")).alias("d").join(prints.alias("b"), "run").select(
-        "row", "at", "items",
-        _equal_words(F.col("d.left"), F.col("b.left")).alias("before"), _equal_words(F.col("d.right"), F.col("b.right")).alias("after"),
-    ).where(F.col("before") + F.col("after") + GRAM >= SPAN).select(
-        "row", (F.col("at") - F.col("before")).alias("first"), (F.col("at") + GRAM + F.col("after")).alias("end"), "items"
+    found = seen.select("row", F.inline("hits")).join(windows, ["window", "n"]).select(
+        "row", F.col("at").alias("first"), (F.col("at") + F.col("n")).alias("end"), "items"
     )
-    if lengths:
-        found = found.union(
-            seen.select("row", F.inline("whole")).join(short, ["run", "n"])
-            .select("row", F.col("at").alias("first"), (F.col("at") + F.col("n")).alias("end"), "items")
-        )
     spans = found.groupBy("row").agg(
         F.collect_set(F.struct("first", "end")).alias("spans"), F.array_distinct(F.flatten(F.collect_set("items"))).alias("item_ids")
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 
@@ -60,3 +61,13 @@ def test_share_rule_and_empty_tables(spark):
     assert [(r.n_words, r.n_hit, r.n_items, r.contaminated) for r in got] == [(260, 13, 1, True), (261, 13, 1, False), (1, 0, 0, False)]
     assert decontaminate.contamination_report(spark, documents(spark, []), bench).count() == 0
     assert [r.n_hit for r in decontaminate.find_shared_spans(spark, documents(spark, texts), bench.limit(0)).collect()] == [0, 0, 0]
+
+
+def test_common_phrases_below_a_span_pair_nothing(spark):
+    phrase = " ".join(f"p{i}" for i in range(12))  # one word short of a span
+    def own(kind, i):
+        return " ".join(f"{kind}{i}x{j}" for j in range(9))
+    bench = spark.createDataFrame([(i, f"{own('i', i)} {phrase} {own('k', i)}") for i in range(3000)], "item_id bigint, text string")
+    texts = [f"{own('d', i)} {phrase} {own('e', i)}" for i in range(3000)] + [f"i7x8 {phrase}"]
+    got = {r.doc_id: r for r in decontaminate.contamination_report(spark, documents(spark, texts), bench).where("n_hit > 0").collect()}
+    assert list(got) == [3000] and got[3000].items_sha256 == hashlib.sha256(b"7").hexdigest()
