@@ -5,8 +5,10 @@ All addresses, numbers and accounts are made up for the tests.
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
+import time
 
 from snapline.llm import pii
 from tests.llm.rows import documents, odd_texts
@@ -95,3 +97,33 @@ def test_long_runs_take_linear_time(spark):
     given = ["a" * 200_000, "1" * 200_000, "1 " * 100_000, "+1" + "(" * 200_000, "1." * 100_000, "A1" * 100_000]
     assert pii.pii_report(documents(spark, given)).count() == 6
     assert pii.pii_report(documents(spark, [])).count() == 0
+
+
+def test_context_decides_what_is_masked_and_reported(spark):
+    given = ["server 10.2.3.4", "version 10.2.3.4", "at 10.2.3.4", "pay GB82WEST12345698765432", "serial number GB82WEST12345698765432"]
+    docs = documents(spark, given)
+    assert [r.text for r in pii.mask_pii(docs).orderBy("doc_id").collect()] == ["server <IP>", given[1], "at <IP>", "pay <IBAN>", given[4]]
+    got = [(r.n_ip, r.spans, r.scores) for r in pii.pii_report(docs).orderBy("doc_id").collect()]
+    assert got == [(1, "ip:7:15", [0.95]), (1, "ip:8:16", [0.4]), (1, "ip:3:11", [0.8]), (0, "iban:4:26", [0.8]), (0, "", [])]
+
+
+def test_report_equals_plain_patterns(spark):
+    given = texts()[:150] + odd_texts()
+    for r in pii.pii_report(documents(spark, given)).collect():
+        found = {k: plain_spans(given[r.doc_id] or "", k) for k in PLAIN}
+        base = ",".join(f"{k}:{a}:{b}" for k in PLAIN for a, b in found[k])
+        assert r.base_sha256 == hashlib.sha256(base.encode()).hexdigest()
+        assert [r[f"n_{k}"] for k in PLAIN] == [len(found[k]) for k in PLAIN]
+        assert r.spans == base  # these texts hold no account numbers
+
+
+def test_many_spans_take_linear_time(spark):
+    def seconds(n):
+        text = "é " + " ".join(f"a{i}@b{i}.de {i % 256}.2.3.4" for i in range(n))
+        started = time.monotonic()
+        row = pii.mask_pii(documents(spark, [text])).first()
+        assert row.text == "é " + " ".join(["<EMAIL> <IP>"] * n)
+        return time.monotonic() - started
+
+    seconds(100)
+    assert seconds(20_000) < 4 * seconds(10_000) + 5
