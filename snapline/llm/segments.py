@@ -11,17 +11,25 @@ import unicodedata
 from functools import cache
 
 import numpy as np
+import tiktoken
 
 LETTER, NUMBER, OTHER, SPACE, GLUE = range(5)
 WHITE = [*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 
 
+def _matching(pattern: str) -> np.ndarray:
+    """Code points that match a pattern in the library which defines the split, whatever characters Python knows."""
+    every = "".join(map(chr, [*range(0xD800), *range(0xE000, sys.maxunicode + 1)]))
+    bytes_only = tiktoken.Encoding("bytes", pat_str=pattern, mergeable_ranks={bytes([b]): b for b in range(256)}, special_tokens={})
+    return code_points(bytes(bytes_only.encode_ordinary(every)).decode())
+
+
 @cache
 def classes() -> np.ndarray:
     """Class of every code point: letter, number, white space or other."""
-    by_category = {"L": LETTER, "N": NUMBER}
-    table = np.fromiter((by_category.get(unicodedata.category(chr(c))[0], OTHER) for c in range(sys.maxunicode + 1)), np.uint8)
-    table[WHITE] = SPACE
+    table = np.full(sys.maxunicode + 1, OTHER, np.uint8)
+    for kind, pattern in ((LETTER, r"\p{L}"), (NUMBER, r"\p{N}"), (SPACE, r"\s")):
+        table[_matching(pattern)] = kind
     return table
 
 
@@ -60,7 +68,9 @@ def _cut(text: str, starts: np.ndarray) -> list[str]:
 
 @cache
 def _loose_classes() -> np.ndarray:
-    table = classes().copy()
+    by_category = {"L": LETTER, "N": NUMBER}
+    known = np.fromiter((by_category.get(unicodedata.category(chr(c))[0], OTHER) for c in range(sys.maxunicode + 1)), np.uint8)
+    table = np.where(known == classes(), known, GLUE)  # libraries may disagree on new characters: these are never cut off
     # What normalisation, lower-casing or contractions may join with a neighbour is never cut off.
     every = map(chr, range(sys.maxunicode + 1))
     changing = [ord(c) for c in every if unicodedata.category(c)[0] == "M" or len(c.lower()) > 1 or unicodedata.normalize("NFC", c) != c]

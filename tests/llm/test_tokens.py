@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
+import unicodedata
 
 import numpy as np
 import pytest
@@ -35,6 +37,24 @@ def test_byte_bpe_equals_tiktoken_and_decodes(spark):
     assert {r.doc_id: r.n_tokens for r in got} == {i: len(own.encode(t)) for i, t in enumerate(odd_texts())}
 
 
+def test_every_character_is_split_as_tiktoken_splits_it():
+    own = bpe.ByteBpe(bpe.read_ranks())
+    theirs = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=dict(zip(own.tokens, own.ids)), special_tokens={})
+    characters = [chr(c) for c in range(0x110000) if not 0xD800 <= c < 0xE000 and unicodedata.category(chr(c)) != "Co"]
+    for i in range(0, len(characters), 4000):
+        text = "".join(f"a{c}1{c} " for c in characters[i : i + 4000])
+        assert own.encode(text).tolist() == theirs.encode_ordinary(text), hex(ord(text[1]))
+
+
+def test_digests_cover_ids_and_bytes(spark):
+    ranks = bpe.read_ranks()
+    own = bpe.ByteBpe(ranks)
+    for r in bpe.round_trip_report(spark, documents(spark, odd_texts()), ranks).collect():
+        text = odd_texts()[r.doc_id] or ""
+        assert r.ids_sha256 == hashlib.sha256(",".join(map(str, own.encode(text).tolist())).encode()).hexdigest()
+        assert r.decoded_sha256 == hashlib.sha256(text.encode()).hexdigest()
+
+
 def test_chunks_are_encoded_as_whole_texts():
     own = token_files.WordTokenizer(token_files.read_spec())
     for t in texts():
