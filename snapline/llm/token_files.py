@@ -8,8 +8,8 @@ from __future__ import annotations
 
 import json
 import os
-import unicodedata
-from collections.abc import Iterator
+import re
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -20,17 +20,18 @@ from pyspark.sql import functions as F
 
 from snapline.llm import rans
 from snapline.llm.segments import chunks
+from snapline.llm.word_merges import LONGEST, WordMerges
 from snapline.sources.outputs import new_path, stage
 
 BLOCK_IDS = 1 << 19
+GROUP_CHARS = 1 << 20
 MEMO_CHUNKS = 300_000  # distinct chunks a worker remembers before it starts afresh
 _BLOCKS = ("part int, block int, doc_ids array<bigint>, lengths array<int>, n bigint, lanes int, "
            "states binary, offsets array<bigint>, words binary, crc32 bigint")
 
 
-def _is_word(chunk: str) -> bool:
-    """Only letters, also when normalised and in lower case: that of U+0130 holds a combining dot."""
-    return chunk.isascii() and chunk.isalpha() or unicodedata.normalize("NFC", chunk).isalpha() and "\u0130" not in chunk
+#: A short word of Latin letters, which normalisation leaves alone; U+0130 is left out, as it becomes two characters in lower case.
+_is_plain = re.compile(rf"[A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u012F\u0131-\u024F]{{1,{LONGEST // 2}}}").fullmatch
 
 
 class WordTokenizer:
@@ -38,41 +39,44 @@ class WordTokenizer:
 
     def __init__(self, spec: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer, normalizers, pre_tokenizers
+        from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(spec)
         self.tokenizer.encode_special_tokens = True
-        # Words of letters only are never split further, so they skip the split pattern.
-        self.of_words = Tokenizer(self.tokenizer.model)
-        self.of_words.normalizer = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()])
-        self.of_words.pre_tokenizer = pre_tokenizers.Sequence(
-            [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
-        vocabulary = self.tokenizer.get_vocab()
-        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        model = json.loads(spec)["model"]
+        self.merges = WordMerges(model["vocab"], model["merges"], model["end_of_word_suffix"])
         self.memo: dict[str, bytes] = {}
 
-    def _learn(self, missing: list[str]) -> None:
-        """Encode new chunks: plain words in one go, the rest one by one."""
-        words = [c for c in missing if _is_word(c)]
-        ids = np.array(self.of_words.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, np.int32)
-        ends = np.flatnonzero(self.ends_word[ids]) + 1 if len(ids) else []
-        if len(ends) == len(words):
-            raw, at = ids.tobytes(), [0, *(4 * np.asarray(ends, np.int64)).tolist()]
-            self.memo.update((w, raw[a:b]) for w, a, b in zip(words, at, at[1:]))
-            missing = [c for c in missing if not _is_word(c)]
-        for c, e in zip(missing, self.tokenizer.encode_batch_fast(missing, add_special_tokens=False)):
+    def _learn(self, missing: Iterable[str]) -> None:
+        """Encode new chunks: plain words all at once, the rest by the library."""
+        words, others = [], []
+        for c in missing:
+            (words if _is_plain(c) else others).append(c)
+        self.memo.update(zip(words, self.merges.encode([w.lower().encode() for w in words])))
+        for c, e in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
             self.memo[c] = np.array(e.ids, np.int32).tobytes()
 
-    def encode(self, text: str | None) -> bytes:
-        """Ids of the whole text as little-endian 32-bit integers."""
-        parts = chunks(text or "")
-        if missing := set(parts).difference(self.memo):
-            self._learn(list(missing))
-        ids = b"".join(map(self.memo.__getitem__, parts))
+    def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """Ids of each whole text as little-endian 32-bit integers.
+
+        Texts are taken in groups of about a million characters, as many new
+        words at once cost far less than a few at a time.
+        """
+        group, size = [], 0
+        for text in texts:
+            group.append(chunks(text or ""))
+            size += len(text or "")
+            if size > GROUP_CHARS:
+                yield from self._encode(group)
+                group, size = [], 0
+        yield from self._encode(group)
+
+    def _encode(self, group: list[list[str]]) -> Iterator[bytes]:
+        self._learn(set().union(*group).difference(self.memo))
+        for parts in group:
+            yield b"".join(map(self.memo.__getitem__, parts))
         if len(self.memo) > MEMO_CHUNKS:
             self.memo.clear()
-        return ids
 
 
 @lru_cache(1)
@@ -93,7 +97,7 @@ def encode(text: Column, spec: str, end_id: int) -> Column:
     @F.pandas_udf("binary")
     def run(texts: pd.Series) -> pd.Series:
         t, end = _tokenizer(spec), np.array([end_id], np.int32).tobytes()
-        return pd.Series([np.frombuffer(t.encode(x) + end, np.int32).astype(kind).tobytes() for x in texts], dtype="object")
+        return pd.Series([np.frombuffer(ids + end, np.int32).astype(kind).tobytes() for ids in t.encode(texts)], dtype="object")
 
     return run(text)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import unicodedata
+import zlib
 
 import numpy as np
 import pytest
@@ -57,9 +58,18 @@ def test_digests_cover_ids_and_bytes(spark):
 
 def test_chunks_are_encoded_as_whole_texts():
     own = token_files.WordTokenizer(token_files.read_spec())
-    for t in texts():
-        got = np.frombuffer(own.encode(t), np.int32).tolist()
-        assert got == own.tokenizer.encode(t or "", add_special_tokens=False).ids, repr(t)
+    given = texts() + [f"{w}{c}{w} {c.upper()}" for c in map(chr, range(0x21, 0x260)) for w in ("", "over", "Straßenbahnhaltestelle")]
+    for t, ids in zip(given, own.encode(given), strict=True):
+        assert np.frombuffer(ids, np.int32).tolist() == own.tokenizer.encode(t or "", add_special_tokens=False).ids, repr(t)
+
+
+def test_merged_words_equal_the_library():
+    own = token_files.WordTokenizer(token_files.read_spec())
+    rng = random.Random(4)
+    letters = "eeeaaainnrstthhlouüßéñçx"
+    words = ["".join(rng.choice(letters) for _ in range(rng.randrange(1, 20))) for _ in range(20_000)] + ["a", "aa" * 10, "é" * 20]
+    for w, ids in zip(words, own.merges.encode([w.encode() for w in words]), strict=True):
+        assert np.frombuffer(ids, np.int32).tolist() == own.tokenizer.encode(w, add_special_tokens=False).ids, w
 
 
 @pytest.mark.parametrize("n", [0, 1, 255, 1000, 700_000])
@@ -84,6 +94,7 @@ def test_token_files_hold_documents_in_order(spark, monkeypatch):
     rows = token_files.token_file_report(spark, documents(spark, given), spec).orderBy("doc_id").collect()
     assert len(rows) == len(given)
     for r in rows:
-        assert (r.start, r.n_tokens) == (start, len(own.encode(given[r.doc_id])) // 4 + 1)
+        ids = [*own.tokenizer.encode(given[r.doc_id] or "", add_special_tokens=False).ids, 2]
+        assert (r.start, r.n_tokens, r.ids_crc32) == (start, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes()))
         start += r.n_tokens
     assert token_files.token_file_report(spark, documents(spark, []), spec).count() == 0
