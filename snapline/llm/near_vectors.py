@@ -9,6 +9,8 @@ each pair of parts is compared exactly in a task of its own.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +20,9 @@ from snapline.llm import flat_graph
 from snapline.llm.components import connected_components
 from snapline.sources.outputs import stage
 
-SAMPLE_ROWS = 20_000  # most vectors that cluster centres are fitted on
+SAMPLE_ROWS = 20_000  # vectors that cluster centres are fitted on, at least
+SAMPLE_PER_CLUSTER = 10
+MOST_CLUSTERS = 20_000  # of a label; the sample then has 200,000 vectors
 CLUSTER_ROWS = 2_000
 GRAPH_ROWS = 5_000  # largest cluster that is searched with a graph
 PART_ROWS = 20_000  # vectors in a part of a larger cluster
@@ -38,7 +42,7 @@ def fit_centres(sample: np.ndarray, k: int, rounds: int = 8) -> np.ndarray:
     """Centres of ``k`` clusters of directions."""
     centres = sample[np.random.default_rng(0).permutation(len(sample))[:k]]
     for _ in range(rounds):
-        home = (sample @ centres.T).argmax(1)
+        home = np.concatenate([(sample[i:i + STRIPE] @ centres.T).argmax(1) for i in range(0, len(sample), STRIPE)])
         sums = np.zeros_like(centres)
         np.add.at(sums, home, sample)
         size = np.linalg.norm(sums, axis=1, keepdims=True)
@@ -59,19 +63,21 @@ def _components(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
         root = low
 
 
-def _search(vectors: np.ndarray, nodes: np.ndarray, targets: np.ndarray, least: float) -> list[np.ndarray]:
-    """Range search for every vector, repeated with wider beams until an audit finds 99 % of the links."""
+def _search(vectors: np.ndarray, nodes: np.ndarray, targets: np.ndarray, least: float, widest: int = 8 * flat_graph.BEAM) -> Iterable[np.ndarray]:
+    """Range search for every vector, repeated with wider beams until an audit finds 99 % of the links.
+
+    Where even the widest beam fails the audit, all vectors are compared.
+    """
     fast = vectors.astype(np.float32)
     audited = np.unique(np.linspace(0, len(vectors) - 1, AUDITED).astype(int))
     truth = (vectors[audited] @ vectors.T >= least).sum()
     beam = flat_graph.BEAM
-    while True:
-        beam = min(beam, len(vectors))
-        found = flat_graph.range_search(fast, nodes, targets, least - ROUNDING, beam)
-        got = sum((vectors[found[i]] @ vectors[i] >= least).sum() for i in audited)
-        if got >= 0.99 * truth or beam == len(vectors) or beam > 8 * flat_graph.BEAM:
+    while beam <= widest:
+        found = flat_graph.range_search(fast, nodes, targets, least - ROUNDING, min(beam, len(vectors)))
+        if sum((vectors[found[i]] @ vectors[i] >= least).sum() for i in audited) >= 0.99 * truth:
             return found
         beam *= 2
+    return (np.flatnonzero(row) for i in range(0, len(vectors), STRIPE) for row in vectors[i:i + STRIPE] @ vectors.T >= least - ROUNDING)
 
 
 def _compare_parts(rows: pd.DataFrame, least: float) -> pd.DataFrame:
@@ -103,7 +109,7 @@ def near_duplicates(
     """Links and groups of vectors: ``vec_id``, ``n_links``, ``component_id``.
 
     Vectors of one label are linked from a cosine of ``least`` on, checked in
-    double precision.  Vectors that are null, zero, of another length than most
+    double precision, if they have the same length.  Vectors that are null, zero
     or hold null or non-finite parts, and those without a label, have no links.
     Equal vectors are searched for once, however many there are.
     """
@@ -114,38 +120,48 @@ def near_duplicates(
         usable.groupBy("label", "embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")).where("id is not null"),
         spark, "vector_classes",
     )
-    largest = classes.groupBy("label").count().agg(F.max("count")).first()[0] or 0
-    k = min(-(-largest // cluster_rows), SAMPLE_ROWS // 10)
-    sample = classes.select("embedding").orderBy(F.xxhash64("id"), "id").limit(SAMPLE_ROWS).toPandas().embedding
-    width = int(sample.map(len).mode()[0]) if len(sample) else 0
-    classes = classes.where(F.size("embedding") == width)
-    centres = fit_centres(_unit(sample[sample.map(len) == width]), k) if len(sample) else np.zeros((1, 1))
+    classes = classes.withColumn("width", F.size("embedding"))
+    largest = classes.groupBy("label", "width").count().agg(F.max("count")).first()[0] or 0
+    k = min(-(-largest // cluster_rows), MOST_CLUSTERS)
+    sample = classes.select("embedding").orderBy(F.xxhash64("id"), "id").limit(max(SAMPLE_ROWS, SAMPLE_PER_CLUSTER * k)).toPandas().embedding
+    centres = {width: fit_centres(_unit(some), k) for width, some in sample.groupby(sample.map(len))}
+
+    def nearest(vectors: pd.Series, width: int) -> list[list[int]]:
+        """The best cluster of each vector and then those nearly as good; one for all if no vector of this length was sampled."""
+        if width not in centres:
+            return [[0]] * len(vectors)
+        out = []
+        for at in range(0, len(vectors), STRIPE):
+            near = _unit(vectors.iloc[at:at + STRIPE]) @ centres[width].T
+            best = near.argmax(1)
+            out += [[int(b), *(int(c) for c in np.flatnonzero(row >= row[b] - OVERLAP) if c != b)] for b, row in zip(best, near)]
+        return out
 
     @F.pandas_udf("array<int>")
     def clusters(vectors: pd.Series) -> pd.Series:
-        near = _unit(vectors) @ centres.T
-        best = near.argmax(1)
-        return pd.Series([[int(b), *(int(c) for c in np.flatnonzero(row >= row[b] - OVERLAP) if c != b)] for b, row in zip(best, near)])
+        parts = [pd.Series(nearest(some, width), some.index) for width, some in vectors.groupby(vectors.map(len))]
+        return pd.concat(parts).reindex(vectors.index) if parts else pd.Series([], dtype="object")
 
     placed = stage(
-        classes.select("label", "id", "copies", "embedding", F.posexplode(clusters("embedding")).alias("nth", "cluster"))
+        classes.select("label", "width", "id", "copies", "embedding", F.posexplode(clusters("embedding")).alias("nth", "cluster"))
         .withColumn("home", F.col("nth") == 0).drop("nth"), spark, "vector_clusters",
     )
 
+    cluster = ["label", "width", "cluster"]
     large = stage(
-        placed.groupBy("label", "cluster").count().where(F.col("count") > graph_rows)
-        .select("label", "cluster", F.ceil(F.col("count") / part_rows).cast("int").alias("parts")), spark, "vector_large_clusters",
+        placed.groupBy(*cluster).count().where(F.col("count") > graph_rows)
+        .select(*cluster, F.ceil(F.col("count") / part_rows).cast("int").alias("parts")), spark, "vector_large_clusters",
     )
     dense = None
     if not large.isEmpty():
         other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
         pairs = (
-            placed.join(large, ["label", "cluster"]).withColumn("part", F.pmod(F.xxhash64("id"), "parts").cast("int")).withColumn("other", other)
+            placed.join(large, cluster).withColumn("part", F.pmod(F.xxhash64("id"), "parts").cast("int")).withColumn("other", other)
             .withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")}).drop("other", "parts")
         )
-        dense = pairs.groupBy("label", "cluster", "low", "high").applyInPandas(
+        dense = pairs.groupBy(*cluster, "low", "high").applyInPandas(
             lambda rows: _compare_parts(rows, least), "id bigint, links bigint, lowest bigint")
-        placed = placed.join(large, ["label", "cluster"], "left_anti")
+        placed = placed.join(large, cluster, "left_anti")
 
     def build(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("id")
@@ -154,8 +170,8 @@ def near_duplicates(
 
     # A given number of partitions is kept, where small inputs would otherwise be merged into one task.
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    spread = placed.repartition(tasks, "label", "cluster")
-    lists = spread.groupBy("label", "cluster").applyInPandas(build, "id bigint, near array<bigint>")
+    spread = placed.repartition(tasks, *cluster)
+    lists = spread.groupBy(*cluster).applyInPandas(build, "id bigint, near array<bigint>")
     united = lists.groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near"))
 
     def search(rows: pd.DataFrame) -> pd.DataFrame:
@@ -174,7 +190,7 @@ def near_duplicates(
                 root[np.isin(root, joined)] = joined[0]
         return pd.DataFrame({"id": ids, "links": total, "lowest": ids[root]})
 
-    searched = placed.join(united, "id").repartition(tasks, "label", "cluster").groupBy("label", "cluster").applyInPandas(
+    searched = placed.join(united, "id").repartition(tasks, *cluster).groupBy(*cluster).applyInPandas(
         search, "id bigint, links bigint, lowest bigint")
     found = stage(searched if dense is None else searched.union(dense), spark, "vector_links")
     groups = connected_components(spark, found.select(F.col("id").alias("a"), F.col("lowest").alias("b")), "vector_components")

@@ -98,3 +98,25 @@ def test_dense_groups_are_compared_in_parts(spark):
         got = near_vectors.near_duplicates(spark, table, cluster_rows=cluster_rows, graph_rows=100, part_rows=90).orderBy("vec_id").collect()
         assert [r.n_links for r in got] == linked.sum(1).tolist()
         assert [r.component_id for r in got] == near_vectors._components(*np.nonzero(linked), len(v)).tolist()
+
+
+def test_vectors_of_every_length_are_linked_in_many_clusters(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    v = [(rng.normal(size=(200, width)).repeat(2, 0) + rng.normal(size=(400, width)) * 0.04) for width in (16, 16, 7)]
+    rows = [list(map(float, x)) for part in v for x in part] + [[1.0, 2.0], [1.0, 2.0], [2.0, 4.1], [5.0]]
+    table = spark.createDataFrame(list(enumerate(rows)), "vec_id bigint, embedding array<double>").selectExpr("*", "1 AS label")
+    units = [np.array(r) / np.linalg.norm(r) for r in rows]
+    linked = np.array([[i != j and len(a) == len(b) and a @ b >= 0.98 for j, b in enumerate(units)] for i, a in enumerate(units)])
+    for sampled in (near_vectors.SAMPLE_ROWS, 3):  # with few vectors sampled, some lengths have no clusters of their own
+        monkeypatch.setattr(near_vectors, "SAMPLE_ROWS", sampled)
+        got = near_vectors.near_duplicates(spark, table, cluster_rows=60 if sampled > 3 else 2000).orderBy("vec_id").collect()
+        assert sum(r.n_links for r in got) >= 0.99 * linked.sum() and [r.n_links for r in got[-4:]] == [2, 2, 2, 0]
+        assert all(r.n_links <= n for r, n in zip(got, linked.sum(1)))
+
+
+def test_a_failed_audit_leads_to_an_exact_search():
+    rng = np.random.default_rng(6)
+    u = near_vectors._unit(list(rng.normal(size=(40, 8)).repeat(20, 0) + rng.normal(size=(800, 8)) * 0.01))
+    nothing = np.array([], np.int64)  # a graph without edges
+    found = near_vectors._search(u, nothing, nothing, 0.98)
+    assert all((np.sort(f) == np.flatnonzero(u @ x >= 0.98 - near_vectors.ROUNDING)).all() for f, x in zip(found, u, strict=True))
