@@ -10,12 +10,12 @@ and the run goes on.  The partition count caps concurrent requests.
 The transport is pluggable: ``transport_factory()`` is called once per task
 and returns ``fetch(url, timeout) -> (status, body)``, which may raise.  The
 default uses the standard library.  Fetching is a side effect in a lazy
-plan, so the caller stores the result once (see :func:`fetch_and_store`).
+plan, so the caller stores the result once (see :func:`snapline.sources.endpoint.store_answers`).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from snapline.config import BACKOFF_BASE, MAX_ATTEMPTS, REQUEST_TIMEOUT_S
 
@@ -97,13 +97,3 @@ def fetch_periods(requests: DataFrame, transport_factory=urllib_transport, attem
 
     reqs = requests.select("feed_id", "requested_date", "url").repartition(partitions)
     return reqs.mapInPandas(run, ATTEMPT_LOG_SCHEMA)
-
-
-def fetch_and_store(spark: SparkSession, requests: DataFrame, path: str, **kwargs) -> DataFrame:
-    """Fetch once and write the raw responses to ``path``; returns the stored log.
-
-    Reading the stored log, rather than the lazy plan, guarantees that no
-    request is repeated when the responses are used more than once.
-    """
-    fetch_periods(requests, **kwargs).write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
