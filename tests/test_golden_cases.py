@@ -253,3 +253,12 @@ def test_schema_helpers(spark):
     dup = spark.createDataFrame([(1, 2)], "`Total` int, ` total` int")
     with pytest.raises(ValueError):
         reshape.normalize_headers(dup)
+
+
+def test_amounts_ignore_any_white_space_around_them(spark):
+    from snapline.functions.parse import amount
+
+    cells = ["\t12.5", "12.5\n", " \r\n12.5\t ", "12 .5", "\t", "- 1"]
+    table = spark.createDataFrame(list(enumerate(cells)), "i int, cell string")
+    got = [r.a for r in table.orderBy("i").select(amount("cell").alias("a")).collect()]
+    assert [None if a is None else float(a) for a in got] == [12.5, 12.5, 12.5, None, None, None]
