@@ -10,7 +10,6 @@ import zlib
 import numpy as np
 import pytest
 import tiktoken
-from tokenizers import Tokenizer
 
 from snapline.llm import bpe, rans, segments, token_files
 from tests.llm.rows import documents, odd_texts
