@@ -10,7 +10,6 @@ import os
 import re
 import tempfile
 
-from pyspark.sql import functions as F
 
 from snapline.config import VALUE_COLUMNS
 from snapline.operators import history as hist
