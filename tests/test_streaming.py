@@ -10,7 +10,6 @@ import os
 import re
 import tempfile
 
-
 from snapline.config import VALUE_COLUMNS
 from snapline.operators import history as hist
 from snapline.operators import ingest
