@@ -1,18 +1,23 @@
-"""Bigram language model with interpolated modified Kneser-Ney smoothing.
-
-Spark counts the words and word pairs of a corpus and writes them as sorted
-arrays of hashes, cut into buckets by the hash of the first word.  Pairs of a
-frequent first word are cut by the hash of both words, so that no bucket grows
-with the number of words that follow it.  Workers map
-these files into memory and read only the pages their texts need, so a model
-may be larger than a worker's memory.  The folder must be one that executors
-reach by path, such as a mounted shared file system.
+"""N-gram language model with interpolated modified Kneser-Ney smoothing.
+
+Spark counts the n-grams of a corpus and writes them as sorted arrays of
+hashes, cut into buckets.  An n-gram lies where its last word but one says, so
+one task sees all that a shorter n-gram inside it needs.  Where that word is
+frequent the whole context decides, and where the context is frequent too, the
+whole n-gram: no bucket grows with one word or phrase.  Workers map the files
+into memory and read only the pages their texts need, so a model may be larger
+than a worker's memory.  The folder must be one that executors reach by path,
+such as a mounted shared file system.
+
+N-grams are kept as 32 bits beside a short index of the bits above, so an
+n-gram never seen is taken for a stored one about once in 200 million times.
+Single words keep all 64 bits.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -24,12 +29,18 @@ from pyspark.sql import functions as F
 
 from snapline.sources.outputs import new_path, stage
 
-TOKENS_AT_ONCE = 3_000_000
+ORDER = 3
+TOKENS_AT_ONCE = 2_000_000
+CHARACTERS_AT_ONCE = 10_000_000
 BYTES_PER_BUCKET = 8_000_000
-FREQUENT = 1 / 32  # occurrences per byte of a bucket from which a first word's pairs are spread
-SAMPLE_BYTES, SAMPLE_SHARE = 5_000_000, 0.01  # text that frequent words are looked for in, at least
+FREQUENT = 1 / 8  # occurrences per byte of a bucket from which the n-grams after a context are spread
+SAMPLE_BYTES, SAMPLE_SHARE = 5_000_000, 0.01  # text that frequent contexts are looked for in, at least
 END, START = (np.uint64(xxhash.xxh3_64_intdigest(x)) for x in (b"\n end", b"\n start"))  # no word holds white space
-_SHORT = np.uint64(16)  # pairs keep 48 bits of each word's hash
+_HALF = np.uint64(32)
+_PER_HEAD = 16  # stored n-grams per entry of a file's index
+# Levels of the rows below: n-grams of 2 words or more by their length, and these.
+_WORD_TIMES, _WORD_KINDS = 0, 1  # a context of n words has level -n
+_ROW = "level int, bucket bigint, words binary, places binary, times binary, totals array<bigint>"
 
 
 def hashes(text: str | None) -> np.ndarray:
@@ -41,45 +52,83 @@ def hashes(text: str | None) -> np.ndarray:
     return out
 
 
-def _before(texts: list[np.ndarray], words: np.ndarray) -> np.ndarray:
-    """The word before each word of the joined texts."""
-    out = np.empty_like(words)
-    out[1:] = words[:-1]
-    out[np.cumsum([0, *map(len, texts[:-1])])] = START
+def _columns(texts: list[np.ndarray], words: np.ndarray, start, order: int) -> list[np.ndarray]:
+    """The n-gram that ends at each word of the joined texts, one array per place."""
+    lengths = [len(t) for t in texts]
+    place = np.arange(len(words)) - np.repeat(np.cumsum([0, *lengths[:-1]]), lengths)
+    out = [words]
+    for back in range(1, order):
+        before = np.full_like(words, start)
+        before[back:] = np.where(place[back:] >= back, words[:-back], start)
+        out.insert(0, before)
     return out
 
 
-def _pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    x = first * np.uint64(0x9E3779B97F4A7C15) + second * np.uint64(0xC2B2AE3D27D4EB4F)
-    return (x ^ x >> np.uint64(31)) * np.uint64(0xD6E8FEB86659FD93)
+def _key(columns: list[np.ndarray]) -> np.ndarray:
+    """One hash per n-gram."""
+    key = columns[0]
+    for word in columns[1:]:
+        key = key * np.uint64(0x9E3779B97F4A7C15) + word * np.uint64(0xC2B2AE3D27D4EB4F)
+        key = (key ^ key >> np.uint64(31)) * np.uint64(0xD6E8FEB86659FD93)
+        key = key ^ key >> _HALF
+    return key
 
 
-def _runs(*keys: np.ndarray) -> np.ndarray:
-    """Where a new value begins in sorted arrays."""
-    new = np.zeros(len(keys[0]), bool)
-    new[:1] = True
-    for k in keys:
-        new[1:] |= k[1:] != k[:-1]
-    return np.flatnonzero(new)
+def _runs(key: np.ndarray) -> np.ndarray:
+    """Where a new value begins in a sorted array."""
+    return np.flatnonzero(np.concatenate([np.ones(min(len(key), 1), bool), key[1:] != key[:-1]]))
 
 
-def _packed(values: np.ndarray, kind=np.uint64) -> bytes:
-    return np.ascontiguousarray(values, kind).tobytes()
+def _ranks(columns: list[np.ndarray], size: int) -> np.ndarray:
+    """One number per row that sorts as the columns do; their values are below ``size``."""
+    rank, top = columns[0], size
+    for column in columns[1:]:
+        if top * size >= 1 << 63:
+            distinct, rank = np.unique(rank, return_inverse=True)
+            top = len(distinct)
+        rank, top = rank * size + column, top * size
+    return rank
+
+
+def _sums(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys and the sums of their values (one row per key)."""
+    order = np.argsort(keys)
+    at = _runs(keys[order])
+    return keys[order[at]], np.add.reduceat(values[order], at, axis=0) if len(at) else values
 
 
 @dataclass(frozen=True)
-class Model:
-    """Where the counts lie, and the totals that every probability needs."""
+class Layout:
+    """Where counts are stored."""
 
     folder: str
     bits: int  # buckets are numbered by this many leading bits
+    frequent: np.ndarray  # keys of frequent contexts, ascending
+
+    def bucket(self, key: np.ndarray) -> np.ndarray:
+        return (key >> np.uint64(64 - self.bits)).astype(np.int64)
+
+    def place(self, columns: list[np.ndarray]) -> tuple[np.ndarray, ...]:
+        """Of each n-gram: its key, its context's key, how widely it is spread (0 to 2), its bucket and its context's."""
+        context = _key(columns[:-1])
+        key = _key([context, columns[-1]])
+        spread = np.isin(columns[-2], self.frequent).astype(np.int8)
+        spread += (spread > 0) & np.isin(context, self.frequent)
+        after = self.bucket(np.where(spread == 0, columns[-2], context))
+        return key, context, spread, np.where(spread == 2, self.bucket(key), after), after
+
+
+@dataclass(frozen=True)
+class Model:
+    """Where the counts lie, and the totals that every probability needs."""
+
+    layout: Layout
+    order: int
     tokens: int
     words: int
     pairs: int
-    pair_discounts: tuple[float, float, float]
-    word_discounts: tuple[float, float, float]
+    discounts: dict[int, tuple[float, float, float]]  # by length of n-gram
     rest: float  # probability left to words never seen after another
-    frequent: np.ndarray  # first words, ascending, whose pairs are spread over all buckets
 
 
 def _discounts(counts_of_counts: list[int]) -> tuple[float, float, float]:
@@ -89,198 +138,286 @@ def _discounts(counts_of_counts: list[int]) -> tuple[float, float, float]:
     return tuple(min(max(k + 1 - (k + 2) * y * n[k + 1] / n[k], 0.05), k + 1) for k in range(3))
 
 
-def _frequent_firsts(documents: DataFrame, size: int) -> np.ndarray:
-    """First words of very many pairs, estimated from a sample; a miss costs balance, not correctness."""
+def _frequent_contexts(documents: DataFrame, size: int, order: int) -> np.ndarray:
+    """Contexts of very many n-grams, estimated from a sample; a miss costs balance, not correctness."""
     share = min(1.0, max(SAMPLE_SHARE, SAMPLE_BYTES / max(size, 1)))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            held = [hashes(t) for t in batch.text]
-            if held:
-                first, times = np.unique(_before(held, np.concatenate(held)) >> _SHORT, return_counts=True)
-                yield pd.DataFrame({"first": first.astype(np.int64), "times": times})
+            if len(batch):
+                held = [hashes(t) for t in batch.text]
+                columns = _columns(held, np.concatenate(held), START, order)
+                for n in range(1, order):
+                    keys, times = np.unique(_key(columns[-1 - n:-1]), return_counts=True)
+                    yield pd.DataFrame({"context": keys.astype(np.int64), "times": times})
 
-    counts = documents.select("text").sample(share, 0).mapInPandas(count, "first bigint, times bigint").groupBy("first").agg(F.sum("times").alias("times"))
-    found = counts.where(F.col("times") > share * FREQUENT * BYTES_PER_BUCKET).select("first").collect()
-    return np.array(sorted(r[0] for r in found), np.uint64)
+    counts = documents.select("text").sample(share, 0).mapInPandas(count, "context bigint, times bigint")
+    found = counts.groupBy("context").agg(F.sum("times").alias("times")).where(F.col("times") > share * FREQUENT * BYTES_PER_BUCKET)
+    return np.sort(np.array([r.context for r in found.select("context").collect()], np.int64).astype(np.uint64))
 
 
-def _buckets(first: np.ndarray, keys: np.ndarray, frequent: np.ndarray, bits: int) -> np.ndarray:
-    """Where pairs are stored, from their shortened first words and their keys."""
-    shift = np.uint64(64 - bits)
-    return np.where(np.isin(first, frequent), keys >> shift, first >> (shift - _SHORT))
+def _small(values: np.ndarray) -> bytes:
+    return values.astype(np.min_scalar_type(int(values.max(initial=0)))).tobytes()
 
 
-def train(spark: SparkSession, documents: DataFrame) -> Model:
-    """Count all whole texts of ``documents`` (column ``text``).
+def _sized(data: bytes, n: int) -> np.ndarray:
+    """``n`` whole numbers written by :func:`_small`."""
+    return np.frombuffer(data, f"u{len(data) // max(n, 1) or 1}").astype(np.int64)
 
-    Map tasks send each distinct word and pair once per few million words.
-    Files are renamed into place when complete, and a repeated task writes the
-    same content, so lost executors do no harm.
-    """
-    path = new_path(spark, "language_model")
-    scheme, colon, rest = path.partition(":")
-    if colon and scheme != "file":
-        raise ValueError("the language model needs a shared folder that executors reach by path")
-    folder = "/" + (rest if colon else path).lstrip("/")
-    size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    bits = max(2, int(np.ceil(np.log2(max(size, 1) / BYTES_PER_BUCKET + 1))))
-    shift = np.uint64(64 - bits)
-    frequent = _frequent_firsts(documents, size)
 
-    def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held, n = [], 0
+def _by_bucket(buckets: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each bucket that occurs, with its rows in their order."""
+    order = np.argsort(buckets, kind="stable")
+    cuts = _runs(buckets[order])
+    for a, z in zip(cuts, [*cuts[1:], len(order)]):
+        yield int(buckets[order[a]]), order[a:z]
+
+
+def _gram_rows(columns: list[np.ndarray], times: np.ndarray, buckets: np.ndarray) -> list[tuple]:
+    """N-grams to send, each word once per bucket."""
+    rows = []
+    for b, at in _by_bucket(buckets):
+        words, places = np.unique(np.concatenate([c[at] for c in columns]), return_inverse=True)
+        rows.append((len(columns), b, words.tobytes(), _small(places), _small(times[at]), None))
+    return rows
+
+
+def _value_rows(level: int, keys: np.ndarray, values: np.ndarray, buckets: np.ndarray) -> list[tuple]:
+    return [(level, b, keys[at].tobytes(), b"", _small(values[at]), None) for b, at in _by_bucket(buckets)]
+
 
-        def counted() -> pd.DataFrame:
-            words = np.concatenate(held)
-            first, second = _before(held, words) >> _SHORT, words >> _SHORT
-            order = np.lexsort((second, first))
-            first, second = first[order], second[order]
-            at = _runs(first, second)
-            times = np.diff(at, append=len(first))
-            single, single_times = np.unique(words, return_counts=True)
-            first, second = first[at], second[at]
-            to = _buckets(first, _pair_keys(first, second), frequent, bits)
-            order = np.argsort(to, kind="stable")
-            first, second, times = first[order], second[order], times[order]
-            ends = np.arange((1 << bits) + 1, dtype=np.uint64)
-            pair_cuts, word_cuts, rows = np.searchsorted(to[order], ends), np.searchsorted(single >> shift, ends), []
-            for b in range(1 << bits):
-                (lo, hi), (a, z) = pair_cuts[b:b + 2], word_cuts[b:b + 2]
-                if hi > lo or z > a:
-                    runs = _runs(first[lo:hi]) if hi > lo else np.zeros(0, np.int64)
-                    rows.append((b, _packed(first[lo:hi][runs]), _packed(np.diff(runs, append=hi - lo), np.uint32),
-                                 _packed(second[lo:hi] >> _SHORT, np.uint32), _packed(second[lo:hi], np.uint16),
-                                 _packed(times[lo:hi], np.uint32), _packed(single[a:z]), _packed(single_times[a:z], np.uint32)))
-            return pd.DataFrame(rows, columns=["bucket", "first", "spans", "high", "low", "times", "words", "word_times"])
+def _read_grams(rows: pd.DataFrame, level: int) -> tuple[list[np.ndarray], np.ndarray]:
+    columns, times = [np.zeros((level, 0), np.uint64)], [np.zeros(0, np.int64)]
+    for r in rows[rows.level == level].itertuples():
+        words = np.frombuffer(r.words, np.uint64)
+        places = np.frombuffer(r.places, np.min_scalar_type(len(words) - 1))
+        columns.append(words[places].reshape(level, -1))
+        times.append(_sized(r.times, columns[-1].shape[1]))
+    return list(np.concatenate(columns, axis=1)), np.concatenate(times)
 
+
+def _read_values(rows: pd.DataFrame, level: int, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sums of the values sent for each key."""
+    rows = rows[rows.level == level]
+    values = [_sized(r.times, len(r.words) // 8 * width) for r in rows.itertuples()]
+    return _sums(np.frombuffer(b"".join(rows.words), np.uint64), np.concatenate([np.zeros(0, np.int64), *values]).reshape(-1, width))
+
+
+def _totals(level: int, times: np.ndarray) -> tuple:
+    """A row with the sum of counts, how many there are, and how many are 1 to 4."""
+    return level, -1, b"", b"", b"", [int(times.sum()), len(times), *(int((times == k).sum()) for k in range(1, 5))]
+
+
+def _frame(rows: list[tuple]) -> pd.DataFrame:
+    return pd.DataFrame(rows, columns=["level", "bucket", "words", "places", "times", "totals"])
+
+
+def _counter(layout: Layout, order: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Counts the words and n-grams of some million words at a time."""
+
+    def counted(held: list[np.ndarray]) -> pd.DataFrame:
+        words, ids, times = np.unique(np.concatenate(held), return_inverse=True, return_counts=True)
+        rows = _value_rows(_WORD_TIMES, words, times, layout.bucket(words))
+        places = _columns(held, ids, len(words), order)
+        ranks = _ranks([places[-2], *places[:-2], places[-1]], len(words) + 1)
+        by_rank = np.argsort(ranks)
+        at = _runs(ranks[by_rank])
+        words = np.append(words, START)
+        columns = [words[p[by_rank[at]]] for p in places]
+        return _frame(rows + _gram_rows(columns, np.diff(at, append=len(ranks)), layout.place(columns)[3]))
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held, n = [], 0
         for batch in batches:
             for text in batch.text:
                 held.append(hashes(text))
                 n += len(held[-1])
                 if n >= TOKENS_AT_ONCE:
-                    yield counted()
+                    yield counted(held)
                     held, n = [], 0
         if held:
-            yield counted()
-
-    def merge(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        def joined(column: str, kind) -> np.ndarray:
-            return np.frombuffer(b"".join(rows[column]), kind)
-
-        first = np.repeat(joined("first", np.uint64), joined("spans", np.uint32))
-        second = joined("high", np.uint32).astype(np.uint64) << _SHORT | joined("low", np.uint16)
-        times = joined("times", np.uint32).astype(np.int64)
-        order = np.lexsort((second, first))
-        first, second = first[order], second[order]
-        at = _runs(first, second)
-        times = np.add.reduceat(times[order], at) if len(at) else times
-        first, second = first[at], second[at]
-        # Each first word: how often it occurs, and how many words follow it once, twice, more often.
-        starts = _runs(first)
-        follow = [np.add.reduceat(x, starts) if len(starts) else x for x in (times, times == 1, times == 2, times > 2)]
-        keys = _pair_keys(first, second)
-        by_key = np.argsort(keys)
-        words, inverse = np.unique(joined("words", np.uint64), return_inverse=True)
-        word_times = np.bincount(inverse, joined("word_times", np.uint32), len(words)).astype(np.int64)
+            yield counted(held)
+
+    return run
+
+
+def _merger(layout: Layout, longest: int) -> Callable[[tuple, pd.DataFrame], pd.DataFrame]:
+    """Adds up and stores a bucket's n-grams of ``longest`` words, and the shorter ones inside them that end here."""
+
+    def run(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        b, out = int(key[0]), []
+        words, times = _read_values(rows, _WORD_TIMES, 1)
+        if len(words):
+            _save(layout.folder, f"words-{b}", words, times, np.uint64)
+            out.append(_totals(_WORD_TIMES, times))
+        columns, times = _read_grams(rows, longest)
+        keys = _key(columns)
+        order = np.argsort(keys)
+        at = _runs(keys[order])
+        columns, times = [c[order[at]] for c in columns], np.add.reduceat(times[order], at) if len(at) else times
+        for n in range(longest, 1, -1):
+            if not len(times):
+                break
+            keys, contexts, spread, _, after = layout.place(columns)
+            out.append(_totals(n, times))
+            follow = np.stack([times, times == 1, times == 2, times > 2], 1).astype(np.int64)
+            for s in range(3):
+                here = np.flatnonzero(spread == s)
+                _save(layout.folder, f"grams{n}_{s}-{b}", keys[here], times[here, None])
+                found, sums = _sums(contexts[here], follow[here])
+                if s < 2:
+                    _save(layout.folder, f"after{n - 1}_{s}-{b}", found, sums)
+                else:
+                    out += _value_rows(1 - n, found, sums, layout.bucket(found))
+            # A shorter n-gram counts the different words before it.
+            endings = _key(columns[1:])
+            order = np.argsort(endings)
+            at = _runs(endings[order])
+            times, first = np.diff(at, append=len(order)), order[at]
+            columns = [c[first] for c in columns[1:]]
+            if n == 2:
+                out += _value_rows(_WORD_KINDS, columns[0], times, layout.bucket(columns[0]))
+            else:
+                sent = spread[first] > 0
+                parts = [c[sent] for c in columns]
+                out += _gram_rows(parts, times[sent], layout.place(parts)[3])
+                columns, times = [c[~sent] for c in columns], times[~sent]
+        return _frame(out)
+
+    return run
+
+
+def _finisher(layout: Layout, order: int) -> Callable[[tuple, pd.DataFrame], pd.DataFrame]:
+    """Adds up what several buckets know of a word or a frequent context."""
+
+    def run(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         b = int(key[0])
-        _save(folder, f"pairs-{b}", keys[by_key])
-        _save(folder, f"pair_times-{b}", times[by_key].astype(np.uint32))
-        firsts, follow = first[starts], np.stack(follow, 1).astype(np.int64).reshape(-1, 4)
-        spread = np.isin(firsts, frequent)
-        _save(folder, f"firsts-{b}", firsts[~spread])
-        _save(folder, f"follow-{b}", follow[~spread])
-        _save(folder, f"words-{b}", words)
-        _save(folder, f"word_times-{b}", word_times)
-        seen, kinds = np.unique(second, return_counts=True)
-        to = (seen >> (shift - _SHORT)).astype(np.int64)
-        cuts = _runs(to)
-        out = [(int(to[a]), _packed(seen[a:z]), _packed(kinds[a:z], np.uint32), b"", b"") for a, z in zip(cuts, [*cuts[1:], len(to)])]
-        out += [(int(w >> (shift - _SHORT)), b"", b"", _packed(w), _packed(f, np.int64)) for w, f in zip(firsts[spread], follow[spread])]
-        totals = [int(word_times.sum()), len(words), len(keys), *((times == k).sum() for k in range(1, 5))]
-        out = pd.DataFrame([(-1, b"", b"", b"", b""), *out], columns=["bucket", "seen", "kinds", "firsts", "follow"])
-        out["totals"] = [[int(t) for t in totals]] + [None] * (len(out) - 1)
-        return out
-
-    def continuations(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        """How many different words come before each word, and what follows each frequent first word in all buckets."""
-        seen, inverse = np.unique(np.frombuffer(b"".join(rows.seen), np.uint64), return_inverse=True)
-        kinds = np.bincount(inverse, np.frombuffer(b"".join(rows.kinds), np.uint32), len(seen)).astype(np.int64)
-        _save(folder, f"seconds-{int(key[0])}", seen)
-        _save(folder, f"kinds-{int(key[0])}", kinds)
-        firsts, inverse = np.unique(np.frombuffer(b"".join(rows.firsts), np.uint64), return_inverse=True)
-        follow = np.zeros((len(firsts), 4), np.int64)
-        np.add.at(follow, inverse, np.frombuffer(b"".join(rows.follow), np.int64).reshape(-1, 4))
-        _save(folder, f"spread_firsts-{int(key[0])}", firsts)
-        _save(folder, f"spread_follow-{int(key[0])}", follow)
-        return pd.DataFrame({"totals": [[int((kinds == k).sum()) for k in range(1, 5)] + [len(kinds)]]})
-
-    counted = documents.select("text").mapInPandas(
-        partial, "bucket int, first binary, spans binary, high binary, low binary, times binary, words binary, word_times binary")
-    merged = stage(counted.groupBy("bucket").applyInPandas(merge, "bucket int, seen binary, kinds binary, firsts binary, follow binary, totals array<bigint>"), spark, "language_model_pairs")
-
-    def sums(rows: DataFrame, n: int) -> list[int]:
-        return [int(x or 0) for x in rows.agg(*[F.sum(F.col("totals")[i]) for i in range(n)]).first()]
-
-    tokens, words, pairs, *times = sums(merged.where("bucket = -1"), 7)
-    *kinds, seconds = sums(merged.where("bucket >= 0").groupBy("bucket").applyInPandas(continuations, "totals array<bigint>"), 5)
-    d = _discounts(kinds)
-    left = (d[0] * kinds[0] + d[1] * kinds[1] + d[2] * (seconds - kinds[0] - kinds[1])) / pairs if pairs else 1.0
-    return Model(folder, bits, tokens, words, pairs, _discounts(times), d, left, frequent)
-
-
-def _save(folder: str, name: str, values: np.ndarray) -> None:
-    os.makedirs(folder, exist_ok=True)
-    part = f"{folder}/.{name}-{os.getpid()}-{os.urandom(4).hex()}"
-    with open(part, "wb") as f:
-        np.save(f, values)
-    os.replace(part, f"{folder}/{name}.npy")
+        words, kinds = _read_values(rows, _WORD_KINDS, 1)
+        _save(layout.folder, f"kinds-{b}", words, kinds, np.uint64)
+        for n in range(1, order):
+            _save(layout.folder, f"after{n}_2-{b}", *_read_values(rows, -n, 4))
+        return _frame([_totals(_WORD_KINDS, kinds)])
 
+    return run
 
-@lru_cache(4096)
-def _mapped(folder: str, name: str) -> np.ndarray | None:
-    path = f"{folder}/{name}.npy"
-    return np.load(path, mmap_mode="r") if os.path.exists(path) else None
 
+def train(spark: SparkSession, documents: DataFrame, order: int = ORDER) -> Model:
+    """Count all whole texts of ``documents`` (column ``text``) in n-grams of up to ``order`` words, 2 at least.
 
-def _look_up(model: Model, buckets: np.ndarray, keys: np.ndarray, key_file: str, value_file: str, width: int = 1) -> np.ndarray:
-    """Values stored for ``keys``, 0 where there are none.  ``buckets`` is ascending."""
+    Map tasks send each distinct n-gram once per few million words.  Files are
+    renamed into place when complete, and a repeated task writes the same
+    content, so lost executors do no harm.
+    """
+    if order < 2:
+        raise ValueError("a model needs n-grams of two words or more")
+    path = new_path(spark, "language_model")
+    scheme, colon, rest = path.partition(":")
+    if colon and scheme != "file":
+        raise ValueError("the language model needs a shared folder that executors reach by path")
+    size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    bits = max(2, int(np.ceil(np.log2(max(size, 1) / BYTES_PER_BUCKET + 1))))
+    layout = Layout("/" + (rest if colon else path).lstrip("/"), bits, _frequent_contexts(documents, size, order))
+
+    parts, merged = documents.select("text").mapInPandas(_counter(layout, order), _ROW), []
+    for n in range(order, 1, -1):
+        parts = stage(parts.groupBy("bucket").applyInPandas(_merger(layout, n), _ROW), spark, "language_model_counts")
+        merged.append(parts)
+        parts = parts.where((F.col("level") == n - 1) & (F.col("bucket") >= 0))
+    stored = merged[0]
+    for more in merged[1:]:
+        stored = stored.unionByName(more)
+    shared = stored.where((F.col("level") <= _WORD_KINDS) & (F.col("bucket") >= 0))
+    finished = shared.groupBy("bucket").applyInPandas(_finisher(layout, order), _ROW)
+    sums = [F.sum(F.col("totals")[i]).alias(f"t{i}") for i in range(6)]
+    totals = {r[0]: r[1:] for r in stored.where("bucket < 0").unionByName(finished).groupBy("level").agg(*sums).collect()}
+    tokens, words, pairs, kinds = *totals.get(_WORD_TIMES, (0, 0))[:2], totals.get(2, (0, 0))[1], totals.get(_WORD_KINDS, (0,) * 6)
+    discounts = {n: _discounts(totals.get(n, (0,) * 6)[2:]) for n in range(1, order + 1)}
+    d = discounts[1]
+    left = (d[0] * kinds[2] + d[1] * kinds[3] + d[2] * (kinds[1] - kinds[2] - kinds[3])) / pairs if pairs else 1.0
+    return Model(layout, order, tokens, words, pairs, discounts, left)
+
+
+def _save(folder: str, name: str, keys: np.ndarray, values: np.ndarray, kind=np.uint32) -> None:
+    """Store rows of whole numbers by key; each different row of numbers is written once."""
+    if not len(keys):
+        return
+    heads = 1 << (max(len(keys) // _PER_HEAD, 1).bit_length() - 1) if kind is np.uint32 else 1
+    if kind is np.uint32:
+        keys = keys & np.uint64((heads << 32) - 1)
+    order = np.argsort(keys)
+    keys = keys[order]
+    index = np.searchsorted(keys >> _HALF, np.arange(heads + 1, dtype=np.uint64)) if heads > 1 else np.array([0, len(keys)])
+    _, first, which = np.unique(_ranks(list(values.T), int(values.max()) + 1), return_index=True, return_inverse=True)
+    which = which[order].astype(np.min_scalar_type(len(first)))
+    header = [len(keys), np.dtype(kind).itemsize, len(index), *values[first].shape]
+    os.makedirs(folder, exist_ok=True)
+    part = f"{folder}/.{name}-{os.getpid()}-{os.urandom(4).hex()}"
+    with open(part, "wb") as f:
+        for x in (np.array(header, np.int64), values[first].astype(np.int64), keys.astype(kind), index.astype(np.uint32), which):
+            f.write(np.ascontiguousarray(x))
+    os.replace(part, f"{folder}/{name}")
+
+
+@lru_cache(8192)
+def _mapped(folder: str, name: str) -> tuple[np.ndarray, ...] | None:
+    """A stored file's different rows, keys, index, and each key's row."""
+    path = f"{folder}/{name}"
+    if not os.path.exists(path):
+        return None
+    data = np.memmap(path, np.uint8, "r").view(np.ndarray)
+    n, width, heads, rows, columns = map(int, data[:40].view(np.int64))
+    cuts = np.cumsum([40, 8 * rows * columns, width * n, 4 * heads])
+    values, keys, index, which = (data[a:z] for a, z in zip(cuts, [*cuts[1:], len(data)]))
+    return values.view(np.int64).reshape(rows, columns), keys.view(f"u{width}"), index.view(np.uint32), which.view(np.min_scalar_type(rows))
+
+
+def _find(stored: tuple[np.ndarray, ...], wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the wanted keys are stored, and their values."""
+    values, keys, index, which = stored
+    asked = wanted.astype(keys.dtype)
+    if len(index) == 2:
+        at = np.searchsorted(keys, asked)
+    else:
+        head = (wanted >> _HALF & np.uint64(len(index) - 2)).astype(np.int64)
+        at, end = index[head].astype(np.int64), index[head + 1].astype(np.int64)
+        for _ in range(int((end - at).max(initial=0)).bit_length()):
+            middle = (at + end) >> 1
+            below = (at < end) & (keys[np.minimum(middle, len(keys) - 1)] < asked)
+            at, end = np.where(below, middle + 1, at), np.where(below, end, middle)
+        at = np.where(at < index[head + 1], at, len(keys))
+    found = np.flatnonzero((at < len(keys)) & (keys[np.minimum(at, len(keys) - 1)] == asked))
+    return found, values[which[at[found]]]
+
+
+def _look_up(layout: Layout, name: str, keys: np.ndarray, buckets: np.ndarray, width: int = 1) -> np.ndarray:
+    """Values stored for ``keys``, 0 where there are none."""
     out = np.zeros((len(keys), width), np.int64)
-    cuts = _runs(buckets) if len(keys) else []
-    for a, z in zip(cuts, [*cuts[1:], len(keys)]):
-        stored = _mapped(model.folder, f"{key_file}-{int(buckets[a])}")
-        if stored is None or not len(stored):
-            continue
-        at = np.minimum(np.searchsorted(stored, keys[a:z]), len(stored) - 1)
-        found = np.flatnonzero(stored[at] == keys[a:z])
-        out[a + found] = _mapped(model.folder, f"{value_file}-{int(buckets[a])}")[at[found]].reshape(-1, width)
-    return out if width > 1 else out[:, 0]
+    for b, at in _by_bucket(buckets):
+        if stored := _mapped(layout.folder, f"{name}-{b}"):
+            found, values = _find(stored, keys[at])
+            out[at[found]] = values
+    return out
 
 
 def score_texts(model: Model, texts: list[str | None]) -> pd.DataFrame:
     """Per text: tokens, known tokens, log10 probability with single counts and with the model."""
-    held = [hashes(t) for t in texts]
+    layout, held = model.layout, [hashes(t) for t in texts]
     words = np.concatenate(held)
-    shift = np.uint64(64 - model.bits)
     distinct, where = np.unique(words, return_inverse=True)
-    times = _look_up(model, distinct >> shift, distinct, "words", "word_times")
-    kinds = _look_up(model, distinct >> shift, distinct >> _SHORT, "seconds", "kinds")
-    discount = np.array([0.0, *model.word_discounts])
-    after_any = (np.maximum(kinds - discount[np.minimum(kinds, 3)], 0) / max(model.pairs, 1) + model.rest / (model.words + 1))[where]
-    before = _before(held, words)
-    first, back = np.unique(before >> _SHORT, return_inverse=True)
-    home = first >> (shift - _SHORT)
-    follow = _look_up(model, home, first, "firsts", "follow", 4) + _look_up(model, home, first, "spread_firsts", "spread_follow", 4)
-    # Pairs sorted by bucket and then by key, so that each file is read in order.
-    keys = _pair_keys(before >> _SHORT, words >> _SHORT)
-    buckets = _buckets(before >> _SHORT, keys, model.frequent, model.bits)
-    order = np.lexsort((keys, buckets))
-    pair_times = np.empty(len(words), np.int64)
-    pair_times[order] = _look_up(model, buckets[order], keys[order], "pairs", "pair_times")
-    discount = np.array([0.0, *model.pair_discounts])
-    total = np.maximum(follow[:, 0], 1)
-    back_off = np.where(follow[:, 0] > 0, follow[:, 1:] @ discount[1:] / total, 1.0)
-    p = np.maximum(pair_times - discount[np.minimum(pair_times, 3)], 0) / total[back] + back_off[back] * after_any
+    times, kinds = (_look_up(layout, name, distinct, layout.bucket(distinct))[:, 0] for name in ("words", "kinds"))
+    discount = np.array([0.0, *model.discounts[1]])
+    p = (np.maximum(kinds - discount[np.minimum(kinds, 3)], 0) / max(model.pairs, 1) + model.rest / (model.words + 1))[where]
+    columns = _columns(held, words, START, model.order)
+    for n in range(2, model.order + 1):
+        keys, contexts, spread, home, after = layout.place(columns[-n:])
+        discount = np.array([0.0, *model.discounts[n]])
+        for s in range(3):
+            here = np.flatnonzero(spread == s)
+            follow = _look_up(layout, f"after{n - 1}_{s}", contexts[here], after[here], 4)
+            known = follow[:, 0] > 0
+            here, follow = here[known], follow[known]
+            seen = _look_up(layout, f"grams{n}_{s}", keys[here], home[here])[:, 0]
+            p[here] = (np.maximum(seen - discount[np.minimum(seen, 3)], 0) + follow[:, 1:] @ discount[1:] * p[here]) / follow[:, 0]
     single = np.log10((times + 1) / (model.tokens + model.words + 1))[where]
     at = np.cumsum([0, *map(len, held[:-1])])
     return pd.DataFrame({
@@ -301,7 +438,7 @@ def scores(text: Column, model: Model) -> Column:
         for t in texts:  # bounds memory where many long texts come together
             held.append(t)
             n += len(t or "")
-            if n > 5 * TOKENS_AT_ONCE:
+            if n > CHARACTERS_AT_ONCE:
                 parts.append(score_texts(model, held))
                 held, n = [], 0
         return pd.concat([*parts, *([score_texts(model, held)] if held else [])], ignore_index=True)

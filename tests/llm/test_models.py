@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -25,45 +25,66 @@ def test_quality_separates_held_out_texts(spark):
     assert quality.quality_report(documents(spark, []), labels).count() == 0
 
 
+@pytest.mark.parametrize("order", [2, 3, 4])
 @pytest.mark.parametrize("bucket_bytes", [lm.BYTES_PER_BUCKET, 400])
-def test_language_model_equals_direct_counts(spark, monkeypatch, bucket_bytes):
-    monkeypatch.setattr(lm, "BYTES_PER_BUCKET", bucket_bytes)
+def test_language_model_equals_direct_counts(spark, monkeypatch, bucket_bytes, order):
+    monkeypatch.setattr(lm, "BYTES_PER_BUCKET", bucket_bytes)  # with small buckets some contexts are frequent
     rng = random.Random(7)
     texts = [prose(rng, 30) for _ in range(60)] + odd_texts()[:7]
-    model = lm.train(spark, documents(spark, texts))
-    tokens = [[*(t or "").encode().lower().split(), "end"] for t in texts]
-    single = Counter(w for t in tokens for w in t)
-    pairs = Counter(p for t in tokens for p in zip(["start", *t], t))
-    after, before = Counter(), Counter(w for _, w in pairs)
-    for (a, _), n in pairs.items():
-        after[a] += n
-    assert (model.tokens, model.words, model.pairs) == (sum(single.values()), len(single), len(pairs))
-
-    def probability(a, w):
-        d, e = (0, *model.pair_discounts), (0, *model.word_discounts)
-        low = max(before[w] - e[min(before[w], 3)], 0) / len(pairs) + model.rest / (len(single) + 1)
-        if not after[a]:
-            return low
-        left = sum(d[min(n, 3)] for (x, _), n in pairs.items() if x == a) / after[a]
-        return max(pairs[a, w] - d[min(pairs[a, w], 3)], 0) / after[a] + left * low
-
-    known = tokens[0][0]
-    assert abs(sum(probability(known, w) for w in [*single, "never seen"]) - 1) < 1e-9
+    model = lm.train(spark, documents(spark, texts), order)
+    assert (len(model.layout.frequent) > 0) == (bucket_bytes == 400)
+
+    def padded(t):
+        return ["start"] * (order - 1) + (t or "").encode().lower().split() + ["end"]
+
+    single = Counter(w for t in texts for w in padded(t)[order - 1:])
+    counts = {order: Counter(tuple(p[i:i + order]) for p in map(padded, texts) for i in range(len(p) - order + 1))}
+    for n in range(order - 1, 0, -1):
+        counts[n] = Counter(g[1:] for g in counts[n + 1])
+    follow = {n: defaultdict(list) for n in counts}
+    for n, grams in counts.items():
+        for g, times in grams.items():
+            follow[n][g[:-1]].append(times)
+    assert (model.tokens, model.words, model.pairs) == (sum(single.values()), len(single), len(counts[2]))
+
+    def probability(gram):
+        if not gram:
+            return 1 / (len(single) + 1)
+        after, d = follow[len(gram)][gram[:-1]], (0, *model.discounts[len(gram)])
+        lower = probability(gram[1:])
+        if not after:
+            return lower
+        times = counts[len(gram)][gram]
+        return (max(times - d[min(times, 3)], 0) + sum(d[min(x, 3)] for x in after) * lower) / sum(after)
+
+    context = tuple(padded(texts[0])[order:2 * order - 1])
+    assert abs(sum(probability((*context, w)) for w in [*single, "never seen"]) - 1) < 1e-9
     asked = [*texts[:5], *odd_texts()[:7], "never seen", texts[0] + " never " + texts[1]]
-    got = lm.score_texts(model, asked)
-    for t, r in zip(asked, got.itertuples()):
-        w = [*(t or "").encode().lower().split(), "end"]
+    for t, r in zip(asked, lm.score_texts(model, asked).itertuples(), strict=True):
+        p = padded(t)
+        w = p[order - 1:]
         assert (r.n_tokens, r.n_known) == (len(w), sum(x in single for x in w))
         assert math.isclose(r.base_score, sum(math.log10((single[x] + 1) / (model.tokens + model.words + 1)) for x in w), rel_tol=1e-9)
-        assert math.isclose(r.score, sum(math.log10(probability(a, x)) for a, x in zip(["start", *w], w)), rel_tol=1e-9)
+        assert math.isclose(r.score, sum(math.log10(probability(tuple(p[i:i + order]))) for i in range(len(w))), rel_tol=1e-9)
+
+
+def test_no_texts_give_no_scores(spark):
     assert lm.score_report(spark, documents(spark, [])).count() == 0
 
 
-def test_pairs_of_a_frequent_word_spread_over_buckets(spark, monkeypatch):
+def test_stored_counts_are_found_again(tmp_path):
+    rng = np.random.default_rng(3)
+    keys, values = rng.integers(0, 1 << 63, 50_000).astype(np.uint64) * np.uint64(2), rng.integers(0, 6_000_000_000, (50_000, 2))
+    lm._save(str(tmp_path), "a", keys, values)
+    found, got = lm._find(lm._mapped(str(tmp_path), "a"), np.concatenate([keys, keys + np.uint64(1)]))
+    assert found.tolist() == list(range(50_000)) and (got == values).all()
+
+
+def test_ngrams_of_a_frequent_phrase_spread_over_buckets(spark, monkeypatch):
     monkeypatch.setattr(lm, "BYTES_PER_BUCKET", 4000)
-    model = lm.train(spark, documents(spark, [" ".join(f"the w{i * 50 + j}" for j in range(50)) for i in range(80)]))
-    sizes = [len(np.load(f"{model.folder}/pairs-{b}.npy")) for b in range(1 << model.bits)]
-    assert sum(sizes) == model.pairs > 8000 - 80 and max(sizes) < 3 * model.pairs / len(sizes)
+    model = lm.train(spark, documents(spark, [" ".join(f"on the w{i * 50 + j}" for j in range(50)) for i in range(80)]))
+    sizes = [len(lm._mapped(model.layout.folder, f"grams3_2-{b}")[1]) for b in range(1 << model.layout.bits)]
+    assert sum(sizes) >= 4000 and max(sizes) < 3 * sum(sizes) / len(sizes)
 
 
 def test_vectors_equal_all_pairs(spark):
