@@ -1,7 +1,7 @@
 """N-gram language model with interpolated modified Kneser-Ney smoothing.
 
-Spark counts the n-grams of a corpus and writes them as sorted arrays of
-hashes, cut into buckets.  An n-gram lies where its last word but one says, so
+Spark first counts and numbers the words of a corpus, then counts its n-grams
+and writes them as sorted arrays of hashes, cut into buckets.  An n-gram lies where its last word but one says, so
 one task sees all that a shorter n-gram inside it needs.  Where that word is
 frequent the whole context decides, and where the context is frequent too, the
 whole n-gram: no bucket grows with one word or phrase.  Workers map the files
@@ -18,11 +18,12 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,7 +36,8 @@ CHARACTERS_AT_ONCE = 10_000_000
 BYTES_PER_BUCKET = 8_000_000
 FREQUENT = 1 / 8  # occurrences per byte of a bucket from which the n-grams after a context are spread
 SAMPLE_BYTES, SAMPLE_SHARE = 5_000_000, 0.01  # text that frequent contexts are looked for in, at least
-END, START = (np.uint64(xxhash.xxh3_64_intdigest(x)) for x in (b"\n end", b"\n start"))  # no word holds white space
+END = np.uint64(xxhash.xxh3_64_intdigest(b"\n end"))  # no word holds white space
+START, UNKNOWN = np.uint64(0), np.uint64((1 << 64) - 1)  # numbers that no counted word has
 _HALF = np.uint64(32)
 _PER_HEAD = 16  # stored n-grams per entry of a file's index
 # Levels of the rows below: n-grams of 2 words or more by their length, and these.
@@ -52,7 +54,7 @@ def hashes(text: str | None) -> np.ndarray:
     return out
 
 
-def _columns(texts: list[np.ndarray], words: np.ndarray, start, order: int) -> list[np.ndarray]:
+def _columns(texts: list[np.ndarray], words: np.ndarray, start: int, order: int) -> list[np.ndarray]:
     """The n-gram that ends at each word of the joined texts, one array per place."""
     lengths = [len(t) for t in texts]
     place = np.arange(len(words)) - np.repeat(np.cumsum([0, *lengths[:-1]]), lengths)
@@ -64,13 +66,18 @@ def _columns(texts: list[np.ndarray], words: np.ndarray, start, order: int) -> l
     return out
 
 
+def _then(key: np.ndarray | np.uint64, word: np.ndarray) -> np.ndarray:
+    """The hash of an n-gram with one word more."""
+    key = key * np.uint64(0x9E3779B97F4A7C15) + (word + np.uint64(1)) * np.uint64(0xC2B2AE3D27D4EB4F)
+    key = (key ^ key >> np.uint64(31)) * np.uint64(0xD6E8FEB86659FD93)
+    return key ^ key >> _HALF
+
+
 def _key(columns: list[np.ndarray]) -> np.ndarray:
     """One hash per n-gram."""
-    key = columns[0]
-    for word in columns[1:]:
-        key = key * np.uint64(0x9E3779B97F4A7C15) + word * np.uint64(0xC2B2AE3D27D4EB4F)
-        key = (key ^ key >> np.uint64(31)) * np.uint64(0xD6E8FEB86659FD93)
-        key = key ^ key >> _HALF
+    key = np.uint64(0)
+    for word in columns:
+        key = _then(key, word)
     return key
 
 
@@ -103,20 +110,29 @@ class Layout:
 
     folder: str
     bits: int  # buckets are numbered by this many leading bits
-    frequent: np.ndarray  # keys of frequent contexts, ascending
+    frequent: np.ndarray = field(default_factory=lambda: np.zeros(0, np.uint64))  # keys of frequent contexts, ascending
 
     def bucket(self, key: np.ndarray) -> np.ndarray:
         return (key >> np.uint64(64 - self.bits)).astype(np.int64)
 
     def place(self, columns: list[np.ndarray]) -> tuple[np.ndarray, ...]:
         """Of each n-gram: its key, its context's key, how widely it is spread (0 to 2), its bucket and its context's."""
-        context = _key(columns[:-1])
-        key = _key([context, columns[-1]])
-        spread = np.isin(columns[-2], self.frequent).astype(np.int8)
+        last, context = _key(columns[-2:-1]), _key(columns[:-1])
+        key = _then(context, columns[-1])
+        spread = np.isin(last, self.frequent).astype(np.int8)
         spread += (spread > 0) & np.isin(context, self.frequent)
-        after = self.bucket(np.where(spread == 0, columns[-2], context))
+        after = self.bucket(np.where(spread == 0, last, context))
         return key, context, spread, np.where(spread == 2, self.bucket(key), after), after
 
+    def numbers(self, words: np.ndarray) -> np.ndarray:
+        """The number of each word by its hash: its bucket and its place there."""
+        out = np.full(len(words), UNKNOWN)
+        for b, at in _by_bucket(self.bucket(words)):
+            if stored := _mapped(self.folder, f"words-{b}"):
+                found, places = _find(stored, words[at])
+                out[at[found]] = (places + (b << 32) + 1).astype(np.uint64)
+        return out
+
 
 @dataclass(frozen=True)
 class Model:
@@ -138,7 +154,7 @@ def _discounts(counts_of_counts: list[int]) -> tuple[float, float, float]:
     return tuple(min(max(k + 1 - (k + 2) * y * n[k + 1] / n[k], 0.05), k + 1) for k in range(3))
 
 
-def _frequent_contexts(documents: DataFrame, size: int, order: int) -> np.ndarray:
+def _frequent_contexts(documents: DataFrame, layout: Layout, size: int, order: int) -> np.ndarray:
     """Contexts of very many n-grams, estimated from a sample; a miss costs balance, not correctness."""
     share = min(1.0, max(SAMPLE_SHARE, SAMPLE_BYTES / max(size, 1)))
 
@@ -146,7 +162,8 @@ def _frequent_contexts(documents: DataFrame, size: int, order: int) -> np.ndarra
         for batch in batches:
             if len(batch):
                 held = [hashes(t) for t in batch.text]
-                columns = _columns(held, np.concatenate(held), START, order)
+                words, ids = np.unique(np.concatenate(held), return_inverse=True)
+                columns = _columns(held, layout.numbers(words)[ids], START, order)
                 for n in range(1, order):
                     keys, times = np.unique(_key(columns[-1 - n:-1]), return_counts=True)
                     yield pd.DataFrame({"context": keys.astype(np.int64), "times": times})
@@ -156,13 +173,20 @@ def _frequent_contexts(documents: DataFrame, size: int, order: int) -> np.ndarra
     return np.sort(np.array([r.context for r in found.select("context").collect()], np.int64).astype(np.uint64))
 
 
-def _small(values: np.ndarray) -> bytes:
-    return values.astype(np.min_scalar_type(int(values.max(initial=0)))).tobytes()
+def _packed(values: np.ndarray) -> bytes:
+    """Whole numbers, compressed: first the lowest byte of each, then the next."""
+    parts = np.ascontiguousarray(values.reshape(-1).astype(np.uint64).view(np.uint8).reshape(-1, 8).T)
+    return values.size.to_bytes(8, "little") + pa.compress(parts, codec="zstd", asbytes=True)
+
 
+def _unpacked(data: bytes) -> np.ndarray:
+    n = int.from_bytes(data[:8], "little")
+    parts = np.frombuffer(pa.decompress(data[8:], 8 * n, codec="zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(parts.reshape(8, n).T).view(np.uint64)[:, 0]
 
-def _sized(data: bytes, n: int) -> np.ndarray:
-    """``n`` whole numbers written by :func:`_small`."""
-    return np.frombuffer(data, f"u{len(data) // max(n, 1) or 1}").astype(np.int64)
+
+def _steps(ascending: np.ndarray) -> np.ndarray:
+    return np.diff(ascending, prepend=np.uint64(0))
 
 
 def _by_bucket(buckets: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
@@ -178,29 +202,28 @@ def _gram_rows(columns: list[np.ndarray], times: np.ndarray, buckets: np.ndarray
     rows = []
     for b, at in _by_bucket(buckets):
         words, places = np.unique(np.concatenate([c[at] for c in columns]), return_inverse=True)
-        rows.append((len(columns), b, words.tobytes(), _small(places), _small(times[at]), None))
+        rows.append((len(columns), b, _packed(_steps(words)), _packed(places), _packed(times[at]), None))
     return rows
 
 
 def _value_rows(level: int, keys: np.ndarray, values: np.ndarray, buckets: np.ndarray) -> list[tuple]:
-    return [(level, b, keys[at].tobytes(), b"", _small(values[at]), None) for b, at in _by_bucket(buckets)]
+    return [(level, b, _packed(_steps(keys[at])), b"", _packed(values[at]), None) for b, at in _by_bucket(buckets)]
 
 
 def _read_grams(rows: pd.DataFrame, level: int) -> tuple[list[np.ndarray], np.ndarray]:
     columns, times = [np.zeros((level, 0), np.uint64)], [np.zeros(0, np.int64)]
     for r in rows[rows.level == level].itertuples():
-        words = np.frombuffer(r.words, np.uint64)
-        places = np.frombuffer(r.places, np.min_scalar_type(len(words) - 1))
-        columns.append(words[places].reshape(level, -1))
-        times.append(_sized(r.times, columns[-1].shape[1]))
+        columns.append(np.cumsum(_unpacked(r.words))[_unpacked(r.places).astype(np.int64)].reshape(level, -1))
+        times.append(_unpacked(r.times).astype(np.int64))
     return list(np.concatenate(columns, axis=1)), np.concatenate(times)
 
 
 def _read_values(rows: pd.DataFrame, level: int, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Sums of the values sent for each key."""
     rows = rows[rows.level == level]
-    values = [_sized(r.times, len(r.words) // 8 * width) for r in rows.itertuples()]
-    return _sums(np.frombuffer(b"".join(rows.words), np.uint64), np.concatenate([np.zeros(0, np.int64), *values]).reshape(-1, width))
+    keys = [np.zeros(0, np.uint64), *(np.cumsum(_unpacked(k)) for k in rows.words)]
+    values = [np.zeros(0, np.int64), *(_unpacked(v).astype(np.int64) for v in rows.times)]
+    return _sums(np.concatenate(keys), np.concatenate(values).reshape(-1, width))
 
 
 def _totals(level: int, times: np.ndarray) -> tuple:
@@ -212,19 +235,8 @@ def _frame(rows: list[tuple]) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["level", "bucket", "words", "places", "times", "totals"])
 
 
-def _counter(layout: Layout, order: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    """Counts the words and n-grams of some million words at a time."""
-
-    def counted(held: list[np.ndarray]) -> pd.DataFrame:
-        words, ids, times = np.unique(np.concatenate(held), return_inverse=True, return_counts=True)
-        rows = _value_rows(_WORD_TIMES, words, times, layout.bucket(words))
-        places = _columns(held, ids, len(words), order)
-        ranks = _ranks([places[-2], *places[:-2], places[-1]], len(words) + 1)
-        by_rank = np.argsort(ranks)
-        at = _runs(ranks[by_rank])
-        words = np.append(words, START)
-        columns = [words[p[by_rank[at]]] for p in places]
-        return _frame(rows + _gram_rows(columns, np.diff(at, append=len(ranks)), layout.place(columns)[3]))
+def _in_parts(count: Callable[[list[np.ndarray]], list[tuple]]) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Rows that ``count`` makes of the hashed texts, some million words at a time."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held, n = [], 0
@@ -233,23 +245,51 @@ def _counter(layout: Layout, order: int) -> Callable[[Iterator[pd.DataFrame]], I
                 held.append(hashes(text))
                 n += len(held[-1])
                 if n >= TOKENS_AT_ONCE:
-                    yield counted(held)
+                    yield _frame(count(held))
                     held, n = [], 0
         if held:
-            yield counted(held)
+            yield _frame(count(held))
 
     return run
 
 
+def _number_words(documents: DataFrame, layout: Layout) -> list[int]:
+    """Count and store the words; returns how many there are, and how many differ."""
+
+    def count(held: list[np.ndarray]) -> list[tuple]:
+        words, times = np.unique(np.concatenate(held), return_counts=True)
+        return _value_rows(_WORD_TIMES, words, times, layout.bucket(words))
+
+    def merge(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        words, times = _read_values(rows, _WORD_TIMES, 1)
+        _save(layout.folder, f"words-{int(key[0])}", words, times, np.uint64)
+        return _frame([_totals(_WORD_TIMES, times)])
+
+    merged = documents.select("text").mapInPandas(_in_parts(count), _ROW).groupBy("bucket").applyInPandas(merge, _ROW)
+    return [n or 0 for n in merged.agg(*[F.sum(F.col("totals")[i]) for i in range(2)]).first()]
+
+
+def _ngrams(layout: Layout, order: int) -> Callable[[list[np.ndarray]], list[tuple]]:
+    """Counts the n-grams of hashed texts."""
+
+    def count(held: list[np.ndarray]) -> list[tuple]:
+        words, ids = np.unique(np.concatenate(held), return_inverse=True)
+        places = _columns(held, ids, len(words), order)
+        ranks = _ranks([places[-2], *places[:-2], places[-1]], len(words) + 1)
+        by_rank = np.argsort(ranks)
+        at = _runs(ranks[by_rank])
+        numbers = np.append(layout.numbers(words), START)
+        columns = [numbers[p[by_rank[at]]] for p in places]
+        return _gram_rows(columns, np.diff(at, append=len(ranks)), layout.place(columns)[3])
+
+    return count
+
+
 def _merger(layout: Layout, longest: int) -> Callable[[tuple, pd.DataFrame], pd.DataFrame]:
     """Adds up and stores a bucket's n-grams of ``longest`` words, and the shorter ones inside them that end here."""
 
     def run(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         b, out = int(key[0]), []
-        words, times = _read_values(rows, _WORD_TIMES, 1)
-        if len(words):
-            _save(layout.folder, f"words-{b}", words, times, np.uint64)
-            out.append(_totals(_WORD_TIMES, times))
         columns, times = _read_grams(rows, longest)
         keys = _key(columns)
         order = np.argsort(keys)
@@ -276,7 +316,7 @@ def _merger(layout: Layout, longest: int) -> Callable[[tuple, pd.DataFrame], pd.
             times, first = np.diff(at, append=len(order)), order[at]
             columns = [c[first] for c in columns[1:]]
             if n == 2:
-                out += _value_rows(_WORD_KINDS, columns[0], times, layout.bucket(columns[0]))
+                out += _value_rows(_WORD_KINDS, columns[0], times, layout.bucket(_key(columns)))
             else:
                 sent = spread[first] > 0
                 parts = [c[sent] for c in columns]
@@ -316,9 +356,11 @@ def train(spark: SparkSession, documents: DataFrame, order: int = ORDER) -> Mode
         raise ValueError("the language model needs a shared folder that executors reach by path")
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = max(2, int(np.ceil(np.log2(max(size, 1) / BYTES_PER_BUCKET + 1))))
-    layout = Layout("/" + (rest if colon else path).lstrip("/"), bits, _frequent_contexts(documents, size, order))
+    layout = Layout("/" + (rest if colon else path).lstrip("/"), bits)
+    tokens, words = _number_words(documents, layout)
+    layout = replace(layout, frequent=_frequent_contexts(documents, layout, size, order))
 
-    parts, merged = documents.select("text").mapInPandas(_counter(layout, order), _ROW), []
+    parts, merged = documents.select("text").mapInPandas(_in_parts(_ngrams(layout, order)), _ROW), []
     for n in range(order, 1, -1):
         parts = stage(parts.groupBy("bucket").applyInPandas(_merger(layout, n), _ROW), spark, "language_model_counts")
         merged.append(parts)
@@ -330,7 +372,7 @@ def train(spark: SparkSession, documents: DataFrame, order: int = ORDER) -> Mode
     finished = shared.groupBy("bucket").applyInPandas(_finisher(layout, order), _ROW)
     sums = [F.sum(F.col("totals")[i]).alias(f"t{i}") for i in range(6)]
     totals = {r[0]: r[1:] for r in stored.where("bucket < 0").unionByName(finished).groupBy("level").agg(*sums).collect()}
-    tokens, words, pairs, kinds = *totals.get(_WORD_TIMES, (0, 0))[:2], totals.get(2, (0, 0))[1], totals.get(_WORD_KINDS, (0,) * 6)
+    pairs, kinds = totals.get(2, (0, 0))[1], totals.get(_WORD_KINDS, (0,) * 6)
     discounts = {n: _discounts(totals.get(n, (0,) * 6)[2:]) for n in range(1, order + 1)}
     d = discounts[1]
     left = (d[0] * kinds[2] + d[1] * kinds[3] + d[2] * (kinds[1] - kinds[2] - kinds[3])) / pairs if pairs else 1.0
@@ -372,8 +414,8 @@ def _mapped(folder: str, name: str) -> tuple[np.ndarray, ...] | None:
 
 
 def _find(stored: tuple[np.ndarray, ...], wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which of the wanted keys are stored, and their values."""
-    values, keys, index, which = stored
+    """Which of the wanted keys are stored, and at which place."""
+    _, keys, index, _ = stored
     asked = wanted.astype(keys.dtype)
     if len(index) == 2:
         at = np.searchsorted(keys, asked)
@@ -386,7 +428,7 @@ def _find(stored: tuple[np.ndarray, ...], wanted: np.ndarray) -> tuple[np.ndarra
             at, end = np.where(below, middle + 1, at), np.where(below, end, middle)
         at = np.where(at < index[head + 1], at, len(keys))
     found = np.flatnonzero((at < len(keys)) & (keys[np.minimum(at, len(keys) - 1)] == asked))
-    return found, values[which[at[found]]]
+    return found, at[found]
 
 
 def _look_up(layout: Layout, name: str, keys: np.ndarray, buckets: np.ndarray, width: int = 1) -> np.ndarray:
@@ -394,8 +436,8 @@ def _look_up(layout: Layout, name: str, keys: np.ndarray, buckets: np.ndarray, w
     out = np.zeros((len(keys), width), np.int64)
     for b, at in _by_bucket(buckets):
         if stored := _mapped(layout.folder, f"{name}-{b}"):
-            found, values = _find(stored, keys[at])
-            out[at[found]] = values
+            found, places = _find(stored, keys[at])
+            out[at[found]] = stored[0][stored[3][places]]
     return out
 
 
@@ -404,10 +446,12 @@ def score_texts(model: Model, texts: list[str | None]) -> pd.DataFrame:
     layout, held = model.layout, [hashes(t) for t in texts]
     words = np.concatenate(held)
     distinct, where = np.unique(words, return_inverse=True)
-    times, kinds = (_look_up(layout, name, distinct, layout.bucket(distinct))[:, 0] for name in ("words", "kinds"))
+    numbers = layout.numbers(distinct)
+    times = _look_up(layout, "words", distinct, layout.bucket(distinct))[:, 0]
+    kinds = _look_up(layout, "kinds", numbers, layout.bucket(_key([numbers])))[:, 0]
     discount = np.array([0.0, *model.discounts[1]])
     p = (np.maximum(kinds - discount[np.minimum(kinds, 3)], 0) / max(model.pairs, 1) + model.rest / (model.words + 1))[where]
-    columns = _columns(held, words, START, model.order)
+    columns = _columns(held, numbers[where], START, model.order)
     for n in range(2, model.order + 1):
         keys, contexts, spread, home, after = layout.place(columns[-n:])
         discount = np.array([0.0, *model.discounts[n]])

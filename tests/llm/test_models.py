@@ -76,8 +76,9 @@ def test_stored_counts_are_found_again(tmp_path):
     rng = np.random.default_rng(3)
     keys, values = rng.integers(0, 1 << 63, 50_000).astype(np.uint64) * np.uint64(2), rng.integers(0, 6_000_000_000, (50_000, 2))
     lm._save(str(tmp_path), "a", keys, values)
-    found, got = lm._find(lm._mapped(str(tmp_path), "a"), np.concatenate([keys, keys + np.uint64(1)]))
-    assert found.tolist() == list(range(50_000)) and (got == values).all()
+    stored = lm._mapped(str(tmp_path), "a")
+    found, places = lm._find(stored, np.concatenate([keys, keys + np.uint64(1)]))
+    assert found.tolist() == list(range(50_000)) and (stored[0][stored[3][places]] == values).all()
 
 
 def test_ngrams_of_a_frequent_phrase_spread_over_buckets(spark, monkeypatch):
