@@ -77,7 +77,9 @@ def link_fingerprints(classes: DataFrame, max_bits: int = 2) -> DataFrame:
 
     ``classes`` has one row per distinct fingerprint: ``id`` and ``bits``.
     Cells two steps apart share a cell one step from each, so every row visits
-    its own cell and the cells one step away, and pairs meet there.
+    its own cell and the cells one step away, and pairs meet there.  Both sides
+    are shuffled: Spark takes the visits, 17 or 33 a row, for no larger than
+    ``classes`` and would else send them all through the driver.
     """
     if not 0 <= max_bits <= 2:
         raise ValueError("fingerprints can be linked at 0, 1 or 2 differing bits")
@@ -98,7 +100,7 @@ def link_fingerprints(classes: DataFrame, max_bits: int = 2) -> DataFrame:
         " or (a_step = 1 and b_step = -1 and a_home <> b_home)"
     )
     close = F.bit_count(F.col("a_bits").bitwiseXOR(F.col("b_bits"))) <= max_bits
-    return left.join(right, (left["cell"] == right["cell"]) & meet & close).select("a", "b").distinct()
+    return left.join(right.hint("merge"), (left["cell"] == right["cell"]) & meet & close).select("a", "b").distinct()
 
 
 def near_duplicates(spark: SparkSession, documents: DataFrame, shingle_words: int = 3, max_bits: int = 2,

@@ -61,6 +61,13 @@ def test_grid_finds_every_link(spark, max_bits):
     assert got == {(i, j) for j in range(len(prints)) for i in range(j) if (prints[i] ^ prints[j]).bit_count() <= max_bits}
 
 
+def test_visits_are_never_broadcast(spark, tmp_path):
+    spark.range(2000).selectExpr("id", "xxhash64(id) as bits").write.parquet(str(tmp_path / "classes"))
+    links = simhash.link_fingerprints(spark.read.parquet(str(tmp_path / "classes")))
+    plan = links._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_components_of_chains_stars_and_rings(spark):
     rng = random.Random(9)
     links = [(i, i + 1) for i in range(100, 160)] + [(200, i) for i in range(201, 260)] + [(300 + i, 300 + (i + 1) % 30) for i in range(30)]
