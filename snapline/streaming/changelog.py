@@ -33,17 +33,22 @@ def _with_folders(rows: DataFrame) -> DataFrame:
     return rows.withColumns({f: values[f] for f, source in KEY_FOLDERS.items() if source in rows.columns})
 
 
-def _store(df: DataFrame, folder: str, by_key: bool) -> None:
+def _store(df: DataFrame, folder: str, by_key: bool, gather: bool = True) -> None:
+    """``gather`` brings the rows of a folder together first; else each task would write a small file to every folder."""
     if by_key:
-        _with_folders(df).write.mode("errorifexists").partitionBy(*KEY_FOLDERS).parquet(folder)
+        rows = _with_folders(df)
+        rows = rows.hint("rebalance", *KEY_FOLDERS) if gather else rows
+        rows.write.mode("errorifexists").partitionBy(*KEY_FOLDERS).parquet(folder)
     else:
         df.write.mode("errorifexists").parquet(folder)
 
 
-def write_epoch(df: DataFrame, path: str, epoch_id: int, by_key: bool = False) -> DataFrame:
+def write_epoch(df: DataFrame, path: str, epoch_id: int, by_key: bool = False, gather: bool = True) -> DataFrame:
     """Write one micro-batch's rows, unless its epoch is complete already; returns them read back.
 
     ``by_key`` stores rows that have a feed and date by feed part and year.
+    Rows made one by one from what another keyed sink read back are in that
+    order already and need no ``gather``.
     """
     spark, epoch = df.sparkSession, int(epoch_id)
     root = f"{path.rstrip('/')}/epoch={epoch}"
@@ -51,7 +56,7 @@ def write_epoch(df: DataFrame, path: str, epoch_id: int, by_key: bool = False) -
     attempt = named.filter(F.col("epoch") == epoch).agg(F.min("attempt")).first()[0] if named is not None else None
     if not attempt:
         attempt = f"t{uuid.uuid4().hex}"  # the letter keeps it from being read as a number
-        _store(df, f"{root}/attempt={attempt}", by_key)
+        _store(df, f"{root}/attempt={attempt}", by_key, gather)
         spark.createDataFrame([(epoch, attempt)], "epoch bigint, attempt string").coalesce(1).write.mode("append").parquet(_commits(path))
     return spark.read.schema(df.schema).parquet(f"{root}/attempt={attempt}").select(*df.columns)
 

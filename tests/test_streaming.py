@@ -9,6 +9,7 @@ import datetime as dt
 import os
 import re
 import tempfile
+from decimal import Decimal
 
 from snapline.config import VALUE_COLUMNS
 from snapline.operators import history as hist
@@ -17,6 +18,7 @@ from snapline.sources import fetchlog
 from snapline.sources.tables import SCHEMAS
 from snapline.streaming import fetch as fstream
 from snapline.streaming import landing as lstream
+from snapline.streaming.changelog import write_epoch
 from tests.helpers import assert_same_rows, rows_of
 
 LANDED = dt.datetime(2025, 3, 1, tzinfo=dt.timezone.utc)
@@ -231,3 +233,10 @@ def test_a_batch_without_dated_rows_comes_first(spark):
         lstream.LandingIngest(sinks)(spark.createDataFrame(landing_rows([(i, 1, 7, day, "1")]), SCHEMAS["landing_rows"]), i)
     assert lstream.history_view(spark, sinks.history).count() == 1
     assert {r.rule for r in lstream.findings_view(spark, sinks.findings).collect()} >= {"missing_date", "profile"}
+
+
+def test_a_micro_batch_writes_one_file_to_each_folder(spark, tmp_path):
+    rows = spark.range(0, 800, 1, 8).selectExpr("id % 4 as feed_id", "date'2020-01-01' + cast(id % 500 as int) as as_of_date", "id")
+    write_epoch(rows, str(tmp_path), 0, by_key=True)
+    folders = [f.parent for f in tmp_path.glob("epoch=0/**/*.parquet")]
+    assert len(folders) == len(set(folders)) == 8
