@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from snapline.config import AMOUNT_TYPE, KEY, VALUE_COLUMNS
 from snapline.operators import composition, quality
 from snapline.operators import history as hist
+from snapline.sources.outputs import stage
 from snapline.sources.tables import SCHEMAS
 from snapline.streaming.changelog import latest_per_key, read_epochs, write_epoch
 
@@ -61,11 +62,12 @@ class LandingIngest:
         quarantined = None
         if s.quarantine:
             quarantined = write_epoch(hist.undated_rows(batch), s.quarantine, epoch_id)
-        incoming = hist.keep_first(typed.filter(F.col("as_of_date").isNotNull()), KEY).select(*HISTORY_COLUMNS)
-        prior = read_epochs(spark, s.history, before=epoch_id, keys=incoming.select(*KEY))
+        dated = typed.filter(F.col("as_of_date").isNotNull())
+        incoming, keys = hist.keep_first(dated, KEY).select(*HISTORY_COLUMNS), dated.select(*KEY).distinct()
+        prior = read_epochs(spark, s.history, before=epoch_id, keys=keys)
         if prior is not None:
             stored = hist.keep_first(
-                prior.join(incoming.select(*KEY), list(KEY), "left_semi").drop("epoch"), KEY
+                prior.select(*KEY, *ORDER).join(keys, list(KEY), "left_semi"), KEY
             ).select(*KEY, F.col("batch_id").alias("_pb"), F.col("line_no").alias("_pl"))
             joined = incoming.join(stored, list(KEY), "left")
             wins = F.col("_pb").isNull() | _earlier(F.col("batch_id"), F.col("line_no"), F.col("_pb"), F.col("_pl"))
@@ -73,7 +75,7 @@ class LandingIngest:
         new_rows = write_epoch(incoming, s.history, epoch_id, by_key=True)
         if s.long:
             long = composition.wide_to_long(new_rows, VALUE_COLUMNS, (*KEY, *ORDER))
-            write_epoch(long, s.long, epoch_id, by_key=True)
+            write_epoch(long, s.long, epoch_id, by_key=True, gather=False)
         if s.findings:
             feeds = new_rows.select("feed_id")
             if quarantined is not None:
@@ -120,10 +122,19 @@ def history_view(spark: SparkSession, path: str, upto: int | None = None, keys:
 
 
 def long_view(spark: SparkSession, path: str) -> DataFrame:
-    """Current long rows: per feed, date and category, the version first in ingest order."""
-    df = read_epochs(spark, path).drop("epoch")
-    kept = hist.keep_first(df, (*KEY, "category"))
-    return kept.select(*KEY, "category", "amount")
+    """Current long rows: per feed, date and category, the version first in ingest order.
+
+    A micro-batch stores a feed's date once, so only dates stored by several
+    of them have versions to choose from; all others are taken as they are.
+    """
+    df = read_epochs(spark, path)
+    epochs = df.groupBy(*KEY).agg(F.min("epoch").alias("first"), F.max("epoch").alias("last"))
+    # Stored, they are known to be few before the long rows would be shuffled to join them.
+    again = stage(epochs.where("first < last").select(*[F.col(k).alias(f"_{k}") for k in KEY]), spark, "dates_stored_again")
+    same = F.col("feed_id").eqNullSafe(F.col("_feed_id")) & (F.col("as_of_date") == F.col("_as_of_date"))
+    kept = hist.keep_first(df.join(again, same, "left_semi").drop("epoch"), (*KEY, "category"))
+    columns = [*KEY, "category", "amount"]
+    return df.join(again, same, "left_anti").select(*columns).unionByName(kept.select(*columns))
 
 
 def findings_view(spark: SparkSession, path: str) -> DataFrame:

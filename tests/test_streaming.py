@@ -240,3 +240,15 @@ def test_a_micro_batch_writes_one_file_to_each_folder(spark, tmp_path):
     write_epoch(rows, str(tmp_path), 0, by_key=True)
     folders = [f.parent for f in tmp_path.glob("epoch=0/**/*.parquet")]
     assert len(folders) == len(set(folders)) == 8
+
+
+def test_long_rows_of_a_date_stored_twice_come_from_the_first_version(spark, tmp_path):
+    schema = "feed_id bigint, as_of_date date, category string, amount decimal(24,2), batch_id bigint, line_no int"
+    day = dt.date(2024, 1, 3)
+    for epoch, (batch, amount) in enumerate([(5, 50), (2, 20), (9, 90)]):
+        rows = [(feed, day, c, Decimal(amount), batch, 1) for feed in (None, 1) for c in ("mbs", "total")]
+        rows.append((2, day + dt.timedelta(epoch), "mbs", Decimal(amount), batch, 2))
+        write_epoch(spark.createDataFrame(rows, schema), str(tmp_path), epoch, by_key=True)
+    got = sorted((str(r.feed_id), r.as_of_date.day, r.category, int(r.amount)) for r in lstream.long_view(spark, str(tmp_path)).collect())
+    assert got == [("1", 3, "mbs", 20), ("1", 3, "total", 20), ("2", 3, "mbs", 50), ("2", 4, "mbs", 20), ("2", 5, "mbs", 90),
+                   ("None", 3, "mbs", 20), ("None", 3, "total", 20)]
