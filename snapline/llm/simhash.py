@@ -111,7 +111,9 @@ def near_duplicates(spark: SparkSession, documents: DataFrame, shingle_words: in
     linked; the component is named by its smallest id.  Null and empty texts
     have fingerprint 0.  Documents with one fingerprint are joined as one row,
     however many they are.  Rows with a null id keep a component only through
-    other rows of the same fingerprint.
+    other rows of the same fingerprint.  Both joins are shuffled: the stored
+    tables are small as files, but hold a row per document or fingerprint,
+    which the driver would have to keep in memory to broadcast them.
     """
     marked = stage(
         documents.select(F.col(key).alias("doc_id"), fingerprint(F.col(text), shingle_words).alias("bits")), spark, "simhash"
@@ -120,10 +122,10 @@ def near_duplicates(spark: SparkSession, documents: DataFrame, shingle_words: in
         marked.groupBy("bits").agg(F.min("doc_id").alias("id")).where("id is not null"), spark, "simhash_classes"
     )
     groups = connected_components(spark, link_fingerprints(classes, max_bits), "simhash_components")
-    named = classes.join(groups, classes["id"] == groups["node"], "left").select(
+    named = classes.join(groups.hint("merge"), classes["id"] == groups["node"], "left").select(
         "bits", F.coalesce("component_id", "id").alias("component_id")
     )
-    return marked.join(named, "bits", "left").select("doc_id", "bits", "component_id")
+    return marked.join(named.hint("merge"), "bits", "left").select("doc_id", "bits", "component_id")
 
 
 def fingerprint_report(spark: SparkSession, documents: DataFrame) -> DataFrame:

@@ -68,6 +68,13 @@ def test_visits_are_never_broadcast(spark, tmp_path):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_documents_are_never_broadcast(spark):
+    groups = simhash.near_duplicates(spark, documents(spark, ["a b c", "a b c", "d e f", None]))
+    for rows in (groups, groups.where("doc_id <> component_id")):
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("SortMergeJoin") == 2 and "Broadcast" not in plan
+
+
 def test_components_of_chains_stars_and_rings(spark):
     rng = random.Random(9)
     links = [(i, i + 1) for i in range(100, 160)] + [(200, i) for i in range(201, 260)] + [(300 + i, 300 + (i + 1) % 30) for i in range(30)]
