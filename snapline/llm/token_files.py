@@ -14,6 +14,8 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,8 +26,8 @@ from snapline.llm.word_merges import LONGEST, WordMerges
 from snapline.sources.outputs import new_path, stage
 
 BLOCK_IDS = 1 << 19
-GROUP_CHARS = 1 << 20
-MEMO_CHUNKS = 300_000  # distinct chunks a worker remembers before it starts afresh
+GROUP_CHARS = 1 << 22
+MEMO_WORDS = 250_000  # distinct words after which a worker forgets those it has not met since as many before
 _BLOCKS = ("part int, block int, doc_ids array<bigint>, lengths array<int>, n bigint, lanes int, "
            "states binary, offsets array<bigint>, words binary, crc32 bigint")
 
@@ -35,7 +37,7 @@ _is_plain = re.compile(rf"[A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u012F\u0131-\
 
 
 class WordTokenizer:
-    """A tokenizers file whose texts split into independent chunks; each distinct chunk is encoded once."""
+    """A tokenizers file whose texts split into independent words; each distinct word is encoded once."""
 
     def __init__(self, spec: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -45,38 +47,75 @@ class WordTokenizer:
         self.tokenizer.encode_special_tokens = True
         model = json.loads(spec)["model"]
         self.merges = WordMerges(model["vocab"], model["merges"], model["end_of_word_suffix"])
-        self.memo: dict[str, bytes] = {}
-
-    def _learn(self, missing: Iterable[str]) -> None:
-        """Encode new chunks: plain words all at once, the rest by the library."""
-        words, others = [], []
-        for c in missing:
-            (words if _is_plain(c) else others).append(c)
-        self.memo.update(zip(words, self.merges.encode([w.lower().encode() for w in words])))
+        self.memo: dict[str, bytes] = {"": b""}
+        self.older: dict[str, bytes] = {}
+
+    def _learn(self, missing: list[str]) -> None:
+        """Encode new words, which hold no blank; those with signs are put together from their chunks."""
+        memo, words, mixed = self.memo, [], []
+        for w in missing:
+            (words if _is_plain(w) else mixed).append(w)
+        parts = chunks(" ".join(mixed))
+        new = set(parts).difference(memo, words)
+        words += filter(_is_plain, new)
+        memo.update(zip(words, self.merges.encode([w.lower().encode() for w in words])))
+        others = [c for c in new if c not in memo]
         for c, e in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
-            self.memo[c] = np.array(e.ids, np.int32).tobytes()
+            memo[c] = np.array(e.ids, np.int32).tobytes()
+        part = iter(parts)
+        for w in mixed:
+            chunk = next(part)
+            ids, left = memo[chunk], len(w) - len(chunk)
+            while left:
+                chunk = next(part)
+                ids, left = ids + memo[chunk], left - len(chunk)
+            memo[w] = ids
+
+    def _look_up(self, words: list[str]) -> list[bytes]:
+        """Ids of each distinct word."""
+        if len(self.memo) > MEMO_WORDS:
+            self.memo, self.older = {"": b""}, self.memo
+        known = list(map(self.memo.get, words))
+        absent = [i for i, ids in enumerate(known) if ids is None]
+        asked = [words[i] for i in absent]
+        kept = list(map(self.older.get, asked))
+        self.memo.update((w, ids) for w, ids in zip(asked, kept) if ids is not None)
+        self._learn([w for w, ids in zip(asked, kept) if ids is None])
+        for i, w in zip(absent, asked):
+            known[i] = self.memo[w]
+        return known
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """Ids of each whole text as little-endian 32-bit integers.
 
-        Texts are taken in groups of about a million characters, as many new
-        words at once cost far less than a few at a time.
+        Texts are taken in groups of about four million characters, in which
+        each distinct word is looked up once.
         """
         group, size = [], 0
         for text in texts:
-            group.append(chunks(text or ""))
-            size += len(text or "")
+            group.append((text or "").replace("\t", " ").replace("\n", " ").replace("\r", " "))
+            size += len(group[-1])
             if size > GROUP_CHARS:
                 yield from self._encode(group)
                 group, size = [], 0
-        yield from self._encode(group)
-
-    def _encode(self, group: list[list[str]]) -> Iterator[bytes]:
-        self._learn(set().union(*group).difference(self.memo))
-        for parts in group:
-            yield b"".join(map(self.memo.__getitem__, parts))
-        if len(self.memo) > MEMO_CHUNKS:
-            self.memo.clear()
+        if group:
+            yield from self._encode(group)
+
+    def _encode(self, group: list[str]) -> Iterator[bytes]:
+        split = pc.split_pattern(pa.array(group, pa.large_string()), " ")
+        found = split.flatten().dictionary_encode()
+        words = found.dictionary.to_numpy(zero_copy_only=False).tolist()
+        known = self._look_up(words)
+        # Copy the ids of every word of the group to its place.
+        ids, sizes = np.frombuffer(b"".join(known), np.int32), np.fromiter(map(len, known), np.int64, len(known)) // 4
+        word = found.indices.to_numpy()
+        n = sizes[word]
+        ends = np.append(0, n.cumsum())
+        at = np.repeat((sizes.cumsum() - sizes)[word] - ends[:-1], n)
+        at += np.arange(len(at))
+        raw, bounds = ids[at].tobytes(), (4 * ends[split.offsets.to_numpy()]).tolist()
+        for a, b in zip(bounds, bounds[1:]):
+            yield raw[a:b]
 
 
 @lru_cache(1)

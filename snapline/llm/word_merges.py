@@ -12,8 +12,9 @@ from collections.abc import Sequence
 import numpy as np
 
 LONGEST = 40  # bytes of a word; longer ones are rare and would widen every row
-WIDTHS = (8, 16, LONGEST)
+ROWS = 4096  # words of about one length merged at once: their arrays stay in a processor's cache
 NONE = np.iinfo(np.int32).max
+NOTHING = 512  # symbol of a place after a word's end
 
 
 def byte_letters() -> list[str]:
@@ -29,12 +30,13 @@ class WordMerges:
 
     def __init__(self, vocabulary: dict[str, int], merges: Sequence[Sequence[str]], suffix: str):
         letters = byte_letters()
-        self.bytes = np.array([vocabulary[c] for c in letters], np.int32)
-        self.last_bytes = np.array([vocabulary[c + suffix] for c in letters], np.int32)
+        # Symbols are bytes inside a word, then last bytes, then nothing.
+        self.symbols = np.array([*(vocabulary[c] for c in letters), *(vocabulary[c + suffix] for c in letters), -1], np.int32)
         pairs = np.array([(vocabulary[a] << 32 | vocabulary[b]) for a, b in merges], np.int64)
         self.merged = np.array([vocabulary[a + b] for a, b in merges], np.int32)  # by rank
         self.ranks = np.argsort(pairs, kind="stable").astype(np.int32)
         self.pairs = pairs[self.ranks]
+        self.symbol_ranks = self._rank(*np.broadcast_arrays(self.symbols[:, None], self.symbols)).ravel()
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         pair = left.astype(np.int64) << 32 | right
@@ -44,11 +46,12 @@ class WordMerges:
     def _merge(self, words: list[bytes], width: int) -> np.ndarray:
         """Ids of each word in a row, then -1."""
         sizes = np.fromiter(map(len, words), np.int64, len(words))
-        ids = np.full((len(words), width + 1), -1, np.int32)  # one column more, so that a last id has a neighbour
-        ids[np.arange(width + 1) < sizes[:, None]] = self.bytes[np.frombuffer(b"".join(words), np.uint8)]
-        ids[np.arange(len(words)), sizes - 1] = self.last_bytes[[w[-1] for w in words]]
+        symbols = np.full((len(words), width + 1), NOTHING, np.int32)  # one column more, so that a last id has a neighbour
+        symbols[np.arange(width + 1) < sizes[:, None]] = np.frombuffer(b"".join(words), np.uint8)
+        symbols[np.arange(len(words)), sizes - 1] += 256
+        ids = self.symbols[symbols]
         ranks = np.full(ids.shape, NONE, np.int32)
-        ranks[:, :-1] = self._rank(ids[:, :-1], ids[:, 1:])
+        ranks[:, :-1] = self.symbol_ranks[symbols[:, :-1] * len(self.symbols) + symbols[:, 1:]]
         out, open_rows, columns = np.empty_like(ids), np.arange(len(words)), np.arange(width + 1)
         while len(open_rows):
             at = ranks.argmin(1)  # the leftmost of equal ranks
@@ -68,16 +71,13 @@ class WordMerges:
 
     def encode(self, words: Sequence[bytes]) -> list[bytes]:
         """Ids of each word of 1 to 40 bytes as little-endian 32-bit integers."""
-        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        order = np.argsort(np.fromiter(map(len, words), np.int64, len(words)), kind="stable").tolist()
         out: list[bytes] = [b""] * len(words)
-        low = 0
-        for width in WIDTHS:
-            chosen = np.flatnonzero((sizes > low) & (sizes <= width)).tolist()
-            low = width
-            if chosen:
-                ids = self._merge([words[i] for i in chosen], width)
-                used = ids >= 0
-                raw, ends = ids[used].tobytes(), (4 * used.sum(1).cumsum()).tolist()
-                for i, a, b in zip(chosen, [0, *ends], ends):
-                    out[i] = raw[a:b]
+        for first in range(0, len(order), ROWS):
+            chosen = order[first:first + ROWS]
+            ids = self._merge([words[i] for i in chosen], len(words[chosen[-1]]))
+            used = ids >= 0
+            raw, ends = ids[used].tobytes(), (4 * used.sum(1).cumsum()).tolist()
+            for i, a, b in zip(chosen, [0, *ends], ends):
+                out[i] = raw[a:b]
         return out

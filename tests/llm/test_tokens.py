@@ -62,6 +62,20 @@ def test_chunks_are_encoded_as_whole_texts():
         assert np.frombuffer(ids, np.int32).tolist() == own.tokenizer.encode(t or "", add_special_tokens=False).ids, repr(t)
 
 
+def test_recurring_words_stay_known_when_memory_is_full(monkeypatch):
+    monkeypatch.setattr(token_files, "GROUP_CHARS", 100)
+    monkeypatch.setattr(token_files, "MEMO_WORDS", 30)
+    own, encoded = token_files.WordTokenizer(token_files.read_spec()), []
+    merge = own.merges.encode
+    monkeypatch.setattr(own.merges, "encode", lambda words: encoded.extend(words) or merge(words))
+    letters = "abcdefghijklmnopqrst"
+    given = [" ".join(["harbour", *(f"{a}{b}{c}x" for c in letters), "harbour,\tend"]) for a in letters for b in letters]
+    for t, ids in zip(given, own.encode(given), strict=True):
+        assert np.frombuffer(ids, np.int32).tolist() == own.tokenizer.encode(t, add_special_tokens=False).ids, t
+    assert encoded.count(b"harbour") == 1
+    assert len(own.memo) + len(own.older) < 200
+
+
 def test_merged_words_equal_the_library():
     own = token_files.WordTokenizer(token_files.read_spec())
     rng = random.Random(4)
